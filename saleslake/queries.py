@@ -514,6 +514,13 @@ def train_category_revenue_model(spark: SparkSession, folder: str) -> DataFrame:
     return _category_model(spark, folder, _model_base(spark, "category_model"))
 
 
+def train_category_revenue_model_at(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    """As train_category_revenue_model, saving the model under `base`/model."""
+    summary = _category_model(spark, folder, base)
+    summary.collect()
+    return summary
+
+
 def batch_predict_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every scoring request scored with the saved category-revenue model."""
     from .plans.models import score_requests

@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# CSV dialect shared by the writer and the reader: every field double-quoted, inner
-# quotes doubled, NULL as an empty unquoted field, white space kept, and records may
-# hold line feeds inside quotes.
-CSV_OPTIONS = {
+# CSV dialect of the shop's files: a header line, every field double-quoted with
+# inner quotes doubled, NULL as an empty unquoted field, white space kept, and line
+# feeds allowed inside quoted fields.
+CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
 }
+# The reader reports a quoted empty field as this marker (an unquoted one is NULL);
+# read_csv turns it back into empty text.
+_EMPTY_MARK = "\u0000empty\u0000"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,16 +37,45 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, infer: bool = False, multiline: bool = False,
              schema: StructType | None = None) -> DataFrame:
-    """Headed CSV. Without `infer` every column is text. Files in a folder must
-    share their header (checked, not assumed). `multiline` allows line feeds
-    inside quoted fields but stops a file from being split across tasks."""
-    reader = spark.read.options(**{**CSV_OPTIONS, "multiLine": str(multiline).lower()})
-    reader = reader.option("enforceSchema", "false")
+    """Headed CSV in the shop's dialect. Without `infer` every column is text.
+    Files in a folder must share their header (checked, not assumed). `multiline`
+    allows line feeds inside quoted fields but stops a file from being split
+    across tasks."""
+    reader = (spark.read.options(**CSV_READ_OPTIONS)
+              .option("emptyValue", _EMPTY_MARK)
+              .option("multiLine", str(multiline).lower())
+              .option("enforceSchema", "false"))
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(*[
+        (F.when(F.col(f"`{f.name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{f.name}`"))
+         if f.dataType.typeName() == "string" else F.col(f"`{f.name}`")).alias(f.name)
+        for f in df.schema.fields])
+
+
+def csv_record(df: DataFrame) -> F.Column:
+    """One CSV record per row: every value quoted with inner quotes doubled, NULL
+    as an empty unquoted field. Values are cast to text first."""
+    def field(name: str) -> F.Column:
+        c = F.col(f"`{name}`").cast("string")
+        return F.when(c.isNull(), F.lit("")).otherwise(F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"')))
+    return F.concat_ws(",", *[field(n) for n in df.columns])
+
+
+def _prepend_line(line: str):
+    import pandas as pd
+
+    def run(batches):
+        first = True
+        for batch in batches:
+            if first and len(batch):
+                yield pd.DataFrame({"value": [line]})
+                first = False
+            yield batch
+    return run
 
 
 def load_table(spark: SparkSession, path: str, format: str | None = None, cache: bool = False) -> DataFrame:
@@ -62,14 +92,15 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write headed CSV with every field quoted, replacing the target folder.
-    Non-text columns are written as text (timestamps with microseconds)."""
-    (df.write.mode("overwrite")
-       .options(**CSV_OPTIONS)
-       .option("quoteAll", "true")
-       .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-       .csv(path))
+    """Write headed CSV in the shop's dialect, replacing the target folder. Each
+    output file starts with the header. Non-text columns are written as text
+    (timestamps as ISO date and time with microseconds, see with_text_columns).
+    Records are formatted by Spark expressions; only the header line is added per
+    partition."""
+    text = with_text_columns(df)
+    header = ",".join('"' + n.replace('"', '""') + '"' for n in text.columns)
+    records = text.select(csv_record(text).alias("value"))
+    records.mapInPandas(_prepend_line(header), "value string").write.mode("overwrite").text(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
