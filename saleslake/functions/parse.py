@@ -16,6 +16,9 @@ NUMBER_PATTERN = rf"^\s*{SIGNED_DECIMAL}([eE][+-]?\d+)?\s*$"
 NAN_PATTERN = r"(?i)^\s*[+-]?nan\s*$"
 INFINITY_PATTERN = r"(?i)^\s*[+-]?inf(inity)?\s*$"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+# The same rules as capturing patterns: group 1 is the trimmed number.
+QUANTITY_TOKEN = rf"^\s*({SIGNED_DECIMAL})\s*$"
+NUMBER_TOKEN = rf"^\s*({SIGNED_DECIMAL}(?:[eE][+-]?\d+)?)\s*$"
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
@@ -40,18 +43,13 @@ def parse_quantity(c: Column | str) -> Column:
 
     Exponents, letters, empty text, comma decimals and values outside the 32-bit
     range give NULL: '10.0' -> 10, '2.7' -> 2, ' 5 ' -> 5, '1e2' -> NULL.
+    One regular expression captures the number; the integer part before the point
+    is then read as a double, which is exact across the whole 32-bit range.
     """
-    c = _c(c)
-    sign = F.regexp_extract(c, r"^\s*([+-]?)", 1)
-    digits = F.regexp_extract(c, r"^\s*[+-]?0*(\d*)", 1)
-    magnitude = (
-        F.when(F.length(digits) == 0, F.lit(0).cast("bigint"))
-        .when(F.length(digits) <= 10, digits.try_cast("bigint"))
-    )
-    value = F.when(sign == "-", -magnitude).otherwise(magnitude)
-    return F.when(
-        c.rlike(QUANTITY_PATTERN) & value.between(INT_MIN, INT_MAX), value.cast("int")
-    )
+    token = F.regexp_extract(_c(c), QUANTITY_TOKEN, 1)
+    whole = F.substring_index(token, ".", 1)
+    value = F.coalesce(whole.try_cast("double"), F.lit(0.0))
+    return F.when((token != "") & value.between(INT_MIN, INT_MAX), value.cast("int"))
 
 
 def parse_number(c: Column | str, allow_special: bool = True) -> Column:
@@ -61,7 +59,8 @@ def parse_number(c: Column | str, allow_special: bool = True) -> Column:
     read as such; anything else, such as '12,50' or '$12.00', gives NULL.
     """
     c = _c(c)
-    value = F.when(c.rlike(NUMBER_PATTERN), trim_ws(c).try_cast("double"))
+    token = F.regexp_extract(c, NUMBER_TOKEN, 1)
+    value = F.when(token != "", token.try_cast("double"))
     if allow_special:
         negative = trim_ws(c).startswith("-")
         value = value.when(c.rlike(NAN_PATTERN), F.lit(float("nan"))).when(
@@ -79,7 +78,7 @@ def parse_price(c: Column | str) -> Column:
 def parse_day(c: Column | str) -> Column:
     """Strict yyyy-MM-dd text to DATE; impossible days and other formats give NULL."""
     c = _c(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def calendar_day(ts: Column | str) -> Column:

@@ -28,17 +28,9 @@ class ModelNotAvailable(RuntimeError):
 def split(df: DataFrame, key: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Add h (first 8 hex digits of md5('<seed>:split:' || key)) and split: the
     ceil(test_size x n) rows lowest in (h, key) are 'test', the rest 'train'.
-    The key must be unique. Raises when the training side would be empty."""
+    The key must be unique. The job fails when the training side would be empty."""
     hashed = df.withColumn("h", seeded_hash(F.col(key), seed, "split"))
-    n = hashed.count()
-    if n - _ceil(test_size * n) < 1:
-        raise ValueError(f"training set would be empty ({n} rows)")
-    return exact_lowest_fraction(hashed, "h", key, test_size)
-
-
-def _ceil(x: float) -> int:
-    import math
-    return math.ceil(x - 1e-12)
+    return exact_lowest_fraction(hashed, "h", key, test_size, require_high=True)
 
 
 def clean_training_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -47,11 +47,12 @@ def running_count_before(df: DataFrame, order_col: str, flag_col: str, alias: st
 
 def exact_lowest_fraction(df: DataFrame, hash_col: str, tie_col: str, fraction: float,
                           label_low: str = "test", label_high: str = "train", alias: str = "split",
-                          bucket_bits: int = 16) -> DataFrame:
+                          bucket_bits: int = 16, require_high: bool = False) -> DataFrame:
     """Label the ceil(fraction x n) rows lowest in (hash_col, tie_col) `label_low`
     and the rest `label_high`. hash_col is a uniform 32-bit draw; its top
     `bucket_bits` bits form buckets whose counts locate the cut, and only rows are
-    ranked inside their own bucket."""
+    ranked inside their own bucket. With `require_high` the job fails when no row
+    would get `label_high`."""
     shift = 32 - bucket_bits
     b = df.withColumn("_bucket", F.shiftright(F.col(hash_col), shift))
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -61,11 +62,14 @@ def exact_lowest_fraction(df: DataFrame, hash_col: str, tie_col: str, fraction:
     offsets = counts.select(
         "_bucket",
         (F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_cnt")).alias("_before"),
-        F.ceil(total * F.lit(fraction)).alias("_k"))
+        F.ceil(total * F.lit(fraction)).alias("_k"), total.alias("_n"))
     within = Window.partitionBy("_bucket").orderBy(hash_col, tie_col)
     ranked = b.join(F.broadcast(offsets), "_bucket").withColumn("_rank", F.col("_before") + F.row_number().over(within))
-    return (ranked.withColumn(alias, F.when(F.col("_rank") <= F.col("_k"), F.lit(label_low)).otherwise(F.lit(label_high)))
-                  .drop("_bucket", "_before", "_k", "_rank"))
+    label = F.when(F.col("_rank") <= F.col("_k"), F.lit(label_low)).otherwise(F.lit(label_high))
+    if require_high:
+        label = F.when(F.col("_n") - F.col("_k") < 1,
+                       F.raise_error(F.lit(f"no row left for '{label_high}'")).cast("string")).otherwise(label)
+    return ranked.withColumn(alias, label).drop("_bucket", "_before", "_k", "_n", "_rank")
 
 
 def global_row_number(df: DataFrame, lead_col: str, order_cols: list, alias: str,

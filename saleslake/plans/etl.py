@@ -48,9 +48,10 @@ def sales_etl(spark: SparkSession, src: str, dst: str, fmt: str = "csv", strict:
     return written
 
 
-def preview_frame(written: DataFrame, n: int = 5) -> DataFrame:
-    """Up to `n` rows of a written table, any `n`."""
-    return written.limit(n)
+def preview_frame(df: DataFrame, n: int = 5, order_by: list | None = None) -> DataFrame:
+    """Up to `n` rows: any `n`, or the first `n` in `order_by` order (a top-n that
+    keeps n rows per task, not a full sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
 def landing_etl(spark: SparkSession, landing: DataFrame, dst: str, quarantine: str, preview_rows: int = 5) -> DataFrame:

@@ -22,6 +22,7 @@ def train(spark: SparkSession, table: DataFrame, key: str, feature: str, label:
     left out first. With `run_path` the summary is also written there."""
     rows = ml.clean_training_rows(table, {feature, label})
     split = ml.split(rows.select(key, *sorted({feature, label})), key, test_size, seed).checkpoint()
+    counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
     train_rows = split.filter(F.col("split") == "train")
     test_rows = split.filter(F.col("split") == "test")
     model = ml.fit_linear(train_rows, [feature], label)
@@ -30,7 +31,7 @@ def train(spark: SparkSession, table: DataFrame, key: str, feature: str, label:
     score = ml.r2_score(ml.predict(test_rows, model), label)
     summary = score.select(
         F.lit(ml.MODEL_NAME).alias("model"), F.lit(slope).alias("slope"), F.lit(intercept).alias("intercept"),
-        "r2", F.lit(train_rows.count()).cast("bigint").alias("train_rows"), "test_rows")
+        "r2", F.lit(counts.get("train", 0)).cast("bigint").alias("train_rows"), "test_rows")
     if run_path:
         write_parquet(summary, run_path)
         summary = spark.read.parquet(run_path)

@@ -265,7 +265,7 @@ def product_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_first_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first n landed lines by (ingested_at, src_file, src_line)."""
-    return _raw(spark, folder).orderBy("ingested_at", "src_file", "src_line").limit(n)
+    return etl.preview_frame(_raw(spark, folder), n, ["ingested_at", "src_file", "src_line"])
 
 
 # ---------------------------------------------------------------- file sinks and round trips
@@ -648,3 +648,13 @@ def incremental_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def daily_revenue_upsert(spark: SparkSession, folder: str) -> DataFrame:
     from .plans.incremental import daily_revenue_upsert as run
     return run(spark, _raw(spark, folder), run_dir(spark, "daily_upsert"))
+
+
+# ---------------------------------------------------------------- synthetic sales
+
+def generate_sales(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """As many synthetic sales lines as raw_sales has, dated back from its last
+    landing day; used to exercise the ETL at any size."""
+    from .sources.synthetic import generate_sales as generate
+    stats = _raw(spark, folder).agg(F.count(F.lit(1)).alias("n"), F.max(F.to_date("ingested_at")).alias("last")).first()
+    return generate(spark, stats["n"], seed, stats["last"])

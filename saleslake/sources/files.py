@@ -135,6 +135,24 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType, missin
             .json(path))
 
 
+def read_json_array(spark: SparkSession, path: str, schema: StructType, order_col: str = "seq",
+                    missing_ok: bool = True, on_corrupt: str = "fail") -> DataFrame:
+    """Files that each hold one JSON array of records, read with their order kept:
+    `order_col` is the 1-based place of a record in its file. A missing path gives
+    no rows when `missing_ok`; a corrupt file fails the read ('fail') or gives no
+    rows ('skip'). An array file cannot be split, so each file is one task."""
+    from pyspark.sql.types import ArrayType
+    if not path_exists(spark, path):
+        if missing_ok:
+            return spark.createDataFrame([], StructType([*schema.fields]).add(order_col, "long"))
+        raise FileNotFoundError(path)
+    mode = {"fail": "FAILFAST", "skip": "PERMISSIVE"}[on_corrupt]
+    files = spark.read.text(path, wholetext=True)
+    parsed = files.select(F.from_json("value", ArrayType(schema), {"mode": mode}).alias("_records"))
+    return (parsed.select(F.posexplode("_records").alias("_pos", "_rec"))
+                  .select("_rec.*", (F.col("_pos") + 1).cast("long").alias(order_col)))
+
+
 def with_text_columns(df: DataFrame) -> DataFrame:
     """Every column cast to text; timestamps as ISO date and time with microseconds."""
     cols = []

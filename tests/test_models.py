@@ -31,8 +31,8 @@ def test_split_is_exact_disjoint_and_stable(spark):
 
 
 def test_split_of_one_row_fails(spark):
-    with pytest.raises(ValueError):
-        ml.split(spark.createDataFrame([("only",)], "key string"), "key")
+    with pytest.raises(Exception, match="no row left for 'train'"):
+        ml.split(spark.createDataFrame([("only",)], "key string"), "key").collect()
 
 
 def test_identity_fit_on_eight_categories(spark, scratch):

@@ -50,3 +50,17 @@ def test_parquet_replaces_target(spark, scratch):
     io.write_parquet(spark.range(5), f"{scratch}/p")
     io.write_parquet(spark.range(2), f"{scratch}/p")
     assert spark.read.parquet(f"{scratch}/p").count() == 2
+
+
+def test_json_array_keeps_order(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/arr")
+    with open(f"{scratch}/arr/state.json", "w") as fh:
+        fh.write('[{"id": "10", "type": "etl"}, {"id": "2", "type": null}, {"id": "1", "type": "api"}]')
+    schema = spark.createDataFrame([], "id string, type string").schema
+    rows = io.read_json_array(spark, f"{scratch}/arr", schema).collect()
+    assert [(r.id, r.seq) for r in rows] == [("10", 1), ("2", 2), ("1", 3)]
+    assert io.read_json_array(spark, f"{scratch}/missing", schema).count() == 0
+    with open(f"{scratch}/arr/state.json", "w") as fh:
+        fh.write('[{"id": "10", "type": "etl"}, {"id": ')
+    assert io.read_json_array(spark, f"{scratch}/arr", schema, on_corrupt="skip").count() == 0

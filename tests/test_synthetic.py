@@ -1,0 +1,22 @@
+"""Synthetic sales: domains and independence from partitioning."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from saleslake.sources.synthetic import CATEGORIES, PRODUCT_NAMES, generate_sales
+
+
+def test_domains_and_partition_independence(spark):
+    as_of = dt.date(2026, 6, 30)
+    a = generate_sales(spark, 1000, seed=7, as_of=as_of, partitions=1)
+    b = generate_sales(spark, 1000, seed=7, as_of=as_of, partitions=9)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    s = a.agg(F.min("date"), F.max("date"), F.min("quantity"), F.max("quantity"), F.min("unit_price"),
+              F.max("unit_price"), F.count_if(F.col("total_amount") != F.round(F.col("quantity") * F.col("unit_price"), 2)),
+              F.count_if(~F.col("category").isin(*CATEGORIES)), F.count_if(~F.col("product_name").isin(*PRODUCT_NAMES)),
+              F.count_if(~F.col("product_id").rlike("^P[0-9]{4}$"))).first()
+    assert s[0] >= as_of - dt.timedelta(days=29) and s[1] <= as_of
+    assert (s[2], s[3]) == (1, 10) and s[4] >= 10.0 and s[5] <= 510.0
+    assert tuple(s[6:]) == (0, 0, 0, 0)
+    assert a.filter(F.col("quantity") == 10).count() > 50
