@@ -33,10 +33,11 @@ DONE_SCHEMA = StructType([
 
 
 def landed_files(lines: DataFrame) -> DataFrame:
-    """One row per landed file with its landing day (day of its first line)."""
+    """One row per landed file: its landing day (day of its first line) and the
+    first and last landing times of its lines."""
     return (lines.groupBy("src_file")
-                 .agg(F.min("ingested_at").alias("_first"))
-                 .select("src_file", parse.calendar_day(F.col("_first")).alias("landing_day")))
+                 .agg(F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at"))
+                 .withColumn("landing_day", parse.calendar_day(F.col("first_at"))))
 
 
 def fold_landing_days(spark: SparkSession, lines: DataFrame, root: str, state_schema: StructType,
@@ -60,10 +61,15 @@ def fold_landing_days(spark: SparkSession, lines: DataFrame, root: str, state_sc
         if day is None:
             return state
         batch_files = pending.filter(F.col("landing_day") == F.lit(day))
-        day_lines = lines.join(batch_files.select("src_file"), "src_file", "left_semi")
+        # The time range of the batch's lines bounds the read (the filter reaches the
+        # Parquet scan, which skips row groups and partitions outside it); the
+        # semi-join then keeps exactly the batch's files.
+        lo, hi = batch_files.agg(F.min("first_at"), F.max("last_at")).first()
+        day_lines = (lines.filter(F.col("ingested_at").between(F.lit(lo), F.lit(hi)))
+                          .join(batch_files.select("src_file"), "src_file", "left_semi"))
         new_version = version + 1
         merge(state, partial(day_lines)).write.mode("overwrite").parquet(f"{root}/state/v={new_version:010d}")
-        done.append(batch_files.withColumn("version", F.lit(new_version).cast("bigint")))
+        done.append(batch_files.select("src_file", "landing_day").withColumn("version", F.lit(new_version).cast("bigint")))
         log.info("merged landing day %s as version %d", day, new_version)
         days += 1
     recorded = done.read()

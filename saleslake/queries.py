@@ -579,12 +579,14 @@ def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> Data
 
 def frequent_products(spark: SparkSession, folder: str, support: float = 0.01) -> DataFrame:
     """Products holding at least `support` of all landed lines. Counts are exact
-    (partial aggregation before the shuffle); the total is a scalar subquery."""
+    (partial aggregation before the shuffle); the total is a scalar subquery that
+    counts rows without reading any column."""
     raw = _raw(spark, folder)
-    total = raw.select(F.count(F.lit(1)).alias("n")).scalar()
-    counts = raw.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
-    return (counts.filter(F.col("lines") >= F.lit(support) * total)
-                  .select("product_id", "lines", (F.col("lines") / total).alias("share")))
+    total = raw.agg(F.count(F.lit(1))).scalar()
+    counts = (raw.filter(F.col("product_id").isNotNull()).groupBy("product_id")
+              .agg(F.count(F.lit(1)).alias("lines")).withColumn("_n", total))
+    return (counts.filter(F.col("lines") >= F.lit(support) * F.col("_n"))
+                  .select("product_id", "lines", (F.col("lines") / F.col("_n")).alias("share")))
 
 
 # ---------------------------------------------------------------- landed CSV files
