@@ -28,3 +28,9 @@ def route(type_text: Column, rules=ROUTE_RULES, default: str = DEFAULT_ROUTE) ->
             hit = test if hit is None else (hit | test)
         expr = F.when(hit, F.lit(label)) if expr is None else expr.when(hit, F.lit(label))
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
+
+
+def label_by_keywords(df, column: str, rules=ROUTE_RULES, default: str = DEFAULT_ROUTE, alias: str = "route"):
+    """Add `alias`: the label of the first rule with a keyword inside the
+    lower-cased `column` (NULL read as empty text), else `default`."""
+    return df.withColumn(alias, route(F.col(column), rules, default))

@@ -25,14 +25,25 @@ class ModelNotAvailable(RuntimeError):
     """Raised when scoring is asked for and no saved model exists."""
 
 
-def split(df: DataFrame, key: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+def split(df: DataFrame, key: str, test_size: float = 0.2, seed: int = 42, exact: bool = True) -> DataFrame:
     """Add h (first 8 hex digits of md5('<seed>:split:' || key)) and split: the
     ceil(test_size x n) rows lowest in (h, key) are 'test', the rest 'train'.
-    The key must be unique. The job fails when the training side would be empty."""
+    The key must be unique. The job fails when the training side would be empty.
+    With exact=False the test side is every row with h below test_size x 2^32: no
+    shuffle, and about test_size of the rows."""
     hashed = df.withColumn("h", seeded_hash(F.col(key), seed, "split"))
+    if not exact:
+        cut = int(test_size * 2**32)
+        return hashed.withColumn("split", F.when(F.col("h") < cut, F.lit("test")).otherwise(F.lit("train")))
     return exact_lowest_fraction(hashed, "h", key, test_size, require_high=True)
 
 
+def assemble(df: DataFrame, features: Sequence[str] = ("revenue",), label: str = "revenue") -> DataFrame:
+    """Feature vector and label columns, as a model is fitted on them."""
+    vec = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    return vec.transform(df).select("features", F.col(label).cast("double").alias("label"))
+
+
 def clean_training_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows whose model columns are all numbers (NULL and NaN removed)."""
     cond = None

@@ -16,13 +16,21 @@ ROWS_PER_BUCKET = 1_000_000
 
 
 def _bucketed(df: DataFrame, order_col: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
+    """Add `_bucket`, a range bucket of `order_col` holding about `rows_per_bucket`
+    rows. Boundaries are approximate quantiles of the column, so clustered values
+    still spread evenly; equal values always share a bucket and buckets follow the
+    column's order. The boundary list has one value per bucket, a bounded size."""
+    n = df.count()
+    buckets = max(1, -(-n // rows_per_bucket))
+    if buckets == 1:
         return df.withColumn("_bucket", F.lit(0).cast("bigint")), 1
-    buckets = max(1, -(-stats["n"] // rows_per_bucket))
-    width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // buckets))
-    bucket = F.floor((F.col(order_col) - F.lit(stats["lo"])) / F.lit(width)).cast("bigint")
-    return df.withColumn("_bucket", bucket), buckets
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10_000)).first()[0]
+    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
+    from pyspark.ml.feature import Bucketizer
+    keyed = df.withColumn("_order_value", F.col(order_col).cast("double"))
+    out = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket_d").transform(keyed)
+    return out.withColumn("_bucket", F.col("_bucket_d").cast("bigint")).drop("_order_value", "_bucket_d"), len(splits) - 1
 
 
 def running_count_before(df: DataFrame, order_col: str, flag_col: str, alias: str,

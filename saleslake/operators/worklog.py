@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.routing import route
+from ..functions.routing import label_by_keywords
 
 LEDGER_COLUMNS = ("item_id", "description", "type", "branch_name", "completed_at", "branch")
 BRANCH_PREFIX = "feature/"
@@ -33,7 +33,8 @@ def next_batch(items: DataFrame, ledger: DataFrame, order_by: str = "position",
 
 
 def with_route(df: DataFrame, type_col: str = "type", alias: str = "route") -> DataFrame:
-    return df.withColumn(alias, route(F.col(type_col)))
+    """Add the work route of each row's free-text type."""
+    return label_by_keywords(df, type_col, alias=alias)
 
 
 def completion_rows(batch: DataFrame, completed_at: dt.datetime | Column, prefix: str = BRANCH_PREFIX) -> DataFrame:

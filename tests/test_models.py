@@ -66,3 +66,18 @@ def test_missing_model_is_reported(spark, scratch):
         ml.load_model(spark, f"{scratch}/nothing-here")
     with pytest.raises(ml.ModelNotAvailable):
         ml.predict(spark.createDataFrame([(1.0,)], "revenue double"), None)
+
+
+def test_approximate_split_needs_no_shuffle(spark):
+    keys = spark.createDataFrame([(f"k{i}",) for i in range(2000)], "key string")
+    fast = ml.split(keys, "key", exact=False)
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    share = fast.filter(F.col("split") == "test").count() / 2000
+    assert 0.15 < share < 0.25
+
+
+def test_assemble(spark):
+    df = spark.createDataFrame([(1.0, 2.0)], "units double, revenue double")
+    row = ml.assemble(df, ["units"], "revenue").first()
+    assert list(row.features) == [1.0] and row.label == 2.0

@@ -109,3 +109,18 @@ def test_orphans_and_duplicates(spark, items):
                                     (None, "", "", "", t, None)], jobs.LEDGER_SCHEMA)
     assert sorted(str(r.item_id) for r in W.orphans(ledger, items).collect()) == ["12.0", "None"]
     assert [(r.item_id, r.completions) for r in W.duplicate_completions(ledger).collect()] == [("1", 2)]
+
+
+def test_running_count_with_many_buckets(spark):
+    from saleslake.operators.ordering import global_row_number, running_count_before
+    # Positions crowded into a narrow band plus a few far away, split into small buckets.
+    positions = list(range(1000, 1400)) + [10**12 + i for i in range(7)]
+    df = spark.createDataFrame([(p, p % 3 == 0) for p in positions], "position long, flag boolean")
+    got = {r.position: r.before for r in running_count_before(df, "position", "flag", "before", rows_per_bucket=50).collect()}
+    want, seen = {}, 0
+    for p in sorted(positions):
+        want[p] = seen
+        seen += p % 3 == 0
+    assert got == want
+    ranks = {r.position: r.rn for r in global_row_number(df, "position", [F.col("position")], "rn", rows_per_bucket=50).collect()}
+    assert ranks == {p: i + 1 for i, p in enumerate(sorted(positions))}
