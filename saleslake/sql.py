@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports in saleslake.queries.
+"""Result SQL (DuckDB dialect) for the reports in saleslake.queries.
 
 Each constant states, in plain SQL over the tables as views named after them, what
 the report of the same name returns. The test suite runs both and compares them.
@@ -371,7 +371,7 @@ STREAMING_LANDING_FILES = LANDING_CSV_RECORDS
 
 
 def by_query() -> dict[str, str]:
-    """Reference SQL keyed by report name."""
+    """Result SQL keyed by report name."""
     return {name.lower(): text for name, text in globals().items()
             if name.isupper() and not name.startswith("_") and isinstance(text, str)
             and name not in ("QTY", "PRICE", "SALE_DATE", "SPLIT_H", "RUN_TIME")}

@@ -1,4 +1,4 @@
-"""Every report with a determined result equals its reference SQL run by DuckDB,
+"""Every report with a determined result equals its result SQL run by DuckDB,
 on the smallest scale and on the table copy with odd rows."""
 
 import duckdb
@@ -24,7 +24,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference_sql(spark, tables, name):
+def test_report_matches_result_sql(spark, tables, name):
     folder, con = tables
     got = [tuple(r) for r in getattr(Q, name)(spark, folder).collect()]
     want = con.execute(by_query()[name]).fetchall()
