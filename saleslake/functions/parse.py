@@ -1,7 +1,9 @@
 """Parsing of landed text fields into typed values.
 
 White space means the regular-expression class \\s: space, tab, line feed, vertical
-tab, form feed and carriage return. A no-break space is not white space.
+tab, form feed and carriage return. A no-break space is not white space. Patterns
+end in \\z (the very end of the text), not $, which in Java also matches before a
+final line terminator.
 """
 
 from __future__ import annotations
@@ -11,14 +13,14 @@ from pyspark.sql import functions as F
 
 # Optional sign, then digits with an optional fraction, or a fraction alone.
 SIGNED_DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)"
-QUANTITY_PATTERN = rf"^\s*{SIGNED_DECIMAL}\s*$"
-NUMBER_PATTERN = rf"^\s*{SIGNED_DECIMAL}([eE][+-]?\d+)?\s*$"
-NAN_PATTERN = r"(?i)^\s*[+-]?nan\s*$"
-INFINITY_PATTERN = r"(?i)^\s*[+-]?inf(inity)?\s*$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+QUANTITY_PATTERN = rf"^\s*{SIGNED_DECIMAL}\s*\z"
+NUMBER_PATTERN = rf"^\s*{SIGNED_DECIMAL}([eE][+-]?\d+)?\s*\z"
+NAN_PATTERN = r"(?i)^\s*[+-]?nan\s*\z"
+INFINITY_PATTERN = r"(?i)^\s*[+-]?inf(inity)?\s*\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 # The same rules as capturing patterns: group 1 is the trimmed number.
-QUANTITY_TOKEN = rf"^\s*({SIGNED_DECIMAL})\s*$"
-NUMBER_TOKEN = rf"^\s*({SIGNED_DECIMAL}(?:[eE][+-]?\d+)?)\s*$"
+QUANTITY_TOKEN = rf"^\s*({SIGNED_DECIMAL})\s*\z"
+NUMBER_TOKEN = rf"^\s*({SIGNED_DECIMAL}(?:[eE][+-]?\d+)?)\s*\z"
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
@@ -35,7 +37,7 @@ def trim_ws(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """True for empty or white-space-only text, NULL for NULL."""
-    return _c(c).rlike(r"^\s*$")
+    return _c(c).rlike(r"^\s*\z")
 
 
 def parse_quantity(c: Column | str) -> Column:
