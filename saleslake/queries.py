@@ -660,3 +660,58 @@ def generate_sales(spark: SparkSession, folder: str, seed: int = 42) -> DataFram
     from .sources.synthetic import generate_sales as generate
     stats = _raw(spark, folder).agg(F.count(F.lit(1)).alias("n"), F.max(F.to_date("ingested_at")).alias("last")).first()
     return generate(spark, stats["n"], seed, stats["last"])
+
+
+# ---------------------------------------------------------------- further reports
+
+def normalized_category(c):
+    """Category spelling folded for grouping: trimmed of space, tab, CR and LF at
+    both ends and lower-cased (a no-break space is kept)."""
+    return F.lower(F.regexp_replace(c, "^[ \t\r\n]+|[ \t\r\n]+$", ""))
+
+
+def revenue_by_normalized_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per category after folding spelling variants (case and surrounding
+    white space), with how many written spellings and kept lines each holds.
+    NULL categories stay their own group."""
+    p = _priced(spark, folder).withColumn("normalized", normalized_category(F.col("category")))
+    return p.groupBy("normalized").agg(
+        F.sum("total_amount").alias("revenue"),
+        F.count_distinct("category").alias("spellings"),
+        F.count(F.lit(1)).alias("lines"))
+
+
+def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and kept lines per sale month (first day of the month; NULL when the
+    sale day does not parse) and category as written."""
+    p = _priced(spark, folder).transform(S.sale_date).withColumn("month", F.trunc("sale_date", "month"))
+    return p.groupBy("month", "category").agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+
+
+def backlog_age_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending items per route with how long they have waited at RUN_TIME, in days:
+    oldest creation time, mean and maximum age."""
+    from .operators.worklog import pending, with_route
+    age = F.expr(f"timestampdiff(SECOND, created_at, TIMESTAMP_NTZ '{RUN_TIME:%Y-%m-%d %H:%M:%S}')") / 86400.0
+    return (pending(_backlog(spark, folder), _ledger(spark, folder)).transform(with_route)
+            .groupBy("route").agg(F.count(F.lit(1)).alias("pending"), F.min("created_at").alias("oldest_created"),
+                                  F.avg(age).alias("mean_age_days"), F.max(age).alias("max_age_days")))
+
+
+def price_outliers_by_product(spark: SparkSession, folder: str, fence: float = 1.5) -> DataFrame:
+    """Lines whose unit price lies outside their product's usual range: below
+    q1 - fence x IQR or above q3 + fence x IQR of the product's parsed prices, with
+    the quartiles from a per-product quantile sketch (aggregated map-side, so the
+    hot product costs one sketch per task). Products with fewer than 20 prices are
+    not judged."""
+    raw = _raw(spark, folder).select("src_file", "src_line", "product_id", "unit_price",
+                                     parse.parse_number(F.col("unit_price"), allow_special=False).alias("price"))
+    priced = raw.filter(F.col("product_id").isNotNull() & F.col("price").isNotNull())
+    bands = (priced.groupBy("product_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("price", [0.25, 0.75], 1000).alias("_q"))
+             .filter(F.col("n") >= 20)
+             .select("product_id", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
+    iqr = F.col("q3") - F.col("q1")
+    return (priced.join(bands, "product_id")
+                  .filter((F.col("price") < F.col("q1") - fence * iqr) | (F.col("price") > F.col("q3") + fence * iqr))
+                  .select("src_file", "src_line", "product_id", "unit_price", "q1", "q3"))

@@ -370,6 +370,21 @@ STREAMING_REQUEST_SCORING = BATCH_PREDICT_REQUESTS
 STREAMING_LANDING_FILES = LANDING_CSV_RECORDS
 
 
+# -- further reports -------------------------------------------------------------------------
+
+_NORMALIZED = r"lower(regexp_replace(category, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'))"
+
+REVENUE_BY_NORMALIZED_CATEGORY = f"""SELECT {_NORMALIZED} AS normalized, sum(total_amount) AS revenue,
+  count(DISTINCT category) AS spellings, count(*) AS lines FROM {priced()} GROUP BY 1"""
+
+MONTHLY_REVENUE_BY_CATEGORY = f"""SELECT CAST(date_trunc('month', {SALE_DATE}) AS DATE) AS month, category, sum(total_amount) AS revenue,
+  count(*) AS lines FROM {priced()} GROUP BY 1, 2"""
+
+BACKLOG_AGE_BY_ROUTE = f"""SELECT {route('type')} AS route, count(*) AS pending, min(created_at) AS oldest_created,
+  avg(date_diff('second', created_at, {RUN_TIME}) / 86400.0) AS mean_age_days,
+  max(date_diff('second', created_at, {RUN_TIME}) / 86400.0) AS max_age_days FROM {_PENDING} GROUP BY 1"""
+
+
 def by_query() -> dict[str, str]:
     """Result SQL keyed by report name."""
     return {name.lower(): text for name, text in globals().items()

@@ -93,3 +93,18 @@ def test_results_survive_repartitioning(spark, dirty):
     a = sorted(map(tuple, S.revenue_by(S.priced_lines(dirty)).fillna(-1.0, ["revenue"]).collect()), key=str)
     b = sorted(map(tuple, S.revenue_by(S.priced_lines(dirty.repartition(5))).fillna(-1.0, ["revenue"]).collect()), key=str)
     assert a == b
+
+
+def test_price_outliers(spark, scratch):
+    import datetime as dt
+    from saleslake import queries as Q
+    # Made-up landed lines: product A has prices 100..139 plus two far-off ones; B has too few prices to judge.
+    t = dt.datetime(2026, 1, 1)
+    rows = [("f", i, t, "2026-01-01", "A", "n", "c", "1", str(100 + i), None) for i in range(40)]
+    rows += [("f", 100, t, "2026-01-01", "A", "n", "c", "1", "1e3", None), ("f", 101, t, "2026-01-01", "A", "n", "c", "1", "-50", None)]
+    rows += [("g", i, t, "2026-01-01", "B", "n", "c", "1", str(5000 * i), None) for i in range(5)]
+    schema = ("src_file string, src_line long, ingested_at timestamp_ntz, date string, product_id string, "
+              "product_name string, category string, quantity string, unit_price string, total_amount string")
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/raw_sales.parquet")
+    got = sorted((r.src_line, r.unit_price) for r in Q.price_outliers_by_product(spark, scratch).collect())
+    assert got == [(100, "1e3"), (101, "-50")]
