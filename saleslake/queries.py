@@ -551,19 +551,21 @@ def requests_per_client_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_clients_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct callers per day from a HyperLogLog++ sketch (2% relative error),
-    never more than the day's requests."""
+    """Distinct callers per day. There are few (day, caller) pairs, so the count is
+    exact: the pairs are de-duplicated map-side and once more after the shuffle.
+    A sketch would misread small days by one caller, beyond a 5% error."""
     return (_requests(spark, folder).withColumn("day", F.to_date("received_at")).groupBy("day")
-            .agg(F.approx_count_distinct("client_id", 0.02).alias("_c"), F.count(F.lit(1)).alias("requests"))
-            .select("day", F.least("_c", "requests").cast("bigint").alias("clients"), "requests"))
+            .agg(F.count_distinct("client_id").alias("clients"), F.count(F.lit(1)).alias("requests")))
 
 
 # ---------------------------------------------------------------- sketches over sales
 
 def approx_distinct_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct product ids per category from a HyperLogLog++ sketch."""
+    """Distinct product ids per category from a HyperLogLog++ sketch with 1%
+    relative standard error (16k registers per category and task), capped by the
+    number of ids seen."""
     return (_raw(spark, folder).groupBy("category")
-            .agg(F.approx_count_distinct("product_id", 0.02).alias("_p"), F.count("product_id").alias("_n"))
+            .agg(F.approx_count_distinct("product_id", 0.01).alias("_p"), F.count("product_id").alias("_n"))
             .select("category", F.least("_p", "_n").cast("bigint").alias("products")))
 
 

@@ -311,6 +311,9 @@ REQUESTS_PER_CLIENT_DAY = f"""SELECT client_id, CAST(received_at AS DATE) AS day
   count(*) FILTER (WHERE status <> 'ok') AS invalid, avg(revenue) AS mean_revenue
 FROM (SELECT p.*, s.received_at FROM ({REQUEST_PARSE}) p JOIN score_requests s USING (request_id)) GROUP BY 1, 2"""
 
+APPROX_DISTINCT_CLIENTS_PER_DAY = """SELECT CAST(received_at AS DATE) AS day, count(DISTINCT client_id) AS clients, count(*) AS requests
+FROM score_requests GROUP BY 1"""
+
 FREQUENT_PRODUCTS = """SELECT product_id, count(*) AS lines, count(*) / (SELECT count(*) FROM raw_sales) AS share
 FROM raw_sales WHERE product_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM raw_sales)"""
 
