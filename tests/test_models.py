@@ -81,3 +81,16 @@ def test_assemble(spark):
     df = spark.createDataFrame([(1.0, 2.0)], "units double, revenue double")
     row = ml.assemble(df, ["units"], "revenue").first()
     assert list(row.features) == [1.0] and row.label == 2.0
+
+
+def test_any_transformer_can_score(spark):
+    from pyspark.ml import Transformer
+
+    class Doubler(Transformer):
+        """Stand-in model for the test: predicts twice its input."""
+
+        def _transform(self, df):
+            return df.withColumn("prediction", F.col("revenue") * 2)
+
+    row = ml.predict(spark.createDataFrame([(10.0,)], "revenue double"), Doubler()).first()
+    assert row.prediction == 20.0
