@@ -9,16 +9,30 @@ which writes files put them in a fresh folder under the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .config import run_dir
 from .functions import parse
 from .functions.pricing import cents_half_up
+from .operators import ml
+from .operators import quality as QC
+from .operators import requests as RQ
 from .operators import sales as S
+from .operators import worklog as WL
+from .operators.ordering import global_row_number
 from .plans import etl
-from .sources.files import read_parquet, read_table, write_parquet
-
+from .plans import incremental
+from .plans import models
+from .plans import worklog as work_jobs
+from .plans.dashboard import revenue_chart
+from .plans.state import VersionedTable
+from .sources import landing as LD
+from .sources.files import (load_table, read_csv, read_json_records, read_parquet, read_table, with_text_columns,
+                            write_csv, write_json, write_parquet)
+from .sources.synthetic import generate_sales as generate
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_sales")
@@ -282,7 +296,6 @@ def sales_parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sales written as headed CSV with every field quoted, read back as text."""
-    from .sources.files import read_csv, with_text_columns, write_csv
     out = f"{run_dir(spark, 'sales_csv')}/raw_sales"
     text = with_text_columns(_raw(spark, folder))
     write_csv(text, out)
@@ -292,8 +305,6 @@ def sales_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger with an order column, saved as JSON records and loaded back with
     a declared schema."""
-    from .operators.ordering import global_row_number
-    from .sources.files import read_json_records, write_json
     ledger = read_table(spark, folder, "ledger")
     others = [c for c in ledger.columns if c != "completed_at"]
     ordered = global_row_number(ledger, "completed_at",
@@ -306,7 +317,7 @@ def ledger_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- backlog and ledger
 
-RUN_TIME = __import__("datetime").datetime(2027, 1, 1, 0, 0, 0)
+RUN_TIME = dt.datetime(2027, 1, 1, 0, 0, 0)
 
 
 def _backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,75 +330,63 @@ def _ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_backlog_types(spark: SparkSession, folder: str) -> DataFrame:
     """Every backlog item with its work route."""
-    from .operators.worklog import with_route
-    return _backlog(spark, folder).transform(with_route).select("position", "item_id", "type", "route")
+    return _backlog(spark, folder).transform(WL.with_route).select("position", "item_id", "type", "route")
 
 
 def pending_items(spark: SparkSession, folder: str) -> DataFrame:
     """Backlog items whose id is not in the ledger."""
-    from .operators.worklog import pending
-    return pending(_backlog(spark, folder), _ledger(spark, folder)).select(
+    return WL.pending(_backlog(spark, folder), _ledger(spark, folder)).select(
         "position", "item_id", "description", "type", "branch_name", "created_at")
 
 
 def next_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The next three pending items by position."""
-    from .operators.worklog import next_batch as batch
-    return batch(_backlog(spark, folder), _ledger(spark, folder)).select(
+    return WL.next_batch(_backlog(spark, folder), _ledger(spark, folder)).select(
         "position", "item_id", "description", "type", "branch_name")
 
 
 def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger extended by the next batch, completed at RUN_TIME; the extended
     ledger replaces the old state."""
-    from .operators.worklog import mark_completed, next_batch as batch
-    from .plans.state import VersionedTable
     state = VersionedTable(spark, f"{run_dir(spark, 'ledger_append')}/ledger")
     state.commit(_ledger(spark, folder))
     current = state.read()
-    state.commit(mark_completed(current, batch(_backlog(spark, folder), current), RUN_TIME))
+    state.commit(WL.mark_completed(current, WL.next_batch(_backlog(spark, folder), current), RUN_TIME))
     return state.read().select("item_id", "description", "type", "branch_name", "completed_at", "branch")
 
 
 def daily_task_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """One work cycle at RUN_TIME over a copy of the ledger state."""
-    from .plans import worklog
-    ledger = worklog.ledger_state(spark, f"{run_dir(spark, 'daily_task_cycle')}/ledger")
+    ledger = work_jobs.ledger_state(spark, f"{run_dir(spark, 'daily_task_cycle')}/ledger")
     ledger.append(_ledger(spark, folder))
-    return worklog.daily_task_cycle(spark, _backlog(spark, folder), ledger, RUN_TIME)
+    return work_jobs.daily_task_cycle(spark, _backlog(spark, folder), ledger, RUN_TIME)
 
 
 def drain_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Work cycles until the backlog is drained, with the cycle of each item."""
-    from .plans import worklog
-    log = worklog.drain_log(spark, f"{run_dir(spark, 'drain_backlog')}/taken")
-    return worklog.drain_backlog(spark, _backlog(spark, folder), _ledger(spark, folder), log)
+    log = work_jobs.drain_log(spark, f"{run_dir(spark, 'drain_backlog')}/taken")
+    return work_jobs.drain_backlog(spark, _backlog(spark, folder), _ledger(spark, folder), log)
 
 
 def ledger_latest_completion(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.worklog import latest_completion
-    return latest_completion(_ledger(spark, folder))
+    return WL.latest_completion(_ledger(spark, folder))
 
 
 def ledger_duplicate_completions(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.worklog import duplicate_completions
-    return duplicate_completions(_ledger(spark, folder))
+    return WL.duplicate_completions(_ledger(spark, folder))
 
 
 def ledger_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.worklog import orphans
-    return orphans(_ledger(spark, folder), _backlog(spark, folder)).select(
+    return WL.orphans(_ledger(spark, folder), _backlog(spark, folder)).select(
         "item_id", "description", "completed_at", "branch")
 
 
 def completions_by_day_and_route(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.worklog import completions_by_day_and_route as report
-    return report(_ledger(spark, folder))
+    return WL.completions_by_day_and_route(_ledger(spark, folder))
 
 
 def backlog_route_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.worklog import pending, route_counts
-    return route_counts(pending(_backlog(spark, folder), _ledger(spark, folder)))
+    return WL.route_counts(WL.pending(_backlog(spark, folder), _ledger(spark, folder)))
 
 
 # ---------------------------------------------------------------- data checks
@@ -402,26 +401,22 @@ def _suites(spark: SparkSession, folder: str) -> DataFrame:
 def validate_suite(spark: SparkSession, folder: str, suite_name: str = DEFAULT_SUITE,
                    target: str = "raw_sales") -> DataFrame:
     """Report of one suite's checks against a table, from one pass over it."""
-    from .operators.quality import suite_checks, validate
-    return validate(read_table(spark, folder, target), suite_checks(_suites(spark, folder), suite_name))
+    return QC.validate(read_table(spark, folder, target), QC.suite_checks(_suites(spark, folder), suite_name))
 
 
 def check_column_order(spark: SparkSession, folder: str, target: str = "raw_sales") -> DataFrame:
     """Every ordered-list check of every suite, against the target's columns."""
-    from .operators.quality import column_order_checks
-    return column_order_checks(_suites(spark, folder), read_table(spark, folder, target).columns)
+    return QC.column_order_checks(_suites(spark, folder), read_table(spark, folder, target).columns)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.quality import null_profile as profile
-    return profile(_raw(spark, folder))
+    return QC.null_profile(_raw(spark, folder))
 
 
 def file_quality_report(spark: SparkSession, folder: str, suite_name: str = DEFAULT_SUITE) -> DataFrame:
     """The suite's not-null checks per landed file."""
-    from .operators.quality import NOT_NULL, per_group_not_null, suite_checks
-    checks = [c for c in suite_checks(_suites(spark, folder), suite_name) if c["expectation_type"] == NOT_NULL]
-    return per_group_not_null(_raw(spark, folder), "src_file", checks)
+    checks = [c for c in QC.suite_checks(_suites(spark, folder), suite_name) if c["expectation_type"] == QC.NOT_NULL]
+    return QC.per_group_not_null(_raw(spark, folder), "src_file", checks)
 
 
 def malformed_value_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -458,14 +453,12 @@ def _product_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded exact hold-out of a fifth of the distinct product ids."""
-    from .operators.ml import split
     products = _raw(spark, folder).filter(F.col("product_id").isNotNull()).select("product_id").distinct()
-    return split(products, "product_id").select("product_id", "h", "split")
+    return ml.split(products, "product_id").select("product_id", "h", "split")
 
 
 def _train_units(spark: SparkSession, folder: str, base: str) -> DataFrame:
-    from .plans.models import train
-    return train(spark, _product_table(spark, folder), "product_id", "units", "revenue",
+    return models.train(spark, _product_table(spark, folder), "product_id", "units", "revenue",
                  f"{base}/model", f"{base}/run")
 
 
@@ -480,12 +473,11 @@ def holdout_r2(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_products(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    from .operators.ml import load_model, predict
     base = _model_base(spark, name)
     _train_units(spark, folder, base).collect()
-    model = load_model(spark, f"{base}/model")
+    model = ml.load_model(spark, f"{base}/model")
     table = _product_table(spark, folder).select("product_id", "units", "revenue")
-    return predict(table.withColumn("units", F.col("units").cast("double")), model) \
+    return ml.predict(table.withColumn("units", F.col("units").cast("double")), model) \
         .select("product_id", F.col("units").cast("bigint").alias("units"), "revenue", "prediction")
 
 
@@ -496,17 +488,15 @@ def model_save_load_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_revenue_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Products ranked by revenue shortfall against the model's prediction."""
-    from .operators.ordering import global_row_number
     scored = _scored_products(spark, folder, "shortfalls").withColumn("residual", F.col("revenue") - F.col("prediction"))
     scored = scored.filter(F.col("residual").isNotNull() & ~F.isnan("residual"))
     return global_row_number(scored, "residual", [F.col("residual"), F.col("product_id")], "shortfall_rank")
 
 
 def _category_model(spark: SparkSession, folder: str, base: str) -> DataFrame:
-    from .plans.models import train
     revenue = etl.sales_etl(spark, f"{folder.rstrip('/')}/raw_sales.parquet", f"{base}/category_revenue",
                             fmt="parquet", preview_rows=0)
-    return train(spark, revenue, "category", "revenue", "revenue", f"{base}/model", f"{base}/run")
+    return models.train(spark, revenue, "category", "revenue", "revenue", f"{base}/model", f"{base}/run")
 
 
 def train_category_revenue_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -523,10 +513,9 @@ def train_category_revenue_model_at(spark: SparkSession, folder: str, base: str)
 
 def batch_predict_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every scoring request scored with the saved category-revenue model."""
-    from .plans.models import score_requests
     base = _model_base(spark, "batch_predict")
     _category_model(spark, folder, base).collect()
-    return score_requests(spark, read_table(spark, folder, "score_requests"), f"{base}/model", f"{base}/predictions")
+    return models.score_requests(spark, read_table(spark, folder, "score_requests"), f"{base}/model", f"{base}/predictions")
 
 
 # ---------------------------------------------------------------- requests
@@ -536,18 +525,15 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_parse(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.requests import parse_requests
-    return parse_requests(_requests(spark, folder)).select("request_id", "client_id", "revenue", "status")
+    return RQ.parse_requests(_requests(spark, folder)).select("request_id", "client_id", "revenue", "status")
 
 
 def request_retries(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.requests import retries
-    return retries(_requests(spark, folder))
+    return RQ.retries(_requests(spark, folder))
 
 
 def requests_per_client_day(spark: SparkSession, folder: str) -> DataFrame:
-    from .operators.requests import parse_requests, per_client_day
-    return per_client_day(parse_requests(_requests(spark, folder)))
+    return RQ.per_client_day(RQ.parse_requests(_requests(spark, folder)))
 
 
 def approx_distinct_clients_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -598,38 +584,32 @@ def _landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_header_check(spark: SparkSession, folder: str) -> DataFrame:
-    from .sources.landing import header_check
-    return header_check(_landing(spark, folder))
+    return LD.header_check(_landing(spark, folder))
 
 
 def landing_broken_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records that cannot be read as a full record of their header, written with
     their text to a quarantine table."""
-    from .sources.landing import broken_records
     out = f"{run_dir(spark, 'landing_broken')}/quarantine"
-    write_parquet(broken_records(_landing(spark, folder)), out)
+    write_parquet(LD.broken_records(_landing(spark, folder)), out)
     return read_parquet(spark, out).select("src_file", "line_no", "fields", "expected", "reason")
 
 
 def landing_csv_records(spark: SparkSession, folder: str) -> DataFrame:
-    from .sources.landing import landing_records
-    return landing_records(_landing(spark, folder))
+    return LD.landing_records(_landing(spark, folder))
 
 
 def landing_csv_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per category read from the landed CSV files themselves."""
-    from .plans.etl import landing_etl
     base = run_dir(spark, "landing_etl")
-    return landing_etl(spark, _landing(spark, folder), f"{base}/category_revenue", f"{base}/quarantine")
+    return etl.landing_etl(spark, _landing(spark, folder), f"{base}/category_revenue", f"{base}/quarantine")
 
 
 def landing_csv_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records written as one headed CSV folder and loaded back with
     inferred column types, as the dashboard loader reads CSV."""
-    from .sources.files import load_table, write_csv
-    from .sources.landing import landing_records
     out = f"{run_dir(spark, 'landing_inferred')}/records"
-    write_csv(landing_records(_landing(spark, folder)), out)
+    write_csv(LD.landing_records(_landing(spark, folder)), out)
     return load_table(spark, out, format="csv")
 
 
@@ -637,7 +617,6 @@ def landing_csv_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_revenue_chart(spark: SparkSession, folder: str) -> DataFrame:
     """Chart series from the written category revenue table, loaded once."""
-    from .plans.dashboard import revenue_chart
     base = run_dir(spark, "dashboard")
     etl.sales_etl(spark, f"{folder.rstrip('/')}/raw_sales.parquet", f"{base}/category_revenue",
                   fmt="parquet", preview_rows=0)
@@ -645,13 +624,11 @@ def dashboard_revenue_chart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans.incremental import incremental_category_revenue as run
-    return run(spark, _raw(spark, folder), run_dir(spark, "incremental_revenue"))
+    return incremental.incremental_category_revenue(spark, _raw(spark, folder), run_dir(spark, "incremental_revenue"))
 
 
 def daily_revenue_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    from .plans.incremental import daily_revenue_upsert as run
-    return run(spark, _raw(spark, folder), run_dir(spark, "daily_upsert"))
+    return incremental.daily_revenue_upsert(spark, _raw(spark, folder), run_dir(spark, "daily_upsert"))
 
 
 # ---------------------------------------------------------------- synthetic sales
@@ -659,7 +636,6 @@ def daily_revenue_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def generate_sales(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """As many synthetic sales lines as raw_sales has, dated back from its last
     landing day; used to exercise the ETL at any size."""
-    from .sources.synthetic import generate_sales as generate
     stats = _raw(spark, folder).agg(F.count(F.lit(1)).alias("n"), F.max(F.to_date("ingested_at")).alias("last")).first()
     return generate(spark, stats["n"], seed, stats["last"])
 
@@ -693,9 +669,8 @@ def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def backlog_age_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """Pending items per route with how long they have waited at RUN_TIME, in days:
     oldest creation time, mean and maximum age."""
-    from .operators.worklog import pending, with_route
     age = F.expr(f"timestampdiff(SECOND, created_at, TIMESTAMP_NTZ '{RUN_TIME:%Y-%m-%d %H:%M:%S}')") / 86400.0
-    return (pending(_backlog(spark, folder), _ledger(spark, folder)).transform(with_route)
+    return (WL.pending(_backlog(spark, folder), _ledger(spark, folder)).transform(WL.with_route)
             .groupBy("route").agg(F.count(F.lit(1)).alias("pending"), F.min("created_at").alias("oldest_created"),
                                   F.avg(age).alias("mean_age_days"), F.max(age).alias("max_age_days")))
 
