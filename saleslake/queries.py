@@ -173,7 +173,9 @@ def top_products_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> Da
     pairs = (_priced(spark, folder).groupBy("category", "product_id")
              .agg(F.sum("total_amount").alias("revenue"))
              .filter(F.col("revenue").isNotNull() & ~F.isnan("revenue")))
-    w = Window.partitionBy("category").orderBy(F.col("revenue").desc(), F.col("product_id").asc_nulls_last())
+    # Revenue is rounded to 6 places for ordering only, so that pairs with equal
+    # revenue do not swap places by float summation noise.
+    w = Window.partitionBy("category").orderBy(F.round("revenue", 6).desc(), F.col("product_id").asc_nulls_last())
     return (pairs.withColumn("rank", F.row_number().over(w))
                  .filter(F.col("rank") <= k)
                  .select("category", F.col("rank").cast("int").alias("rank"), "product_id", "revenue"))
@@ -490,7 +492,11 @@ def product_revenue_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Products ranked by revenue shortfall against the model's prediction."""
     scored = _scored_products(spark, folder, "shortfalls").withColumn("residual", F.col("revenue") - F.col("prediction"))
     scored = scored.filter(F.col("residual").isNotNull() & ~F.isnan("residual"))
-    return global_row_number(scored, "residual", [F.col("residual"), F.col("product_id")], "shortfall_rank")
+    # Revenue is a double sum whose last bits depend on row order, so products with
+    # equal revenue could swap places; ranking on the residual rounded to 6 places
+    # makes such ties fall to product_id.
+    scored = scored.withColumn("_rank_key", F.round("residual", 6))
+    return global_row_number(scored, "_rank_key", [F.col("_rank_key"), F.col("product_id")], "shortfall_rank").drop("_rank_key")
 
 
 def _category_model(spark: SparkSession, folder: str, base: str) -> DataFrame:

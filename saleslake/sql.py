@@ -102,7 +102,7 @@ HOT_PRODUCT_DAILY_REVENUE = f"""SELECT product_id, {SALE_DATE} AS sale_date, CAS
   sum(total_amount) AS revenue FROM {priced()} GROUP BY 1, 2"""
 
 TOP_PRODUCTS_BY_REVENUE = f"""SELECT category, CAST(rank AS INTEGER) AS rank, product_id, revenue FROM (
-  SELECT *, row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id ASC NULLS LAST) AS rank
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY round(revenue, 6) DESC, product_id ASC NULLS LAST) AS rank
   FROM (SELECT category, product_id, sum(total_amount) AS revenue FROM {priced()} GROUP BY 1, 2)
   WHERE revenue IS NOT NULL AND NOT isnan(revenue)) WHERE rank <= 10"""
 
@@ -270,7 +270,7 @@ HOLDOUT_R2 = f"SELECT test_rows, r2 FROM ({TRAIN_UNITS_REVENUE_MODEL})"
 MODEL_SAVE_LOAD_SCORING = f"""SELECT product_id, units, revenue, (SELECT slope FROM {_UNITS_FIT}) * units + (SELECT intercept FROM {_UNITS_FIT})
   AS prediction FROM {_PRODUCTS}"""
 
-PRODUCT_REVENUE_PREDICTIONS = f"""SELECT *, row_number() OVER (ORDER BY residual, product_id) AS shortfall_rank FROM (
+PRODUCT_REVENUE_PREDICTIONS = f"""SELECT *, row_number() OVER (ORDER BY round(residual, 6), product_id) AS shortfall_rank FROM (
   SELECT *, revenue - prediction AS residual FROM ({MODEL_SAVE_LOAD_SCORING})) WHERE residual IS NOT NULL AND NOT isnan(residual)"""
 
 _CATEGORY_SPLIT = f"""(SELECT *, CASE WHEN row_number() OVER (ORDER BY h, coalesce(category, '')) <= ceil(0.2 * count(*) OVER ())
