@@ -22,8 +22,10 @@ def id_text(c: Column) -> Column:
 
 def pending(items: DataFrame, ledger: DataFrame, key: str = "item_id") -> DataFrame:
     """Items whose id, as text, equals no ledger id (NULL matches NULL). Repeated
-    items survive separately; repeated ledger rows change nothing."""
-    done = ledger.select(id_text(F.col(key)).alias("_done_id"))
+    items survive separately; repeated ledger rows change nothing. The ledger ids
+    are de-duplicated first, map-side, so an id completed very often (or a mass of
+    NULL ids) reaches the join as one row."""
+    done = ledger.select(id_text(F.col(key)).alias("_done_id")).distinct()
     return items.join(done, id_text(items[key]).eqNullSafe(done["_done_id"]), "left_anti")
 
 
@@ -76,8 +78,9 @@ def duplicate_completions(ledger: DataFrame) -> DataFrame:
 
 
 def orphans(ledger: DataFrame, items: DataFrame) -> DataFrame:
-    """Ledger rows whose id, as text, matches no item id (NULL matches NULL)."""
-    known = items.select(id_text(F.col("item_id")).alias("_known_id"))
+    """Ledger rows whose id, as text, matches no item id (NULL matches NULL). The
+    item ids are de-duplicated before the join."""
+    known = items.select(id_text(F.col("item_id")).alias("_known_id")).distinct()
     return ledger.join(known, id_text(ledger["item_id"]).eqNullSafe(known["_known_id"]), "left_anti")
 
 
