@@ -470,8 +470,17 @@ def train_units_revenue_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_r2(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out R² of the units-to-revenue model."""
-    return _train_units(spark, folder, _model_base(spark, "holdout_r2")).select("test_rows", "r2")
+    """Held-out R² of the units-to-revenue model on the test products of
+    train_test_split (every distinct product id) that have a numeric revenue, with
+    predictions from the saved model."""
+    base = _model_base(spark, "holdout_r2")
+    _train_units(spark, folder, base).collect()
+    model = ml.load_model(spark, f"{base}/model")
+    test_ids = train_test_split(spark, folder).filter(F.col("split") == "test").select("product_id")
+    labels = (_product_table(spark, folder).filter(F.col("revenue").isNotNull() & ~F.isnan("revenue"))
+              .select("product_id", F.col("units").cast("double").alias("units"), "revenue"))
+    scored = ml.predict(labels.join(test_ids, "product_id", "left_semi"), model)
+    return ml.r2_score(scored, "revenue")
 
 
 def _scored_products(spark: SparkSession, folder: str, name: str) -> DataFrame:

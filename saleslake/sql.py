@@ -267,7 +267,11 @@ def _r2(scored: str) -> str:
 TRAIN_UNITS_REVENUE_MODEL = f"""SELECT 'LinearRegression' AS model, f.slope, f.intercept, r.r2, f.train_rows, r.test_rows
 FROM {_UNITS_FIT} f, {_r2(f"(SELECT revenue AS y, (SELECT slope FROM {_UNITS_FIT}) * units + (SELECT intercept FROM {_UNITS_FIT}) AS p FROM {_UNITS_SPLIT} WHERE split = 'test')")} r"""
 
-HOLDOUT_R2 = f"SELECT test_rows, r2 FROM ({TRAIN_UNITS_REVENUE_MODEL})"
+_HOLDOUT_SCORED = f"""(SELECT revenue AS y, (SELECT slope FROM {_UNITS_FIT}) * units + (SELECT intercept FROM {_UNITS_FIT}) AS p
+  FROM {_PRODUCTS} WHERE revenue IS NOT NULL AND NOT isnan(revenue)
+  AND product_id IN (SELECT product_id FROM ({TRAIN_TEST_SPLIT}) WHERE split = 'test'))"""
+
+HOLDOUT_R2 = f"SELECT * FROM {_r2(_HOLDOUT_SCORED)}"
 
 MODEL_SAVE_LOAD_SCORING = f"""SELECT product_id, units, revenue, (SELECT slope FROM {_UNITS_FIT}) * units + (SELECT intercept FROM {_UNITS_FIT})
   AS prediction FROM {_PRODUCTS}"""
