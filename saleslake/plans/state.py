@@ -49,10 +49,15 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.root}/v={v:010d}")
 
     def commit(self, df: DataFrame) -> int:
-        v = self.version() + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v={v:010d}")
-        _mark(self.spark, self.root, v)
-        return v
+        """Write `df` as the next version and make it current."""
+        return self.commit_version(df, self.version() + 1)
+
+    def commit_version(self, df: DataFrame, version: int) -> int:
+        """Write `df` as `version` and mark it committed. Writing the same version
+        again (a replayed step) replaces it with the same content."""
+        df.write.mode("overwrite").parquet(f"{self.root}/v={version:010d}")
+        _mark(self.spark, self.root, version)
+        return version
 
 
 class AppendLog:

@@ -34,11 +34,7 @@ def _publish_table(root: str):
     """foreachBatch writer that commits each micro-batch's complete table as a new
     version; replaying a batch rewrites the same version."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, root)
-        path = f"{table.root}/v={batch_id + 1:010d}"
-        batch.write.mode("overwrite").parquet(path)
-        from ..plans.state import _mark
-        _mark(batch.sparkSession, table.root, batch_id + 1)
+        VersionedTable(batch.sparkSession, root).commit_version(batch, batch_id + 1)
     return write
 
 
