@@ -14,6 +14,10 @@ from ..operators.requests import parse_requests
 from ..plans.state import VersionedTable
 from ..sources.landing import file_text_records, parse_records
 
+# Files read per micro-batch: a landed file holds a few thousand lines, so batches
+# of this many files keep each micro-batch large enough to use the cluster.
+FILES_PER_BATCH = 1000
+
 
 def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
@@ -39,7 +43,7 @@ def _publish_table(root: str):
 
 
 def category_revenue_stream(spark: SparkSession, source: str, schema: StructType, checkpoint: str, table: str,
-                            files_per_batch: int | None = 1, wait: bool = True) -> StreamingQuery:
+                            files_per_batch: int | None = FILES_PER_BATCH, wait: bool = True) -> StreamingQuery:
     """Category revenue over sales lines arriving as Parquet files in `source`.
     After each micro-batch the whole updated table is committed under `table`."""
     reader, path = _file_stream(spark, "parquet", source, schema, files_per_batch)
@@ -54,7 +58,7 @@ def category_revenue_stream(spark: SparkSession, source: str, schema: StructType
 
 def daily_revenue_dedup_stream(spark: SparkSession, source: str, schema: StructType, checkpoint: str, table: str,
                                late_days: int = 240, dedup_horizon: str = "1 day",
-                               files_per_batch: int | None = 1, wait: bool = True) -> StreamingQuery:
+                               files_per_batch: int | None = FILES_PER_BATCH, wait: bool = True) -> StreamingQuery:
     """Daily category revenue over arriving lines, each (src_file, src_line)
     counted once. Repeated deliveries are exact copies with the same landing time,
     so de-duplication state is kept only for `dedup_horizon` of landing time behind
@@ -80,7 +84,7 @@ def daily_revenue_dedup_stream(spark: SparkSession, source: str, schema: StructT
 
 
 def request_scoring_stream(spark: SparkSession, source: str, schema: StructType, model_path: str, checkpoint: str,
-                           sink: str, files_per_batch: int | None = 1, wait: bool = True) -> StreamingQuery:
+                           sink: str, files_per_batch: int | None = FILES_PER_BATCH, wait: bool = True) -> StreamingQuery:
     """Score arriving requests with the saved model, loaded once when the query
     starts (a missing model fails before any input is read). Results go to a
     Parquet file sink, which writes each request exactly once across restarts."""
@@ -98,7 +102,7 @@ def request_scoring_stream(spark: SparkSession, source: str, schema: StructType,
 
 
 def landing_files_stream(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                         files_per_batch: int | None = 1, wait: bool = True) -> StreamingQuery:
+                         files_per_batch: int | None = FILES_PER_BATCH, wait: bool = True) -> StreamingQuery:
     """Pick up CSV files appearing under `source` and append their well-formed
     records, named by each file's own header, to a Parquet file sink. Files sit in
     folders `src_file=<landed path>`; the file source's log remembers which files
