@@ -45,13 +45,18 @@ def parse_quantity(c: Column | str) -> Column:
 
     Exponents, letters, empty text, comma decimals and values outside the 32-bit
     range give NULL: '10.0' -> 10, '2.7' -> 2, ' 5 ' -> 5, '1e2' -> NULL.
-    One regular expression captures the number; the integer part before the point
-    is then read as a double, which is exact across the whole 32-bit range.
+
+    The expression reads the regular-expression match once: a filter on the parsed
+    value is pushed below the projection with this expression copied into it, and
+    a single reference keeps that copy to one match per row. The integer part
+    before the point gets a '0' appended ('-' -> '-0', '' -> '0') and is read as a
+    double, exact across the 32-bit range, then divided back; the checked cast to
+    INT turns an overflow into NULL.
     """
-    token = F.regexp_extract(_c(c), QUANTITY_TOKEN, 1)
-    whole = F.substring_index(token, ".", 1)
-    value = F.coalesce(whole.try_cast("double"), F.lit(0.0))
-    return F.when((token != "") & value.between(INT_MIN, INT_MAX), value.cast("int"))
+    match = F.nullif(F.regexp_extract(_c(c), QUANTITY_TOKEN, 1), F.lit(""))
+    whole = F.substring_index(match, ".", 1)
+    value = F.concat(whole, F.lit("0")).try_cast("double") / F.lit(10.0)
+    return value.try_cast("int")
 
 
 def parse_number(c: Column | str, allow_special: bool = True) -> Column:
@@ -61,14 +66,13 @@ def parse_number(c: Column | str, allow_special: bool = True) -> Column:
     read as such; anything else, such as '12,50' or '$12.00', gives NULL.
     """
     c = _c(c)
-    token = F.regexp_extract(c, NUMBER_TOKEN, 1)
-    value = F.when(token != "", token.try_cast("double"))
+    value = F.nullif(F.regexp_extract(c, NUMBER_TOKEN, 1), F.lit("")).try_cast("double")
     if allow_special:
         negative = trim_ws(c).startswith("-")
-        value = value.when(c.rlike(NAN_PATTERN), F.lit(float("nan"))).when(
-            c.rlike(INFINITY_PATTERN),
-            F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
-        )
+        special = (F.when(c.rlike(NAN_PATTERN), F.lit(float("nan")))
+                   .when(c.rlike(INFINITY_PATTERN),
+                         F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf")))))
+        value = F.coalesce(value, special)
     return value
 
 
