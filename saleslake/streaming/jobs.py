@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ..functions import parse
 from ..operators import ml
 from ..operators import sales as S
 from ..operators.requests import parse_requests

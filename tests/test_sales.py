@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from saleslake.operators import sales as S
 from saleslake.plans import etl

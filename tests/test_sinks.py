@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from saleslake.sources import files as io
 
 # Made-up values that are hard for CSV: quotes, commas, newlines, white space, Unicode.
