@@ -430,17 +430,20 @@ def malformed_value_counts(spark: SparkSession, folder: str) -> DataFrame:
         "unit_price": F.col("unit_price").rlike(parse.NUMBER_PATTERN),
         "total_amount": F.col("total_amount").rlike(parse.NUMBER_PATTERN),
     }
-    aggs, rows = [], []
+    # Each value is classified once in a projection; the aggregate only counts.
+    classes = []
     for i, (name, valid) in enumerate(rules.items()):
         c = F.col(name)
-        blank = c.isNotNull() & parse.is_blank(c)
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_if(blank).alias(f"e{i}"),
-                 F.count_if(c.isNotNull() & ~blank & ~F.coalesce(valid, F.lit(False))).alias(f"m{i}"),
-                 F.count_if(c.isNotNull() & ~blank & F.coalesce(valid, F.lit(False))).alias(f"v{i}")]
+        classes.append(F.when(c.isNull(), F.lit("n")).when(parse.is_blank(c), F.lit("e"))
+                       .when(F.coalesce(valid, F.lit(False)), F.lit("v")).otherwise(F.lit("m")).alias(f"_c{i}"))
+    aggs, rows = [], []
+    for i, name in enumerate(rules):
+        k = F.col(f"_c{i}")
+        aggs += [F.count_if(k == tag).alias(f"{tag}{i}") for tag in "nemv"]
         rows.append(F.struct(F.lit(name).alias("column_name"), F.col(f"n{i}").alias("nulls"),
                              F.col(f"e{i}").alias("empties"), F.col(f"m{i}").alias("malformed"),
                              F.col(f"v{i}").alias("valid")))
-    return raw.agg(*aggs).select(F.inline(F.array(*rows)))
+    return raw.select(*classes).agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 # ---------------------------------------------------------------- models
