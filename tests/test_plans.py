@@ -39,3 +39,15 @@ def test_top_k_limits_rows_before_the_shuffle(spark, data_dir):
 def test_first_rows_use_a_top_n(spark, data_dir):
     df = Q.preview_first_rows(spark, f"{data_dir}/sf0.001")
     assert "TakeOrderedAndProject" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_landing_records_tokenize_once(spark, data_dir):
+    from saleslake.sources.files import read_table
+    from saleslake.sources.landing import landing_records
+    df = landing_records(read_table(spark, f"{data_dir}/sf0.001", "landing_lines"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+    # Header names are lower-cased on the header side (one row per file), never in
+    # the per-record projection that tokenizes the text.
+    record_side = [line for line in plan.split("\n") if "regexp_extract_all" in line]
+    assert record_side and "lower(" not in record_side[0]
