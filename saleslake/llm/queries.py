@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import quality
+from . import licenses, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +20,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return (quality.quality_rules(_table(spark, folder, "documents").select("doc_id", "text"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept"))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return licenses.license_scan(_table(spark, folder, "documents").select("doc_id", "text"))
