@@ -6,15 +6,26 @@ production parameters, and derives the report's columns from the operator's outp
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from . import bpe, licenses, quality, token_counts
 
-from . import licenses, quality
+# Longest text, in tokens, that a training sequence takes without a cut.
+TOKEN_LIMIT = 2048
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return (quality.quality_rules(_table(spark, folder, "documents").select("doc_id", "text"))
@@ -25,3 +36,21 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices of every document."""
     return licenses.license_scan(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def encoding_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    vocabulary = _vocabulary("byte_bpe_50k.json")
+    tokens = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    digests = tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                            F.sha2(ids, 256).alias("ids_sha256"), "token_ids")
+    return (bpe.decode(digests, vocabulary)
+            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the sequence limit."""
+    counts = token_counts.count_tokens(_table(spark, folder, "documents").select("doc_id", "text"),
+                                       _vocabulary("word_bpe_49k.json"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
