@@ -148,33 +148,34 @@ class ByteBPE:
         return out
 
     def _encode_cells(self, cells: list[str]) -> list[bytes]:
-        split = [self._pretoken(c) for c in cells]
+        return self._encode_split([self._pretoken(" " + c) for c in cells])
+
+    def _encode_split(self, split: list[list[str]]) -> list[bytes]:
         self._words.learn(chain.from_iterable(split))
         word = self._words.__getitem__
         return [b"".join(map(word, words)) for words in split]
 
-    def _cells_of(self, text: str) -> list[str]:
-        """Parts of a text that can be encoded on their own."""
-        if not text:
-            return []
-        if self._loose_space(text):
-            return self._pretoken(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + cell for cell in rest]]
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts in which special strings have no meaning."""
+        loose = [bool(self._loose_space(t)) for t in texts]
+        cells = [[] if odd else t.split(" ") for t, odd in zip(texts, loose)]
+        # What stands before the first single space, or all of a text with other spacing.
+        heads = self._encode_split([self._pretoken(t if odd else c[0]) for t, c, odd in zip(texts, cells, loose)])
+        for c in cells:
+            del c[:1]
+        self._cells.learn(chain.from_iterable(cells))
+        cell = self._cells.__getitem__
+        return [head + b"".join(map(cell, c)) for head, c in zip(heads, cells)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers. The vocabulary's special strings
         become their special ids."""
-        parts = [self._specials.split(t) if self.special and self._specials.search(t) else [t] for t in texts]
-        cells = [[self._cells_of(p) for p in ps[::2]] for ps in parts]
-        self._cells.learn(chain.from_iterable(chain.from_iterable(cells)))
-        cell, out = self._cells.__getitem__, []
-        for ps, cs in zip(parts, cells):
-            ids = [b"".join(map(cell, c)) for c in cs]
-            for i, special in enumerate(ps[1::2]):
-                ids[i] += self.special[special].to_bytes(BYTES_PER_ID, "little")
-            out.append(b"".join(ids))
-        return out
+        if not self.special:
+            return self._encode_plain(texts)
+        parts = [self._specials.split(t) for t in texts]
+        plain = iter(self._encode_plain([p for ps in parts for p in ps[::2]]))
+        mark = lambda special: self.special[special].to_bytes(BYTES_PER_ID, "little")
+        return [b"".join(mark(p) if i % 2 else next(plain) for i, p in enumerate(ps)) for ps in parts]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids; bytes that aren't UTF-8 become U+FFFD."""

@@ -66,7 +66,7 @@ class PieceCache(dict):
     def learn(self, pieces: Iterable[str]) -> None:
         """Make sure that every one of `pieces` has a value."""
         pieces = set(pieces)
-        new = [p for p in pieces if p not in self]
+        new = list(pieces.difference(self))
         if len(self) + len(new) > self._limit:
             self.clear()
             new = list(pieces)
