@@ -8,20 +8,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, licenses, quality, token_counts
+from . import (bpe, html_text, licenses, packing, quality, simhash, token_counts, toxicity, url_filter,
+               vector_search)
 
 # Longest text, in tokens, that a training sequence takes without a cut.
 TOKEN_LIMIT = 2048
 
+# Id that ends a document in a packed sequence, and the length of a sequence.
+END_ID = 2
+SEQUENCE_TOKENS = 1024
+
+# Least score of a text that counts as toxic.
+TOXIC_SCORE = 0.7
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary_path(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names on every machine."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -40,7 +48,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoding_report(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
-    vocabulary = _vocabulary("byte_bpe_50k.json")
+    vocabulary = vocabulary_path("byte_bpe_50k.json")
     tokens = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     digests = tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
@@ -52,5 +60,55 @@ def encoding_report(spark: SparkSession, folder: str) -> DataFrame:
 def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the sequence limit."""
     counts = token_counts.count_tokens(_table(spark, folder, "documents").select("doc_id", "text"),
-                                       _vocabulary("word_bpe_49k.json"))
+                                       vocabulary_path("word_bpe_49k.json"))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def packing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in the packed training sequences."""
+    return packing.pack_documents(_table(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.json"),
+                                  END_ID, SEQUENCE_TOKENS)
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _held_out() -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model fitted on the labelled documents that aren't held out."""
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    texts = _table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.train(texts.join(labels.filter(~_held_out()), "doc_id"))
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, also of those held out from training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scores = toxicity.toxicity_scores(docs, toxicity_model(spark, folder))
+    return scores.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def page_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = html_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vector_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The five greatest inner products of every fiftieth vector with all others."""
+    return vector_search.exact_top_k(_table(spark, folder, "embeddings").select("vec_id", "embedding"),
+                                     F.col("vec_id") % 50 == 0, k=5)
+
+
+def url_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict of the URL filter for every page."""
+    return (url_filter.filter_urls(_table(spark, folder, "pages").select("page_id", "url"))
+            .select("page_id", "host", "path", "rule", "verdict"))
