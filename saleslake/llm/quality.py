@@ -73,8 +73,11 @@ def quality_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     df = docs.withColumn("_words", words_of(F.col(text))).withColumn("_lines", lines)
     df = _with_repeat_words(df, "_words")
+    # The always true condition on a row number keeps the optimizer from copying these measures
+    # into a later filter on the verdict, where arrays would be built anew for each element.
+    row = F.monotonically_increasing_id()
     df = df.withColumns({
-        "n_words": F.size(words).cast("long"),
+        "n_words": F.when(row >= 0, F.size(words).cast("long")),
         "word_chars": F.char_length(F.array_join(words, "")).cast("long"),
         "n_symbols": F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
