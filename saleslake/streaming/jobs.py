@@ -56,20 +56,15 @@ def category_revenue_stream(spark: SparkSession, source: str, schema: StructType
 
 
 def daily_revenue_dedup_stream(spark: SparkSession, source: str, schema: StructType, checkpoint: str, table: str,
-                               late_days: int = 240, dedup_horizon: str = "1 day",
+                               late_days: int = 240,
                                files_per_batch: int | None = FILES_PER_BATCH, wait: bool = True) -> StreamingQuery:
     """Daily category revenue over arriving lines, each (src_file, src_line)
-    counted once. Repeated deliveries are exact copies with the same landing time,
-    so de-duplication state is kept only for `dedup_horizon` of landing time behind
-    the newest line seen. Lines whose sale day is more than `late_days` before
+    counted once however often and in whatever order it arrives. The keys of all lines
+    seen are kept in the state store, spread over its partitions; nothing is dropped
+    for landing behind newer lines. Lines whose sale day is more than `late_days` before
     their landing day are not accepted; lines without a readable sale day are."""
     reader, path = _file_stream(spark, "parquet", source, schema, files_per_batch)
-    # Watermarks need a zoned timestamp; the landing time has no zone, so it is read
-    # in the session zone, which only shifts all times alike.
-    lines = (reader.load(path)
-             .withColumn("_event_time", F.col("ingested_at").cast("timestamp"))
-             .withWatermark("_event_time", dedup_horizon)
-             .dropDuplicatesWithinWatermark(["src_file", "src_line"]))
+    lines = reader.load(path).dropDuplicates(["src_file", "src_line"])
     lines = lines.transform(S.sale_date).transform(S.landing_day)
     accepted = lines.filter(F.col("sale_date").isNull()
                             | (F.datediff("landing_day", "sale_date") <= late_days))

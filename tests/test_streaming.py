@@ -49,3 +49,18 @@ def test_landing_files_stream_reads_each_file_once(spark, scratch):
         jobs.landing_files_stream(spark, watch, f"{scratch}/ckpt", f"{scratch}/records")
     got = sorted((r.src_file, r.line_no, r.product_id) for r in spark.read.parquet(f"{scratch}/records").collect())
     assert got == [("inbox/2026-01-01/a.csv", 1, "p"), ("inbox/2026-01-02/b.csv", 1, "x\ny")]
+
+
+def test_daily_revenue_counts_late_and_repeated_lines_once(spark, scratch):
+    line = lambda n, day: ("f", n, day, f"{day}", "P1", "n", "c", "1", "2.0", "2.0")
+    schema = ("src_file string, src_line long, landed string, date string, product_id string, product_name string, "
+              "category string, quantity string, unit_price string, total_amount string")
+    inbox = f"{scratch}/inbox"
+    arrivals = [[line(1, "2026-03-20"), line(2, "2026-03-20")], [line(3, "2026-03-01"), line(1, "2026-03-20")],
+                [line(4, "2026-01-05"), line(3, "2026-03-01")]]
+    for rows in arrivals:
+        batch = spark.createDataFrame(rows, schema).withColumn("ingested_at", F.col("landed").cast("timestamp_ntz")).drop("landed")
+        batch.write.mode("append").parquet(inbox)
+        jobs.daily_revenue_dedup_stream(spark, inbox, batch.schema, f"{scratch}/ckpt", f"{scratch}/table", files_per_batch=1)
+    got = {str(r.sale_date): (r.revenue, r.lines) for r in jobs.read_published(spark, f"{scratch}/table").collect()}
+    assert got == {"2026-03-20": (4.0, 2), "2026-03-01": (2.0, 1), "2026-01-05": (2.0, 1)}
