@@ -110,7 +110,3 @@ def sale_date(df: DataFrame, column: str = "date", alias: str = "sale_date") ->
 
 def landing_day(df: DataFrame, column: str = "ingested_at", alias: str = "landing_day") -> DataFrame:
     return df.withColumn(alias, parse.calendar_day(F.col(column)))
-
-
-def count_where(cond: Column) -> Column:
-    return F.count_if(cond)

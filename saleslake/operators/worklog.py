@@ -15,6 +15,9 @@ from ..functions.routing import label_by_keywords
 LEDGER_COLUMNS = ("item_id", "description", "type", "branch_name", "completed_at", "branch")
 BRANCH_PREFIX = "feature/"
 
+# Later than any completion; the distance to it orders times without a time zone.
+FAR_FUTURE = "9999-01-01 00:00:00"
+
 
 def id_text(c: Column) -> Column:
     return c.cast("string")
@@ -57,7 +60,7 @@ def latest_completion(ledger: DataFrame) -> DataFrame:
     in (description, type, branch_name, branch), NULL last. The choice is a min
     over a struct, so it aggregates map-side before the shuffle."""
     ties = ["description", "type", "branch_name", "branch"]
-    order = [(-F.unix_micros(F.col("completed_at").cast("timestamp"))).alias("_neg_ts")]
+    order = [(F.lit(FAR_FUTURE).cast("timestamp_ntz") - F.col("completed_at")).alias("_age")]
     for c in ties:
         order += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(c)]
     order.append(F.col("completed_at").alias("completed_at"))

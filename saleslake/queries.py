@@ -32,7 +32,6 @@ from .plans.state import VersionedTable
 from .sources import landing as LD
 from .sources.files import (load_table, read_csv, read_json_records, read_parquet, read_table, with_text_columns,
                             write_csv, write_json, write_parquet)
-from .sources.synthetic import generate_sales as generate
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_sales")
@@ -94,11 +93,10 @@ def revenue_chart_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's share of the total over categories with a numeric revenue.
-    The total is taken over the per-category table, which has one row per category."""
+    The total is a scalar subquery over the per-category sums."""
     rev = S.revenue_by(_priced(spark, folder), "category")
     rev = rev.filter(F.col("revenue").isNotNull() & ~F.isnan("revenue"))
-    total = F.sum("revenue").over(Window.partitionBy())
-    return (rev.withColumn("_total", total)
+    return (rev.withColumn("_total", rev.agg(F.sum("revenue")).scalar())
                .select("category", "revenue",
                        F.when(F.col("_total") != 0, F.col("revenue") / F.col("_total")).alias("share")))
 
@@ -649,15 +647,6 @@ def daily_revenue_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.daily_revenue_upsert(spark, _raw(spark, folder), run_dir(spark, "daily_upsert"))
 
 
-# ---------------------------------------------------------------- synthetic sales
-
-def generate_sales(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """As many synthetic sales lines as raw_sales has, dated back from its last
-    landing day; used to exercise the ETL at any size."""
-    stats = _raw(spark, folder).agg(F.count(F.lit(1)).alias("n"), F.max(F.to_date("ingested_at")).alias("last")).first()
-    return generate(spark, stats["n"], seed, stats["last"])
-
-
 # ---------------------------------------------------------------- further reports
 
 def normalized_category(c):
@@ -697,14 +686,13 @@ def price_outliers_by_product(spark: SparkSession, folder: str, fence: float = 1
     """Lines whose unit price lies outside their product's usual range: below
     q1 - fence x IQR or above q3 + fence x IQR of the product's parsed prices, with
     the quartiles from a per-product quantile sketch (aggregated map-side, so the
-    hot product costs one sketch per task). Products with fewer than 20 prices are
-    not judged."""
+    hot product costs one sketch per task). Every
+    product is judged, however few its prices."""
     raw = _raw(spark, folder).select("src_file", "src_line", "product_id", "unit_price",
                                      parse.parse_number(F.col("unit_price"), allow_special=False).alias("price"))
     priced = raw.filter(F.col("product_id").isNotNull() & F.col("price").isNotNull())
     bands = (priced.groupBy("product_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("price", [0.25, 0.75], 1000).alias("_q"))
-             .filter(F.col("n") >= 20)
+             .agg(F.percentile_approx("price", [0.25, 0.75], 1000).alias("_q"))
              .select("product_id", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
     return (priced.join(bands, "product_id")

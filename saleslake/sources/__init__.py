@@ -1,2 +1 @@
-"""Readers and writers: Parquet tables, headed CSV, JSON records, landed CSV text,
-and a synthetic sales generator."""
+"""Readers and writers: Parquet tables, headed CSV, JSON records, landed CSV text,"""

@@ -8,7 +8,6 @@ types) have no constant. Shared parse rules are written once below and spliced i
 
 from __future__ import annotations
 
-from .sources.synthetic import CATEGORIES, PRODUCT_NAMES
 
 # -- shared parse rules ---------------------------------------------------------------
 
@@ -394,26 +393,6 @@ BACKLOG_AGE_BY_ROUTE = f"""SELECT {route('type')} AS route, count(*) AS pending,
   max(date_diff('second', created_at, {RUN_TIME}) / 86400.0) AS max_age_days FROM {_PENDING} GROUP BY 1"""
 
 
-def _sql_list(values) -> str:
-    return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"
-
-
-def _gen(column: str) -> str:
-    return f"('0x' || substr(md5('42:{column}:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT"
-
-
-GENERATE_SALES = f"""WITH s AS (SELECT count(*) AS n, max(CAST(ingested_at AS DATE)) AS last FROM raw_sales),
-g AS (SELECT r.range AS id, s.last FROM s, range(s.n) AS r)
-SELECT date, product_id, product_name, category, quantity, unit_price,
-  floor(quantity * unit_price * 100 + 0.5) / 100 AS total_amount FROM (
-  SELECT CAST(last - CAST({_gen('date')} % 30 AS INTEGER) AS DATE) AS date,
-    printf('P%04d', {_gen('product_id')} % 1000 + 1) AS product_id,
-    {_sql_list(PRODUCT_NAMES)}[{_gen('product_name')} % {len(PRODUCT_NAMES)} + 1] AS product_name,
-    {_sql_list(CATEGORIES)}[{_gen('category')} % {len(CATEGORIES)} + 1] AS category,
-    CAST({_gen('quantity')} % 10 + 1 AS INTEGER) AS quantity,
-    floor(({_gen('unit_price')} / 4294967296.0 * 500.0 + 10.0) * 100 + 0.5) / 100 AS unit_price FROM g)"""
-
-
 def by_query() -> dict[str, str]:
     """Result SQL keyed by report name."""
     return {name.lower(): text for name, text in globals().items()
