@@ -1,8 +1,8 @@
 """URL filter: fixed rules first, then a classifier of the words in host and path.
 
 Host names often run words together. A unigram model splits them: of all ways to cut a name
-into words, the Viterbi search takes the most probable one. Word counts come from the parts
-that the URLs themselves separate by dots, hyphens and slashes. Multinomial naive Bayes then
+into words, the Viterbi search takes the most probable one. Word counts come from paths and
+hyphenated hosts, whose words stand apart; a host written as one run of letters is no word. Multinomial naive Bayes then
 scores the words of host and path. It is trained on URLs of the table: those with a word of
 BLOCKED_TOPICS stand for unwanted pages, the others for wanted ones, and it carries what it
 learns over to the words that go along with them.
@@ -95,9 +95,10 @@ class UrlModel:
         self.start_cache()
 
     def cost(self, word: str) -> float:
-        """Negative log-probability; unknown words get rarer with each letter."""
+        """Negative log-probability. Unknown words get rarer with each letter, by so little that a
+        short known word isn't cut out of a longer unknown one."""
         n = self.words.get(word, 0)
-        return math.log(self.total / n) if n else math.log(self.total) + 3.0 * len(word)
+        return math.log(self.total / n) if n else math.log(self.total) + 1.0 * len(word)
 
     def split(self, name: str) -> list[str]:
         """The most probable words of a run of letters."""
@@ -126,7 +127,8 @@ class UrlModel:
 def train(urls: DataFrame, sample_urls: int = SAMPLE_URLS) -> UrlModel:
     """Fit on (host, path) rows. Words are counted over all rows; the MAX_VOCABULARY most
     frequent ones and `sample_urls` URLs, chosen by hash, reach the driver."""
-    words = (urls.select(F.explode(F.split(F.lower(F.concat_ws("/", "host", "path")), TOKENS)).alias("word"))
+    apart = F.filter(F.split("host", r"\."), lambda label: label.contains("-"))
+    words = (urls.select(F.explode(F.split(F.lower(F.concat_ws("/", apart, "path")), TOKENS)).alias("word"))
                  .filter(F.length("word").between(2, MAX_WORD)).groupBy("word").count()
                  .orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY))
     sample = urls.distinct().orderBy(F.xxhash64("host", "path"), "host", "path").limit(sample_urls)

@@ -58,12 +58,14 @@ def test_vector_search_equals_full_comparison(spark):
 
 def test_url_rules_and_words(spark):
     urls = ["http://a.example.org/es/1", "http://example.org/en/12?x", "https://B.org/x#y", "http://x.com/de/", None,
-            "no url", "https://casinowin.example.net/a", "https://gardening.example.net/en/1", "http://x.org"]
+            "no url", "https://casinowin.example.net/a", "https://gardening.example.net/en/1", "http://x.org",
+            "https://alphabet.example.net/"]
     rows = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
     assert [(r.host, r.rule, r.verdict) for r in rows] == [
         ("a.example.org", "example.org/es/", "block"), ("example.org", "example.org/en/1", "block"),
         ("b.org", "org/", "allow"), ("x.com", "com/de/", "block"), ("", None, "allow"), ("", None, "allow"),
-        ("casinowin.example.net", None, "block"), ("gardening.example.net", None, "allow"), ("x.org", None, "allow")]
+        ("casinowin.example.net", None, "block"), ("gardening.example.net", None, "allow"), ("x.org", None, "allow"),
+        ("alphabet.example.net", None, "allow")]
 
 
 def test_toxicity_learns_stems(spark):
