@@ -3,6 +3,7 @@
   python -m saleslake etl SRC DST [--format csv|parquet] [--quarantine DIR]
   python -m saleslake landing-etl LANDING_TABLE DST QUARANTINE
   python -m saleslake validate TABLE SUITES_TABLE SUITE_NAME
+  python -m saleslake validate FILE.csv SUITE.json
   python -m saleslake train-category ETL_OUTPUT MODEL_DIR [--run DIR]
   python -m saleslake score REQUESTS_TABLE MODEL_DIR OUT_DIR
   python -m saleslake report NAME FOLDER [OUT_DIR]
@@ -30,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("landing-etl")
     p.add_argument("landing"), p.add_argument("dst"), p.add_argument("quarantine")
     p = sub.add_parser("validate")
-    p.add_argument("table"), p.add_argument("suites"), p.add_argument("suite")
+    p.add_argument("table"), p.add_argument("suites"), p.add_argument("suite", nargs="?")
     p = sub.add_parser("train-category")
     p.add_argument("table"), p.add_argument("model"), p.add_argument("--run")
     p = sub.add_parser("score")
@@ -48,10 +49,17 @@ def main(argv: list[str] | None = None) -> int:
         from .plans.etl import landing_etl
         landing_etl(spark, spark.read.parquet(args.landing), args.dst, args.quarantine)
     elif args.command == "validate":
-        from .operators.quality import passed, suite_checks, validate
-        report = validate(spark.read.parquet(args.table), suite_checks(spark.read.parquet(args.suites), args.suite))
-        report.show(truncate=False)
-        return 0 if passed(report) else 1
+        from .operators.quality import suite_checks, validate
+        from .sources.filechecks import read_suite
+        from .sources.files import read_csv
+        table = (read_csv(spark, args.table, multiline=True) if args.table.endswith(".csv")
+                 else spark.read.parquet(args.table))
+        checks = (suite_checks(spark.read.parquet(args.suites), args.suite) if args.suite
+                  else read_suite(spark, args.suites))
+        report = validate(table, checks).collect()  # one row per check
+        for row in report:
+            print(row.asDict())
+        return 0 if all(row.success for row in report) else 1
     elif args.command == "train-category":
         from .plans.models import train
         train(spark, spark.read.parquet(args.table), "category", "revenue", "revenue", args.model, args.run).show()

@@ -85,6 +85,23 @@ def quarantined_lines(df: DataFrame) -> DataFrame:
               .drop("_q"))
 
 
+def replay_quarantine(df: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Per category: quarantined lines, those that a corrected quantity recovers, and the
+    revenue they would add.
+
+    `fixes` has fix_id, src_file, src_line and quantity (text). The fix with the greatest
+    fix_id of a line counts, even when it is NULL or unusable."""
+    latest = fixes.groupBy("src_file", "src_line").agg(
+        F.max(F.struct("fix_id", "quantity"))["quantity"].alias("_fixed"))
+    repriced = (quarantined_lines(df).join(latest, ["src_file", "src_line"], "left")
+                .withColumn("quantity", F.col("_fixed"))
+                .transform(cast_numeric).transform(with_discount).transform(with_net_amount))
+    recovered = F.col("quantity") > 0
+    return repriced.groupBy("category").agg(
+        F.count(F.lit(1)).alias("quarantined"), F.count_if(recovered).alias("recovered"),
+        sums.sum_poisoned(F.when(recovered, F.col("total_amount"))).alias("added_revenue"))
+
+
 def revenue_by(df: DataFrame, keys: str | Sequence[str] = "category", value: str = "total_amount",
                scale: int | None = None, alias: str = "revenue") -> DataFrame:
     """Sum of `value` per key. NULL keys form their own group; the sum is NULL when
@@ -97,7 +114,9 @@ def revenue_by(df: DataFrame, keys: str | Sequence[str] = "category", value: str
 
 def chart_series(df: DataFrame, key: str = "category", value: str = "revenue", alias: str = "value") -> DataFrame:
     """Bar-chart series: NULL keys dropped, NULL and NaN values skipped, 0.0 for a
-    group with nothing left, ordered by key."""
+    group with nothing left, ordered by key. Tables without `value` give no rows."""
+    if value not in df.columns:
+        return df.sparkSession.createDataFrame([], f"`{key}` string, `{alias}` double")
     return (df.filter(F.col(key).isNotNull())
               .groupBy(key)
               .agg(sums.sum_skipping_nan(F.col(value)).alias(alias))

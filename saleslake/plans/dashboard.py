@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.sales import chart_series
-from ..sources.files import load_table
+from ..sources.files import load_table, read_csv
 from .etl import preview
 
 
@@ -15,3 +16,14 @@ def revenue_chart(spark: SparkSession, table_path: str, key: str = "category", v
     table = load_table(spark, table_path, format="parquet", cache=True)
     preview(table, 5)
     return chart_series(table, key, value)
+
+
+def any_table_chart(spark: SparkSession, path: str, format: str = "parquet", key: str = "category",
+                    value: str = "revenue") -> DataFrame:
+    """Log a five-row preview of any saved table and return its chart series; a table without
+    a `value` column has none. CSV keys stay text, and an empty one counts as NULL."""
+    table = read_csv(spark, path, multiline=True) if format == "csv" else load_table(spark, path, format)
+    preview(table, 5)
+    if format == "csv" and value in table.columns:
+        table = table.select(F.nullif(key, F.lit("")).alias(key), F.col(value).try_cast("double").alias(value))
+    return chart_series(table, key, value)

@@ -23,13 +23,15 @@ from .operators import requests as RQ
 from .operators import sales as S
 from .operators import worklog as WL
 from .operators.ordering import global_row_number
+from .operators.trends import daily_anomalies
 from .plans import etl
 from .plans import incremental
 from .plans import models
 from .plans import worklog as work_jobs
-from .plans.dashboard import revenue_chart
+from .plans.dashboard import any_table_chart, revenue_chart
 from .plans.state import VersionedTable
 from .sources import landing as LD
+from .sources.filechecks import check_files, read_suite, write_suite
 from .sources.files import (load_table, read_csv, read_json_records, read_parquet, read_table, with_text_columns,
                             write_csv, write_json, write_parquet)
 
@@ -649,6 +651,37 @@ def daily_revenue_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- further reports
 
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per category that quarantined lines would add with their corrected quantities."""
+    return S.replay_quarantine(_raw(spark, folder), read_table(spark, folder, "quantity_fixes"))
+
+
+def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a category's revenue departs sharply from its previous four weeks."""
+    return daily_anomalies(_priced(spark, folder))
+
+
+def validate_csv_files(spark: SparkSession, folder: str, suite_name: str = DEFAULT_SUITE) -> DataFrame:
+    """Every landed CSV file against a suite kept as a JSON file."""
+    path = f"{run_dir(spark, 'validate_csv_files')}/suite"
+    write_suite(spark, QC.suite_checks(_suites(spark, folder), suite_name), path)
+    return check_files(_landing(spark, folder), read_suite(spark, path))
+
+
+def dashboard_any_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Charts of three saved tables: category revenue, daily revenue (CSV) and the landed
+    lines (CSV), which have no revenue column and so only a preview."""
+    base = run_dir(spark, "dashboard_any_table")
+    etl.sales_etl(spark, f"{folder.rstrip('/')}/raw_sales.parquet", f"{base}/category_revenue",
+                  fmt="parquet", preview_rows=0)
+    write_csv(revenue_by_category_day(spark, folder), f"{base}/daily_revenue")
+    write_csv(_raw(spark, folder), f"{base}/raw_sales")
+    formats = {"category_revenue": "parquet", "daily_revenue": "csv", "raw_sales": "csv"}
+    charts = [any_table_chart(spark, f"{base}/{name}", fmt).select(F.lit(name).alias("source"), "category", "value")
+              for name, fmt in formats.items()]
+    return charts[0].unionByName(charts[1]).unionByName(charts[2])
+
+
 def normalized_category(c):
     """Category spelling folded for grouping: trimmed of space, tab, CR and LF at
     both ends and lower-cased (a no-break space is kept)."""

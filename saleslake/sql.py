@@ -392,6 +392,37 @@ BACKLOG_AGE_BY_ROUTE = f"""SELECT {route('type')} AS route, count(*) AS pending,
   avg(date_diff('second', created_at, {RUN_TIME}) / 86400.0) AS mean_age_days,
   max(date_diff('second', created_at, {RUN_TIME}) / 86400.0) AS max_age_days FROM {_PENDING} GROUP BY 1"""
 
+QUARANTINE_REPLAY = f"""WITH latest AS (
+  SELECT src_file, src_line, quantity AS fixed FROM quantity_fixes
+  QUALIFY row_number() OVER (PARTITION BY src_file, src_line ORDER BY fix_id DESC) = 1),
+bad AS (SELECT r.* REPLACE (fixed AS quantity), true AS quarantined
+  FROM (SELECT * FROM raw_sales WHERE coalesce({QTY}, 0) <= 0) r LEFT JOIN latest USING (src_file, src_line))
+SELECT category, n AS quarantined, coalesce(recovered, 0) AS recovered, added_revenue
+FROM (SELECT category, count(*) AS n FROM bad GROUP BY 1) a
+LEFT JOIN (SELECT category AS c, count(*) AS recovered, sum(total_amount) AS added_revenue
+  FROM {priced('bad')} GROUP BY 1) b ON category IS NOT DISTINCT FROM c"""
+
+DAILY_REVENUE_ANOMALIES = f"""WITH daily AS (
+  SELECT category, {SALE_DATE} AS sale_date, coalesce(sum(total_amount) FILTER (NOT isnan(total_amount)), 0) AS revenue
+  FROM {priced()} WHERE {SALE_DATE} IS NOT NULL GROUP BY 1, 2),
+days AS (SELECT category, CAST(unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY)) AS DATE) AS sale_date
+  FROM daily GROUP BY 1),
+filled AS (SELECT d.category, d.sale_date, coalesce(revenue, 0.0) AS revenue FROM days d
+  LEFT JOIN daily s ON d.category IS NOT DISTINCT FROM s.category AND d.sale_date = s.sale_date),
+stats AS (SELECT *, CASE WHEN count(*) OVER w = 28 THEN avg(revenue) OVER w END AS expected,
+    CASE WHEN count(*) OVER w = 28 THEN stddev_pop(revenue) OVER w END AS deviation
+  FROM filled WINDOW w AS (PARTITION BY category ORDER BY sale_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT category, sale_date, revenue, expected, deviation, (revenue - expected) / nullif(deviation, 0) AS z_score,
+  coalesce(abs((revenue - expected) / nullif(deviation, 0)) > 3, false) AS anomaly FROM stats"""
+
+DASHBOARD_ANY_TABLE = f"""WITH lines AS (SELECT *, {SALE_DATE} AS day FROM {priced()}),
+saved AS (
+  SELECT 'category_revenue' AS source, category, sum(total_amount) AS revenue FROM lines GROUP BY category
+  UNION ALL
+  SELECT 'daily_revenue', nullif(category, ''), sum(total_amount) FROM lines GROUP BY day, category)
+SELECT source, category, coalesce(sum(revenue) FILTER (NOT isnan(revenue)), 0.0) AS value
+FROM saved WHERE category IS NOT NULL GROUP BY 1, 2"""
+
 
 def by_query() -> dict[str, str]:
     """Result SQL keyed by report name."""

@@ -9,7 +9,7 @@ from saleslake.sql import by_query
 
 from .compare import diff_rows
 
-TABLES = ("raw_sales", "landing_lines", "backlog", "ledger", "check_suites", "score_requests")
+TABLES = ("raw_sales", "landing_lines", "backlog", "ledger", "check_suites", "score_requests", "quantity_fixes")
 REPORTS = sorted(name for name in by_query() if hasattr(Q, name))
 
 
