@@ -66,13 +66,14 @@ class ByteBPE:
         self.token_bytes = [b""] * size
         for token, i in chain(self.ids.items(), ((s.encode(), i) for s, i in self.special.items())):
             self.token_bytes[i] = token
-        self._starts = self._prefix_lengths()
+        self._build_trie()
         letter, number = char_class("L"), char_class("N")
         self._pretoken = re.compile(
             f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{WHITE_SPACE}{letter}{number}]+"
             f"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+").findall
         self._specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self._loose_space = re.compile(f"(?:^|[{WHITE_SPACE}]) | (?:$|[{WHITE_SPACE}])").search
+        # A space at either end of a text or beside other white space.
+        self._loose_space = re.compile(f" (?:(?<![^{WHITE_SPACE}] )|(?![^{WHITE_SPACE}]))").search
         ids, sizes = self.merge(self.token_bytes)
         # Whether merging a token's own bytes gives the token.
         self._whole = np.zeros(len(sizes), bool)
@@ -82,31 +83,59 @@ class ByteBPE:
         self._words = PieceCache(self._encode_words)
         self._cells = PieceCache(self._encode_cells)
 
-    def _prefix_lengths(self) -> dict[bytes, tuple[int, ...]]:
-        """For the first two bytes of tokens, the lengths that such tokens have, longest first."""
-        lengths: dict[bytes, set[int]] = {}
+    def _build_trie(self) -> None:
+        """Prefixes of tokens as numbered nodes; the first 256 are the single bytes. `_steps`
+        holds node * 256 + next byte, sorted, and `_next` the node that each step leads to."""
+        nodes = {bytes([b]): b for b in range(256)}
+        steps: dict[int, int] = {}
         for token in self.ids:
-            lengths.setdefault(token[:2], set()).add(len(token))
-        return {k: tuple(sorted(v, reverse=True)) for k, v in lengths.items()}
+            node = token[0]
+            for i in range(1, len(token)):
+                step = node * 256 + token[i]
+                node = steps.setdefault(step, 256 + len(steps))
+            nodes[token] = node
+        self._steps = np.array(sorted(steps), np.int64)
+        self._next = np.array([steps[s] for s in self._steps.tolist()], np.int64)
+        # Token id of each node; -1 where a node is only a prefix.
+        self._token_at = np.full(256 + len(steps), -1, np.int64)
+        for token, node in nodes.items():
+            self._token_at[node] = self.ids[token]
 
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, one after the other, and the number of ids of each word."""
         letters = self._letters[np.frombuffer(b"".join(words), np.uint8)]
         return self._merger.merge(letters, np.fromiter(map(len, words), np.int64, len(words)))
 
-    def propose(self, word: bytes) -> list[int]:
-        """Greedy longest match from the left."""
-        out, i, ids, starts = [], 0, self.ids, self._starts
-        while i < len(word):
-            for n in starts.get(word[i:i + 2], (1,)):
-                token = ids.get(word[i:i + n])
-                if token is not None and i + n <= len(word):
-                    break
-            else:
-                n, token = 1, ids[word[i:i + 1]]
-            out.append(token)
-            i += n
-        return out
+    def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Greedy longest match from the left: ids of all words and the number of each word's ids.
+
+        The longest token at every byte is found for all bytes together, one byte deeper in
+        each step; reading a word then jumps from token to token.
+        """
+        data = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(data))
+        token, length = self._token_at[data], np.ones(len(data), np.int64)
+        at, node, depth = np.arange(len(data)), data.astype(np.int64), 1
+        while True:
+            inside = left[at] > depth
+            at, node = at[inside], node[inside]
+            step = node * 256 + data[at + depth]
+            found = np.minimum(np.searchsorted(self._steps, step), len(self._steps) - 1)
+            hit = self._steps[found] == step
+            at, node, depth = at[hit], self._next[found[hit]], depth + 1
+            if not len(at):
+                break
+            ids = self._token_at[node]
+            token[at[ids >= 0]], length[at[ids >= 0]] = ids[ids >= 0], depth
+        jump, starts, sizes, i = length.tolist(), [], [], 0
+        for end in ends.tolist():
+            before = len(starts)
+            while i < end:
+                starts.append(i)
+                i += jump[i]
+            sizes.append(len(starts) - before)
+        return token[np.array(starts, np.int64)], np.array(sizes, np.int64)
 
     def _compatible(self, pairs: np.ndarray) -> np.ndarray:
         """For packed pairs of tokens, whether merging their joined bytes gives the two again."""
@@ -132,9 +161,7 @@ class ByteBPE:
         raw = [w.encode() for w in words]
         if not self._speculate:
             return _as_bytes(*self.merge(raw))
-        proposed = [self.propose(w) for w in raw]
-        sizes = np.fromiter(map(len, proposed), np.int64, len(proposed))
-        flat = np.fromiter(chain.from_iterable(proposed), np.int64, int(sizes.sum()))
+        flat, sizes = self.propose(raw)
         word_of = np.repeat(np.arange(len(words)), sizes)
         inside = word_of[1:] == word_of[:-1]
         failing = np.zeros(len(words), bool)
@@ -148,12 +175,13 @@ class ByteBPE:
         return out
 
     def _encode_cells(self, cells: list[str]) -> list[bytes]:
-        return self._encode_split([self._pretoken(" " + c) for c in cells])
+        # Letters alone are one pre-token, which spares most cells the pattern.
+        return self._encode_split([[" " + c] if c.isalpha() else self._pretoken(" " + c) for c in cells])
 
     def _encode_split(self, split: list[list[str]]) -> list[bytes]:
         self._words.learn(chain.from_iterable(split))
         word = self._words.__getitem__
-        return [b"".join(map(word, words)) for words in split]
+        return [word(words[0]) if len(words) == 1 else b"".join(map(word, words)) for words in split]
 
     def _encode_plain(self, texts: list[str]) -> list[bytes]:
         """Ids of texts in which special strings have no meaning."""
