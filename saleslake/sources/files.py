@@ -65,19 +65,6 @@ def csv_record(df: DataFrame) -> F.Column:
     return F.concat_ws(",", *[field(n) for n in df.columns])
 
 
-def _prepend_line(line: str):
-    import pandas as pd
-
-    def run(batches):
-        first = True
-        for batch in batches:
-            if first and len(batch):
-                yield pd.DataFrame({"value": [line]})
-                first = False
-            yield batch
-    return run
-
-
 def load_table(spark: SparkSession, path: str, format: str | None = None, cache: bool = False) -> DataFrame:
     """Parquet when the path ends in .parquet or format='parquet', else CSV with
     inferred types. With `cache` the frame is persisted for reuse."""
@@ -93,14 +80,19 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV in the shop's dialect, replacing the target folder. Each
-    output file starts with the header. Non-text columns are written as text
-    (timestamps as ISO date and time with microseconds, see with_text_columns).
-    Records are formatted by Spark expressions; only the header line is added per
-    partition."""
+    output file starts with the header; an empty table gives one file of just the
+    header. Non-text columns are written as text (timestamps as ISO date and time
+    with microseconds, see with_text_columns)."""
     text = with_text_columns(df)
-    header = ",".join('"' + n.replace('"', '""') + '"' for n in text.columns)
-    records = text.select(csv_record(text).alias("value"))
-    records.mapInPandas(_prepend_line(header), "value string").write.mode("overwrite").text(path)
+    header = F.lit(",".join('"' + n.replace('"', '""') + '"' for n in text.columns))
+    first_of_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    record = csv_record(text)
+    lines = text.select(F.when(first_of_file, F.concat_ws("\n", header, record)).otherwise(record).alias("value"))
+    # One file per partition: a file cut at a number of records would lack its header.
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    spark = df.sparkSession
+    if spark.read.text(path).isEmpty():
+        spark.range(1).select(header.alias("value")).write.mode("overwrite").text(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
@@ -153,14 +145,18 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType, order_co
                   .select("_rec.*", (F.col("_pos") + 1).cast("long").alias(order_col)))
 
 
+def _iso_text(time: F.Column) -> F.Column:
+    """ISO date and time with microseconds, taken from the value's own text so that a
+    local time is never moved by the session's time zone."""
+    text = time.cast("string")
+    fraction = F.when(F.contains(text, F.lit(".")), F.substring_index(text, ".", -1)).otherwise("")
+    return F.concat(F.replace(F.substring_index(text, ".", 1), F.lit(" "), F.lit("T")), F.lit("."),
+                    F.rpad(fraction, 6, "0"))
+
+
 def with_text_columns(df: DataFrame) -> DataFrame:
     """Every column cast to text; timestamps as ISO date and time with microseconds."""
-    cols = []
-    for field in df.schema.fields:
-        name = field.name
-        tname = field.dataType.typeName()
-        if tname in ("timestamp_ntz", "timestamp"):
-            cols.append(F.date_format(F.col(name), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias(name))
-        else:
-            cols.append(F.col(name).cast("string").alias(name))
-    return df.select(*cols)
+    return df.select(*[
+        (_iso_text(F.col(f"`{f.name}`")) if f.dataType.typeName() in ("timestamp_ntz", "timestamp")
+         else F.col(f"`{f.name}`").cast("string")).alias(f.name)
+        for f in df.schema.fields])

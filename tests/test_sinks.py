@@ -22,6 +22,27 @@ def test_csv_quotes_every_field(spark, scratch):
     assert text == '"a","b"\n"x",\n'
 
 
+def test_empty_csv_table_keeps_its_header(spark, scratch):
+    empty = spark.createDataFrame([], "a string, b string")
+    io.write_csv(empty, f"{scratch}/csv")
+    assert [r.value for r in spark.read.text(f"{scratch}/csv").collect()] == ['"a","b"']
+    back = io.read_csv(spark, f"{scratch}/csv", multiline=True)
+    assert back.columns == ["a", "b"] and back.count() == 0
+
+
+def test_csv_keeps_local_times_in_any_session_zone(spark, scratch):
+    """02:45 does not exist on that day in New York, yet it is a valid local time."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-08 02:45:00' AS t UNION ALL SELECT TIMESTAMP_NTZ '2026-03-08 02:45:00.12'")
+        io.write_csv(df, f"{scratch}/csv")
+        got = sorted(r.t for r in io.read_csv(spark, f"{scratch}/csv").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2026-03-08T02:45:00.000000", "2026-03-08T02:45:00.120000"]
+
+
 def test_json_round_trip_and_missing_state(spark, scratch):
     schema = "seq long, item_id string, completed_at timestamp_ntz"
     df = spark.createDataFrame([(1, "é", dt.datetime(2026, 1, 1, 1, 2, 3, 4)), (2, None, dt.datetime(2026, 1, 2))], schema)
