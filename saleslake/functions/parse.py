@@ -35,6 +35,12 @@ def trim_ws(c: Column | str) -> Column:
     return F.regexp_replace(_c(c), r"^\s+|\s+$", "")
 
 
+def trimmed_text(c: Column | str) -> Column:
+    """Text without any Unicode white space at its ends, no-break spaces included; NULL
+    when nothing is left."""
+    return F.nullif(F.regexp_replace(_c(c), r"(?U)^\s+|\s+\z", ""), F.lit(""))
+
+
 def is_blank(c: Column | str) -> Column:
     """True for empty or white-space-only text, NULL for NULL."""
     return _c(c).rlike(r"^\s*\z")

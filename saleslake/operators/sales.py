@@ -129,3 +129,26 @@ def sale_date(df: DataFrame, column: str = "date", alias: str = "sale_date") ->
 
 def landing_day(df: DataFrame, column: str = "ingested_at", alias: str = "landing_day") -> DataFrame:
     return df.withColumn(alias, parse.calendar_day(F.col(column)))
+
+
+def clean_lines(df: DataFrame) -> DataFrame:
+    """Priced lines, each (src_file, src_line) once, with a typed sale_date and cleaned
+    keys: product_id trimmed and upper-cased, category trimmed and lower-cased, text that
+    is then empty NULL."""
+    return (priced_lines(df).dropDuplicates(["src_file", "src_line"]).transform(sale_date)
+            .withColumns({"product_id": F.upper(parse.trimmed_text("product_id")),
+                          "category": F.lower(parse.trimmed_text("category"))})
+            .select("src_file", "src_line", "sale_date", "product_id", "product_name", "category",
+                    "quantity", "unit_price", "total_amount"))
+
+
+def fill_category(lines: DataFrame) -> DataFrame:
+    """Fill a missing category with the product's most frequent one (ties: the smallest),
+    and tell so in `category_filled`. Only lines without a category are joined; `lines`
+    is read twice, so pass a stored table."""
+    known = F.col("category").isNotNull()
+    usual = (lines.filter(known & F.col("product_id").isNotNull()).groupBy("product_id", "category").count()
+             .groupBy("product_id").agg(F.min(F.struct(-F.col("count"), "category"))["category"].alias("_usual")))
+    filled = (lines.filter(~known).join(usual, "product_id", "left")
+              .withColumns({"category": F.col("_usual"), "category_filled": F.col("_usual").isNotNull()}))
+    return lines.filter(known).withColumn("category_filled", F.lit(False)).unionByName(filled.drop("_usual"))

@@ -3,6 +3,7 @@ at a time, restart-safe.
 
 State layout under a root folder:
   state/v=<n>/   the running table after commit n (Parquet)
+  parts/         sums per file of a run that started at commit n, by landing day
   done/          an append log of the units (files or days) merged by commit n;
                  appending it is the commit point.
 The current state is the version named by the latest committed log part, so a
@@ -41,41 +42,44 @@ def landed_files(lines: DataFrame) -> DataFrame:
 
 
 def fold_landing_days(spark: SparkSession, lines: DataFrame, root: str, state_schema: StructType,
-                      partial: Callable[[DataFrame], DataFrame],
+                      partial: Callable[[DataFrame, str], DataFrame],
                       merge: Callable[[DataFrame, DataFrame], DataFrame],
                       max_days: int | None = None) -> DataFrame:
     """Merge the lines of each pending landing day, oldest first, into the state.
 
-    `partial(day_lines)` aggregates one day's lines; `merge(state, part)` returns
-    the new state. Returns the current state after the last merge."""
+    `partial(lines, "src_file")` aggregates the lines of each file; this happens in one
+    pass over all pending files. The small results are stored by landing day, and
+    `merge(state, parts)` then returns the new state for one day after another. Returns
+    the current state after the last merge."""
     done = AppendLog(spark, f"{root}/done", DONE_SCHEMA)
-    files = landed_files(lines).checkpoint()
-    days = 0
-    while max_days is None or days < max_days:
-        recorded = done.read()
-        version = recorded.agg(F.max("version")).first()[0] or 0
-        state = (spark.read.schema(state_schema).parquet(f"{root}/state/v={version:010d}") if version
-                 else spark.createDataFrame([], state_schema))
-        pending = files.join(recorded.select("src_file"), "src_file", "left_anti")
-        day = pending.agg(F.min("landing_day")).first()[0]
-        if day is None:
-            return state
-        batch_files = pending.filter(F.col("landing_day") == F.lit(day))
-        # The time range of the batch's lines bounds the read (the filter reaches the
-        # Parquet scan, which skips row groups and partitions outside it); the
-        # semi-join then keeps exactly the batch's files.
-        lo, hi = batch_files.agg(F.min("first_at"), F.max("last_at")).first()
-        day_lines = (lines.filter(F.col("ingested_at").between(F.lit(lo), F.lit(hi)))
-                          .join(batch_files.select("src_file"), "src_file", "left_semi"))
-        new_version = version + 1
-        merge(state, partial(day_lines)).write.mode("overwrite").parquet(f"{root}/state/v={new_version:010d}")
-        done.append(batch_files.select("src_file", "landing_day").withColumn("version", F.lit(new_version).cast("bigint")))
-        log.info("merged landing day %s as version %d", day, new_version)
-        days += 1
     recorded = done.read()
     version = recorded.agg(F.max("version")).first()[0] or 0
-    return (spark.read.schema(state_schema).parquet(f"{root}/state/v={version:010d}") if version
-            else spark.createDataFrame([], state_schema))
+
+    def current(version: int) -> DataFrame:
+        return (spark.read.schema(state_schema).parquet(f"{root}/state/v={version:010d}") if version
+                else spark.createDataFrame([], state_schema))
+
+    pending = landed_files(lines).join(recorded.select("src_file"), "src_file", "left_anti").checkpoint()
+    days = [r[0] for r in pending.select("landing_day").distinct().orderBy("landing_day").collect()][:max_days]
+    if not days:
+        return current(version)
+    batch = pending.filter(F.col("landing_day") <= F.lit(days[-1]))
+    # The time range of the batch reaches the Parquet scan, which skips what is outside it.
+    lo, hi = batch.agg(F.min("first_at"), F.max("last_at")).first()
+    parts_path = f"{root}/parts/from={version:010d}"
+    (partial(lines.filter(F.col("ingested_at").between(F.lit(lo), F.lit(hi))), "src_file")
+     .join(batch.select("src_file", F.col("landing_day").alias("_day")), "src_file").drop("src_file")
+     .repartition("_day").write.mode("overwrite").partitionBy("_day").parquet(parts_path))
+    parts_schema = StructType([*state_schema.fields, StructField("_day", DateType())])
+    parts = spark.read.schema(parts_schema).parquet(parts_path)
+    for day in days:
+        version += 1
+        part = parts.filter(F.col("_day") == F.lit(day)).drop("_day")
+        merge(current(version - 1), part).write.mode("overwrite").parquet(f"{root}/state/v={version:010d}")
+        done.append(batch.filter(F.col("landing_day") == F.lit(day)).select("src_file", "landing_day")
+                    .withColumn("version", F.lit(version).cast("bigint")))
+        log.info("merged landing day %s as version %d", day, version)
+    return current(version)
 
 
 CATEGORY_REVENUE_SCHEMA = StructType([
@@ -89,8 +93,8 @@ def incremental_category_revenue(spark: SparkSession, lines: DataFrame, root: st
     """Category revenue kept current by merging landed files day by day. Each
     day's revenue per category is added into the running table; a file is counted
     exactly once however often a day is retried."""
-    def partial(day_lines: DataFrame) -> DataFrame:
-        return S.revenue_by(S.priced_lines(day_lines), "category")
+    def partial(landed: DataFrame, file: str) -> DataFrame:
+        return S.revenue_by(S.priced_lines(landed), [file, "category"])
 
     def merge(state: DataFrame, part: DataFrame) -> DataFrame:
         return state.unionByName(part).groupBy("category").agg(F.sum("revenue").alias("revenue"))
@@ -112,9 +116,9 @@ def daily_revenue_upsert(spark: SparkSession, lines: DataFrame, root: str,
     """Daily category revenue keyed by (sale_date, category), updated by merging
     each landing day's priced lines: existing keys add, new keys are inserted, and
     late lines update old sale days."""
-    def partial(day_lines: DataFrame) -> DataFrame:
-        priced = S.priced_lines(day_lines).transform(S.sale_date).transform(S.landing_day)
-        return priced.groupBy("sale_date", "category").agg(
+    def partial(landed: DataFrame, file: str) -> DataFrame:
+        priced = S.priced_lines(landed).transform(S.sale_date).transform(S.landing_day)
+        return priced.groupBy(file, "sale_date", "category").agg(
             F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("lines"),
             F.max("landing_day").alias("last_landing_day"))
 

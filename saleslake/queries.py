@@ -34,6 +34,8 @@ from .sources import landing as LD
 from .sources.filechecks import check_files, read_suite, write_suite
 from .sources.files import (load_table, read_csv, read_json_records, read_parquet, read_table, with_text_columns,
                             write_csv, write_json, write_parquet)
+from .streaming import jobs as streams
+
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_sales")
@@ -65,6 +67,17 @@ def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, out)
 
 
+def clean_sales_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The analytics-ready sales table: every landed line once, typed, priced, with
+    cleaned keys and missing categories filled in."""
+    base = run_dir(spark, "clean_sales")
+    write_parquet(S.clean_lines(_raw(spark, folder)), f"{base}/lines")
+    write_parquet(S.fill_category(read_parquet(spark, f"{base}/lines")), f"{base}/clean_sales")
+    return read_parquet(spark, f"{base}/clean_sales").select(
+        "src_file", "src_line", "sale_date", "product_id", "product_name", "category", "category_filled",
+        "quantity", "unit_price", "total_amount")
+
+
 # ---------------------------------------------------------------- the ETL and its outputs
 
 def _etl_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -731,3 +744,44 @@ def price_outliers_by_product(spark: SparkSession, folder: str, fence: float = 1
     return (priced.join(bands, "product_id")
                   .filter((F.col("price") < F.col("q1") - fence * iqr) | (F.col("price") > F.col("q3") + fence * iqr))
                   .select("src_file", "src_line", "product_id", "unit_price", "q1", "q3"))
+
+
+# ---------------------------------------------------------------- streams over stored tables
+
+def _table_files(folder: str, name: str) -> str:
+    """A stored table as the source of a stream. Written as a pattern because a stream
+    takes a single file only that way."""
+    return f"{folder.rstrip('/')}/{name}.{{parquet}}"
+
+
+def streaming_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per category, kept current while the files of raw_sales are read as a stream."""
+    base = run_dir(spark, "stream_category")
+    streams.category_revenue_stream(spark, _table_files(folder, "raw_sales"), _raw(spark, folder).schema,
+                                    f"{base}/checkpoint", f"{base}/table")
+    return streams.read_published(spark, f"{base}/table")
+
+
+def streaming_daily_revenue_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue per category from a stream that delivers some lines repeatedly or late."""
+    base = run_dir(spark, "stream_daily")
+    streams.daily_revenue_dedup_stream(spark, _table_files(folder, "raw_sales"), _raw(spark, folder).schema,
+                                       f"{base}/checkpoint", f"{base}/table")
+    return streams.read_published(spark, f"{base}/table")
+
+
+def streaming_request_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoring requests read as a stream and scored with the saved category-revenue model."""
+    base = run_dir(spark, "stream_scoring")
+    train_category_revenue_model_at(spark, folder, f"{base}/model_run")
+    streams.request_scoring_stream(spark, _table_files(folder, "score_requests"), _requests(spark, folder).schema,
+                                   f"{base}/model_run/model", f"{base}/checkpoint", f"{base}/scored")
+    return read_parquet(spark, f"{base}/scored")
+
+
+def streaming_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of landed CSV files, picked up from a watched folder."""
+    base = run_dir(spark, "stream_landing")
+    LD.write_landed_files(_landing(spark, folder), f"{base}/watch")
+    streams.landing_files_stream(spark, f"{base}/watch", f"{base}/checkpoint", f"{base}/records")
+    return read_parquet(spark, f"{base}/records").select("src_file", "line_no", *S.SALES_COLUMNS)

@@ -424,6 +424,21 @@ SELECT source, category, coalesce(sum(revenue) FILTER (NOT isnan(revenue)), 0.0)
 FROM saved WHERE category IS NOT NULL GROUP BY 1, 2"""
 
 
+def _clean(column: str) -> str:
+    space = "[\\s\\x{0B}\\x{85}\\p{Z}]+"
+    return f"nullif(regexp_replace({column}, '^{space}|{space}$', '', 'g'), '')"
+
+
+CLEAN_SALES_TABLE = f"""WITH lines AS (
+  SELECT DISTINCT src_file, src_line, {SALE_DATE} AS sale_date, upper({_clean('product_id')}) AS product_id, product_name,
+    lower({_clean('category')}) AS category, quantity, unit_price, total_amount FROM {priced()}),
+usual AS (SELECT product_id, category AS usual FROM lines WHERE category IS NOT NULL GROUP BY product_id, category
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, category) = 1)
+SELECT src_file, src_line, sale_date, product_id, product_name, coalesce(category, usual) AS category,
+  category IS NULL AND usual IS NOT NULL AS category_filled, quantity, unit_price, total_amount
+FROM lines LEFT JOIN usual USING (product_id)"""
+
+
 def by_query() -> dict[str, str]:
     """Result SQL keyed by report name."""
     return {name.lower(): text for name, text in globals().items()

@@ -36,3 +36,23 @@ def test_daily_upsert_equals_daily_revenue(spark, data_dir, scratch):
     I.daily_revenue_upsert(spark, raw, f"{scratch}/up", max_days=1)
     got = _rows(I.daily_revenue_upsert(spark, raw, f"{scratch}/up").drop("last_landing_day"))
     assert diff_rows(got, _rows(Q.revenue_by_category_day(spark, folder))) == []
+
+
+def test_many_days_take_one_pass_over_the_prices(spark, scratch):
+    """Files of three days, with a Python-side count of how often the lines are aggregated."""
+    rows = [(f"f{d}", 1, f"2026-01-0{d}", "c", "1", "2.0") for d in (1, 2, 3)]
+    lines = spark.createDataFrame(rows, "src_file string, src_line long, day string, category string, quantity string, "
+                                        "unit_price string").withColumn("ingested_at", F.col("day").cast("timestamp_ntz"))
+    calls = []
+
+    def partial(landed, file):
+        calls.append(file)
+        return landed.groupBy(file, "category").agg(F.sum(F.col("unit_price").cast("double")).alias("revenue"))
+
+    def merge(state, part):
+        return state.unionByName(part).groupBy("category").agg(F.sum("revenue").alias("revenue"))
+
+    fold = lambda days=None: _rows(I.fold_landing_days(spark, lines, f"{scratch}/f", I.CATEGORY_REVENUE_SCHEMA, partial, merge, days))
+    assert fold(2) == [("c", 4.0)] and calls == ["src_file"]
+    assert fold() == [("c", 6.0)] and fold() == [("c", 6.0)]
+    assert len(calls) == 2

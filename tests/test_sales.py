@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from saleslake.operators import sales as S
 from saleslake.plans import etl
@@ -107,3 +108,17 @@ def test_price_outliers(spark, scratch):
     spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/raw_sales.parquet")
     got = sorted((r.src_line, r.unit_price) for r in Q.price_outliers_by_product(spark, scratch).collect())
     assert got == [(100, "1e3"), (101, "-50")]
+
+
+def test_clean_table_fills_the_usual_category(spark):
+    """Made-up lines: one delivered twice, ids and categories written in several ways."""
+    rows = [("f", 1, "p1 ", "Audio", "1"), ("f", 1, "p1 ", "Audio", "1"), ("f", 2, "P1", "toys\u00a0", "1"),
+            ("f", 3, "\u00a0P1", " TOYS", "2"), ("f", 4, "p1", " \t", "10"), ("f", 5, None, None, "1"),
+            ("f", 6, "P2", "", "1"), ("f", 7, "P3", "b", "1"), ("f", 8, "P3", "a", "1"), ("f", 9, "p3", None, "1"),
+            ("f", 10, "P1", "Audio", "0")]
+    df = spark.createDataFrame(rows, "src_file string, src_line long, product_id string, category string, quantity string")
+    df = df.withColumns({"date": F.lit("2026-02-30"), "product_name": F.lit("n"), "unit_price": F.lit("2.0")})
+    got = {r.src_line: (r.product_id, r.category, r.category_filled) for r in S.fill_category(S.clean_lines(df)).collect()}
+    assert got == {1: ("P1", "audio", False), 2: ("P1", "toys", False), 3: ("P1", "toys", False), 4: ("P1", "toys", True),
+                   5: (None, None, False), 6: ("P2", None, False), 7: ("P3", "b", False), 8: ("P3", "a", False),
+                   9: ("P3", "a", True)}
