@@ -24,6 +24,8 @@ DROPPED = RAW | frozenset(("nav", "footer", "aside", "form", "button", "select",
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr img".split())
 PROSE = frozenset(("p", "pre", "blockquote", "td", "li", "h1", "h2", "h3", "h4", "h5", "h6", "dd", "dt", "figcaption"))
+LISTED = frozenset(("li", "td", "dd", "dt"))
+ARTICLES = frozenset(("article", "main"))
 # Starting one of these ends an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                            "main menu nav ol p pre section table ul".split())
@@ -143,10 +145,10 @@ def _best(root: Element) -> tuple[Element, list[Element]]:
     return max(holders, key=lambda n: n.score, default=root), nodes
 
 
-def _text_of(tops: list[Element]) -> str:
-    """Texts of the blocks in page order, white space as single spaces."""
+def _text_of(top: Element) -> str:
+    """Kept texts of the element in page order, white space as single spaces."""
     out: list[str] = []
-    stack: list[Element | str] = list(reversed(tops))
+    stack: list[Element | str] = [top]
     while stack:
         part = stack.pop()
         if isinstance(part, str):
@@ -157,18 +159,50 @@ def _text_of(tops: list[Element]) -> str:
     return _SPACE.sub(" ", html.unescape("".join(out))).strip()
 
 
+def _common(one: Element, other: Element) -> Element:
+    """The lowest element that holds both."""
+    above = set()
+    while one is not None:
+        above.add(id(one))
+        one = one.parent
+    while id(other) not in above:
+        other = other.parent
+    return other
+
+
+def _has_text(node: Element) -> bool:
+    """Whether a text stands directly in the element and is more than an entry of a link list."""
+    if not any(isinstance(p, str) and p.strip() for p in node.parts):
+        return False
+    linked = False
+    while node.tag in INLINE:
+        linked = linked or node.tag == "a"
+        node = node.parent
+    return not linked or (node.tag in PROSE and node.tag not in LISTED)
+
+
+def _whole(best: Element, nodes: list[Element]) -> Element:
+    """The element that holds the whole article around its best container: what holds all article
+    and main elements if it stands in one, else what holds all texts of the page."""
+    node = best
+    while node is not None and node.tag not in ARTICLES:
+        node = node.parent
+    if node is not None:
+        held = [n for n in nodes if n.tag in ARTICLES and n.chars > n.linked]
+    else:
+        held = [n for n in nodes if _has_text(n)]
+    # The first and the last in page order have the same lowest common element as all of them.
+    whole = node or best
+    for end in held[:1] + held[-1:]:
+        whole = _common(whole, end)
+    while whole.tag in INLINE or whole.tag in PROSE:
+        whole = whole.parent
+    return whole
+
+
 def main_text(page: str) -> str:
     """The article of a page as plain text; empty if the page has no text of its own."""
-    if not page:
-        return ""
-    best, _ = _best(parse(page))
-    tops = [best]
-    if best.parent is not None and best.tag not in ("article", "main", "body", "html"):
-        limit = max(10.0, best.score * 0.2)
-        tops = [s for s in best.parent.parts if isinstance(s, Element) and not s.dropped and (
-            s is best or s.score >= limit
-            or (s.tag in PROSE and s.chars and s.linked < 0.25 * s.chars))]
-    return _text_of(tops)
+    return _text_of(_whole(*_best(parse(page)))) if page else ""
 
 
 def extract_text(pages: DataFrame, markup: str = "html", text: str = "text") -> DataFrame:

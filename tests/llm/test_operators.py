@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from saleslake.llm import toxicity
-from saleslake.llm.html_text import extract_text
+from saleslake.llm.html_text import extract_text, main_text
 from saleslake.llm.packing import pack_documents, sum_of_squares_packing
 from saleslake.llm.url_filter import filter_urls
 from saleslake.llm.vector_search import exact_top_k
@@ -43,6 +43,17 @@ def test_page_text(spark):
         1: "Title One, two & three. Four five", 2: "", 3: "", 4: "cut sho", 5: "Long, long, long text of it."}
 
 
+def test_page_text_keeps_all_parts_of_an_article():
+    long = "Many words, and more of them, in a row. " * 60
+    assert main_text(f"<article><h1>T</h1><section><p>{long}</p></section><section><p>The end.</p></section>"
+                     "</article>") == f"T {long}The end."
+    assert main_text(f"<main><header><h1>T</h1></header><div><div><p>{long}</p></div></div><ul><li>One</ul>"
+                     "<table><tr><td>Two</table></main><div>Elsewhere</div>") == f"T {long}One Two"
+    assert main_text(f"<div><a href='/'>Home</a></div><div><div><h1>T</h1></div><div><div><p>{long}</p></div></div>"
+                     "<div><div>Bare text</div></div></div>") == f"T {long}Bare text"
+    assert main_text(f"<article><p>{long}</p></article><article><p>Second.</p></article>") == f"{long}Second."
+
+
 def test_vector_search_equals_full_comparison(spark):
     draw = np.random.default_rng(2)
     rows = [(i, draw.integers(-3, 4, 8).astype(float).tolist()) for i in range(120)]
