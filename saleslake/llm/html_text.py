@@ -20,7 +20,7 @@ from .textcells import text_slices
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset(("script", "style", "noscript", "template", "textarea", "title", "svg", "iframe"))
-DROPPED = RAW | frozenset(("nav", "footer", "aside", "form", "button", "select", "head", "menu", "dialog"))
+DROPPED = RAW | frozenset(("nav", "footer", "aside", "button", "select", "head", "menu", "dialog"))
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr img".split())
 PROSE = frozenset(("p", "pre", "blockquote", "td", "li", "h1", "h2", "h3", "h4", "h5", "h6", "dd", "dt", "figcaption"))
@@ -29,50 +29,71 @@ ARTICLES = frozenset(("article", "main"))
 # Starting one of these ends an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                            "main menu nav ol p pre section table ul".split())
+# Elements that may stand in a head; any other one starts the body.
+HEAD_PARTS = RAW | frozenset(("base", "link", "meta"))
+
+# Class names and ids are matched whole: "no-sidebar" or "table-responsive" say nothing of the kind.
+_BEFORE = r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|post|entry|article)[_-]+)?"
+_AFTER = r"(?:[_-]+(?:box|bar|list|links?|buttons?|icons?|area|section|block|wrap(?:per)?|container|inner|form|\d+))*"
+REMARKS = re.compile(f"{_BEFORE}(?:comments?|disqus(?:[_-]thread)?|respond|responses?){_AFTER}", re.I)
 UNWANTED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|sidebar|side|nav\w*|"
-    r"menu|breadcrumbs?|footer|masthead|comments?|disqus|respon[ds]\w*|related|share|sharing|social|subscribe|"
-    r"newsletter|widget|pagination|pager|toolbar|skip)(?:$|[\s_-])", re.I)
+    f"{_BEFORE}(?:ads?|advert\\w*|banner|sponsor(?:s|ed)?|promo(?:s|tions?)?|(?:cookies?[_-]+)?(?:consent|notice|banner)|"
+    "cookies?|popup|modal|sidebar|side|nav(?:bar|igation)?|menu|breadcrumbs?|footer|masthead|related|share|sharing|social|"
+    f"subscribe|newsletter|widget|pagination|pager|toolbar|skip){_AFTER}", re.I)
 ROLES = frozenset(("navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"))
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
-_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _SPACE = re.compile(r"\s+")
 
 
+# How an element is marked: not at all, as no part of an article unless it holds most of it, as
+# comments of readers, or as never part of one.
+FREE, DOUBTED, READERS, NEVER = range(4)
+
+
 class Element:
     """An element with its children and texts in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "parts", "mark", "dropped", "score", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, mark: int = FREE):
+        self.tag, self.parent, self.mark = tag, parent, mark
+        self.dropped = mark == NEVER or (parent is not None and parent.dropped)
         self.parts: list[Element | str] = []
         self.score = 0.0
         self.chars = self.linked = 0
 
 
-def _unwanted(tag: str, attributes: str, parent: Element) -> bool:
-    if tag in DROPPED or (tag == "header" and parent.tag in ("body", "html", "")):
-        return True
+def _mark(tag: str, attributes: str, parent: Element) -> int:
+    if tag in DROPPED:
+        return NEVER
+    mark = DOUBTED if tag == "form" or (tag == "header" and parent.tag in ("body", "html", "")) else FREE
     if not attributes or tag in ("body", "html", "article", "main"):
-        return False
+        return mark
     for name, *values in _ATTRIBUTE.findall(attributes):
         value, name = "".join(values), name.lower()
-        if name == "hidden" or (name == "role" and value.lower() in ROLES) or \
-                (name in ("class", "id") and UNWANTED.search(value)):
-            return True
-    return False
+        if name in ("class", "id"):
+            names = value.split()
+            if any(map(REMARKS.fullmatch, names)):
+                return READERS
+            if any(map(UNWANTED.fullmatch, names)):
+                mark = DOUBTED
+        elif name == "hidden" or (name == "role" and value.lower() in ROLES):
+            mark = DOUBTED
+    return mark
 
 
 def parse(page: str) -> Element:
     """The tree of a page. Unclosed elements end with their parent, stray end tags are ignored."""
-    root = node = Element("", None, False)
+    root = node = Element("", None)
     at, size = 0, len(page)
     while at < size:
         tag_at = _MARKUP.search(page, at)
         text = page[at:tag_at.start() if tag_at else size]
         if text:
+            if node.tag == "head" and text.strip():
+                node = node.parent
             node.parts.append(text)
         if tag_at is None:
             break
@@ -88,6 +109,8 @@ def parse(page: str) -> Element:
             if open_node.parent is not None:
                 node = open_node.parent
             continue
+        if node.tag == "head" and tag not in HEAD_PARTS:
+            node = node.parent
         if tag in ENDS_PARAGRAPH or tag == "li":
             ended = "li" if tag == "li" else "p"
             open_node = node
@@ -95,16 +118,51 @@ def parse(page: str) -> Element:
                 open_node = open_node.parent
             if open_node.tag == ended:
                 node = open_node.parent
-        child = Element(tag, node, node.dropped or _unwanted(tag, attributes, node))
+        child = Element(tag, node, _mark(tag, attributes, node))
         node.parts.append(child)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}\\b[^>]*(?:>|$)", re.I).search(page, at)
             at = end.end() if end else size
         elif tag not in VOID and not attributes.endswith("/"):
             node = child
+    _drop_marked(root)
     return root
 
 
+def _drop_marked(root: Element) -> None:
+    """Drop marked elements, but none that the article stands in."""
+    nodes = _in_order(root)
+    if not any(n.mark for n in nodes):
+        return
+    sizes: dict[int, int] = {}  # letters outside links and readers' comments
+    articles: set[int] = set()  # elements that hold an article or main element
+    for node in reversed(nodes):
+        own = 0 if node.tag == "a" or node.mark == READERS else sizes.get(id(node), 0) + sum(
+            len(p.strip()) for p in node.parts if isinstance(p, str))
+        sizes[id(node)] = own
+        if node.parent is not None:
+            sizes[id(node.parent)] = sizes.get(id(node.parent), 0) + own
+            if node.mark != READERS and (node.tag in ARTICLES or id(node) in articles):
+                articles.add(id(node.parent))
+    # Whether each element stands in an article, and whether in a marked element.
+    within: dict[int, tuple[bool, bool]] = {}
+    for node in nodes:
+        article, marked = within.get(id(node.parent), (False, False))
+        within[id(node)] = article or node.tag in ARTICLES, marked or node.mark != FREE
+    plain = any(n.tag in ARTICLES and not within[id(n)][1] for n in nodes)
+    total = sizes[id(root)]
+    for node in nodes:
+        if node.parent is None:
+            continue
+        wanted = node.mark == FREE
+        if not wanted and (within[id(node)][0] or not plain):
+            if node.mark == READERS:
+                wanted = not total
+            else:
+                wanted = 2 * sizes[id(node)] > total or (node.tag == "form" and id(node) in articles)
+        node.dropped = node.parent.dropped or not wanted
+
+
 def _in_order(root: Element) -> list[Element]:
     """All kept elements, parents before children."""
     out, stack = [], [root]

@@ -54,6 +54,18 @@ def test_page_text_keeps_all_parts_of_an_article():
     assert main_text(f"<article><p>{long}</p></article><article><p>Second.</p></article>") == f"{long}Second."
 
 
+def test_page_text_of_wrapped_articles():
+    text = "<h1>T</h1><p>Some words, and more.</p><div class='table-responsive'><table><tr><td>One</table></div>"
+    want = "T Some words, and more. One"
+    menu = "<div class='menu'>Menu</div><form>Search</form><div class='post-comments'><p>Nice, very nice, I think so.</div>"
+    for page in (f"<head><title>x</title><meta charset=utf-8><body>{text}{menu}", f"<form id=f>{text}{menu}</form>",
+                 f"<div class='no-sidebar responsive'>{text}{menu}</div>", f"<div class='sidebar'>{text}</div>{menu}",
+                 f"<form><article>{text}</article>{menu}</form>", f"<main><form>{text}</form>{menu}</main>",
+                 f"<div style='overflow:hidden' data-id='menu'>{text}</div>{menu}"):
+        assert main_text(page) == want, page
+    assert main_text(f"<div class='ad'><p>Buy this, and that, now.</p></div><article><p>Hi</article>{menu}") == "Hi"
+
+
 def test_vector_search_equals_full_comparison(spark):
     draw = np.random.default_rng(2)
     rows = [(i, draw.integers(-3, 4, 8).astype(float).tolist()) for i in range(120)]
