@@ -2,8 +2,9 @@
 
 Host names often run words together. A unigram model splits them: of all ways to cut a name
 into words, the Viterbi search takes the most probable one. Word counts come from paths and
-hyphenated hosts, whose words stand apart; a host written as one run of letters is no word. Multinomial naive Bayes then
-scores the words of host and path. It is trained on URLs of the table: those with a word of
+hyphenated hosts, whose words stand apart; a host written as one run of letters is no word. The
+counts stay in a table, joined with all pieces of each host. Multinomial naive Bayes then scores
+the words of host and path. It is trained on URLs of the table: those with a word of
 BLOCKED_TOPICS stand for unwanted pages, the others for wanted ones, and it carries what it
 learns over to the words that go along with them.
 """
@@ -13,13 +14,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .textcells import PieceCache
+from ..config import run_dir
 
 # host suffix, start of the path, verdict
 RULES = (
@@ -40,7 +40,6 @@ COMMON_WORDS = frozenset("""free win cheap best online shop store news blog mail
 
 TOKENS = r"[^a-z]+"
 MAX_WORD = 20
-MAX_VOCABULARY = 100_000
 SAMPLE_URLS = 20_000
 
 
@@ -62,77 +61,95 @@ def rule_of(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
     return name, verdict
 
 
-class UrlModel:
-    """Word splitting and naive Bayes over the words of a URL."""
-
-    def __init__(self, counts: dict[str, int], urls: list[tuple[str, str]]):
-        usual = max(counts.values(), default=1)
-        self.words = Counter(counts)
-        for word in BLOCKED_TOPICS | COMMON_WORDS:
-            self.words[word] += usual
-        self.total = sum(self.words.values())
-        self.start_cache()
-        seen = [(self.tokens(host, path)) for host, path in urls]
-        blocked = [not BLOCKED_TOPICS.isdisjoint(tokens) for tokens in seen]
-        known = [Counter(BLOCKED_TOPICS), Counter(COMMON_WORDS)]
-        for tokens, bad in zip(seen, blocked):
-            known[0 if bad else 1].update(set(tokens))
-        vocabulary = len(known[0] | known[1]) + 1
-        sizes = [sum(c.values()) + vocabulary for c in known]
-        self.unseen = math.log(sizes[1] / sizes[0])
-        self.weights = {w: math.log((known[0][w] + 1) / (known[1][w] + 1)) + self.unseen
-                        for w in known[0].keys() | known[1].keys()}
-        # Both kinds of page count as equally likely beforehand.
-
-    def start_cache(self) -> None:
-        self.names = PieceCache(lambda names: map(self.split, names))
-
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "names"}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self.start_cache()
-
-    def cost(self, word: str) -> float:
-        """Negative log-probability. Unknown words get rarer with each letter, by so little that a
-        short known word isn't cut out of a longer unknown one."""
-        n = self.words.get(word, 0)
-        return math.log(self.total / n) if n else math.log(self.total) + 1.0 * len(word)
-
-    def split(self, name: str) -> list[str]:
-        """The most probable words of a run of letters."""
-        best = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            best.append(min((best[start][0] + self.cost(name[start:end]), start)
-                            for start in range(max(0, end - MAX_WORD), end)))
-        words, end = [], len(name)
-        while end:
-            words.append(name[best[end][1]:end])
-            end = best[end][1]
-        return words[::-1]
-
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Words of the host, split where they run together, and of the path."""
-        names = [n for n in re.split(TOKENS, host) if n]
-        self.names.learn(names)
-        return [w for n in names for w in self.names[n]] + [w for w in re.split(TOKENS, path.lower()) if w]
-
-    def blocks(self, host: str, path: str) -> bool:
-        """Whether the words speak for an unwanted page."""
-        tokens = set(self.tokens(host, path))
-        return sum(self.weights.get(w, 0.0) for w in tokens) > 0
-
-
-def train(urls: DataFrame, sample_urls: int = SAMPLE_URLS) -> UrlModel:
-    """Fit on (host, path) rows. Words are counted over all rows; the MAX_VOCABULARY most
-    frequent ones and `sample_urls` URLs, chosen by hash, reach the driver."""
+def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
+    """The most probable words of a run of letters. Unknown words get rarer with each letter, by so
+    little that a short known word isn't cut out of a longer unknown one."""
+    def cost(word: str) -> float:
+        n = counts.get(word, 0)
+        return math.log(total / n) if n else math.log(total) + 1.0 * len(word)
+
+    best = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        best.append(min((best[start][0] + cost(name[start:end]), start) for start in range(max(0, end - MAX_WORD), end)))
+    words, end = [], len(name)
+    while end:
+        words.append(name[best[end][1]:end])
+        end = best[end][1]
+    return words[::-1]
+
+
+def word_counts(urls: DataFrame) -> DataFrame:
+    """How often each word stands apart in the (host, path) rows."""
     apart = F.filter(F.split("host", r"\."), lambda label: label.contains("-"))
-    words = (urls.select(F.explode(F.split(F.lower(F.concat_ws("/", apart, "path")), TOKENS)).alias("word"))
-                 .filter(F.length("word").between(2, MAX_WORD)).groupBy("word").count()
-                 .orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY))
-    sample = urls.distinct().orderBy(F.xxhash64("host", "path"), "host", "path").limit(sample_urls)
-    return UrlModel({r["word"]: r["count"] for r in words.collect()}, [(r["host"], r["path"]) for r in sample.collect()])
+    return (urls.select(F.explode(F.split(F.lower(F.concat_ws("/", apart, "path")), TOKENS)).alias("word"))
+                .filter(F.length("word").between(2, MAX_WORD)).groupBy("word").agg(F.count("*").alias("n")))
+
+
+def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add to each distinct host its words, split where they run together."""
+    usual, total = counts.agg(F.coalesce(F.max("n"), F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    given = BLOCKED_TOPICS | COMMON_WORDS
+    total += usual * len(given)
+
+    @F.pandas_udf("array<string>")
+    def split(names: pd.Series, found: pd.Series, ns: pd.Series) -> pd.Series:
+        out = []
+        for host, words, numbers in zip(names, found, ns):
+            known = Counter(dict.fromkeys(given, usual))
+            known.update(dict(zip(words, map(int, numbers))))
+            out.append([w for name in re.split(TOKENS, host) if name for w in split_name(name, known, total)])
+        return pd.Series(out)
+
+    pieces = F.expr(f"""array_distinct(flatten(transform(filter(split(host, '{TOKENS}'), name -> length(name) > 1), name ->
+        flatten(transform(sequence(1, length(name) - 1), i ->
+            transform(sequence(2, greatest(2, least({MAX_WORD}, length(name) - i + 1))), n -> substring(name, i, n)))))))""")
+    found = (hosts.select("host", F.explode(pieces).alias("word")).join(counts, "word")
+                  .groupBy("host").agg(F.collect_list(F.struct("word", "n")).alias("found")))
+    known = F.coalesce("found", F.expr("array()").cast("array<struct<word:string,n:bigint>>"))
+    return (hosts.join(found, "host", "left").withColumn("found", known)
+                 .select("host", split("host", "found.word", "found.n").alias("host_words")))
+
+
+def url_words(urls: DataFrame) -> DataFrame:
+    """The distinct (host, path) rows with the distinct words of both."""
+    base = run_dir(urls.sparkSession, "url_words")
+    word_counts(urls).write.parquet(f"{base}/counts")
+    distinct = urls.distinct()
+    hosts = host_words(distinct.select("host").distinct(), urls.sparkSession.read.parquet(f"{base}/counts"))
+    apart = F.filter(F.split(F.lower("path"), TOKENS), lambda word: word != "")
+    distinct.join(hosts, "host").select("host", "path", F.array_union("host_words", apart).alias("words")) \
+            .write.parquet(f"{base}/urls")
+    return urls.sparkSession.read.parquet(f"{base}/urls")
+
+
+def _topical(words: Column) -> Column:
+    return F.arrays_overlap(words, F.array(*map(F.lit, sorted(BLOCKED_TOPICS))))
+
+
+def word_weights(urls: DataFrame, sample_urls: int = SAMPLE_URLS) -> dict[str, float]:
+    """Weight of each word for an unwanted page, from `sample_urls` URLs chosen by hash. Both
+    kinds of page count as equally likely beforehand."""
+    sample = (urls.orderBy(F.xxhash64("host", "path"), "host", "path").limit(sample_urls)
+                  .select("words", _topical(F.col("words")).alias("bad")))
+    known = [Counter(BLOCKED_TOPICS), Counter(COMMON_WORDS)]
+    for row in sample.collect():
+        known[0 if row["bad"] else 1].update(row["words"])
+    vocabulary = len(known[0] | known[1]) + 1
+    sizes = [sum(c.values()) + vocabulary for c in known]
+    return {w: math.log((known[0][w] + 1) / (known[1][w] + 1)) + math.log(sizes[1] / sizes[0])
+            for w in known[0].keys() | known[1].keys()}
+
+
+def blocked_urls(urls: DataFrame) -> DataFrame:
+    """The (host, path) rows whose words speak for an unwanted page."""
+    words = url_words(urls)
+    shared = urls.sparkSession.sparkContext.broadcast(word_weights(words))
+
+    @F.pandas_udf("boolean")
+    def blocks(found: pd.Series) -> pd.Series:
+        return pd.Series([sum(shared.value.get(w, 0.0) for w in ws) > 0 for ws in found], dtype=bool)
+
+    return words.filter(blocks("words")).select("host", "path")
 
 
 def filter_urls(pages: DataFrame, url: str = "url", rules=RULES) -> DataFrame:
@@ -141,14 +158,9 @@ def filter_urls(pages: DataFrame, url: str = "url", rules=RULES) -> DataFrame:
     against."""
     host, path = url_parts(F.col(url))
     parts = pages.drop(*({"host", "path", "rule", "verdict"} - {url})).withColumns({"host": host, "path": path})
-    shared = pages.sparkSession.sparkContext.broadcast(train(parts.select("host", "path")))
-
-    @F.pandas_udf("boolean")
-    def blocks(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for hosts, paths in batches:
-            yield pd.Series([shared.value.blocks(h, p) for h, p in zip(hosts, paths)], dtype=bool)
-
+    blocked = blocked_urls(parts.select("host", "path")).withColumn("_blocks", F.lit(True))
     rule, verdict = rule_of(F.col("host"), F.col("path"), rules)
-    return (parts.withColumns({"rule": rule, "_says": verdict, "_blocks": blocks("host", "path")})
+    return (parts.join(blocked, ["host", "path"], "left").select(*parts.columns, "_blocks")
+                 .withColumns({"rule": rule, "_says": verdict})
                  .withColumn("verdict", F.coalesce("_says", F.when(F.col("_blocks"), "block").otherwise("allow")))
                  .drop("_says", "_blocks"))

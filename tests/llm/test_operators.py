@@ -91,6 +91,15 @@ def test_url_rules_and_words(spark):
         ("alphabet.example.net", None, "allow")]
 
 
+def test_rare_words_split_hosts_of_large_tables(spark):
+    # More distinct words than one machine would want to hold, each more frequent than the word of the host.
+    letters = F.translate(F.lpad(F.col("id").cast("string"), 6, "0"), "0123456789", "bcdfghjklm")
+    many = spark.range(100_100).select(F.concat(F.lit("http://x.org/en/"), letters, F.lit("/"), letters).alias("url"))
+    rare = spark.createDataFrame([("http://x.org/quilting",), ("http://quiltingads.example.net/",)], "url string")
+    rows = filter_urls(many.union(rare)).filter("host LIKE 'quilting%'").collect()
+    assert [r.verdict for r in rows] == ["block"]
+
+
 def test_toxicity_learns_stems(spark):
     draw = np.random.default_rng(5)
     plain = lambda n: " ".join("".join(draw.choice(list("abcdeilnorst"), 5)) for _ in range(n))
