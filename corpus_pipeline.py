@@ -29,12 +29,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group. Repeated ids keep one
-    row; rows without an id can't be told apart and stay."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
-    return named.unionByName(docs.filter("doc_id IS NULL"))
+    """The document with the smallest id of each near-duplicate group; one without an id only if
+    its group has no other. Rows are told apart by a stored number, so different texts that share
+    an id all stay."""
+    path = f"{run_dir(spark, 'groups')}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = (rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+                .groupBy("component_id").agg(first).select("first._row"))
+    return rows.join(kept, "_row").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
+from corpus_pipeline import keep_one_of_group
 from saleslake.llm import simhash
 from saleslake.llm.components import connected_components
 
@@ -43,3 +44,10 @@ def test_groups_equal_all_pairs(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, component_id string")
     rows = {r.doc_id: (r.simhash % 2 ** 64, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     assert rows == {i: (p, g) for i, (p, g) in enumerate(zip(prints, group))}
+
+
+def test_one_document_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(80)) for w in ("red", "blue", "green"))
+    rows = [(1, one), (1, two), (2, one), (None, two), (None, three), (None, three)]
+    kept = keep_one_of_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, one), (1, two), (0, three)])
