@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, html_text, licenses, packing, quality, simhash, token_counts, toxicity, url_filter,
+from . import (bpe, filter_audit, html_text, licenses, packing, quality, simhash, token_counts, toxicity, url_filter,
                vector_search)
 
 # Longest text, in tokens, that a training sequence takes without a cut.
@@ -112,3 +112,9 @@ def url_report(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the URL filter for every page."""
     return (url_filter.filter_urls(_table(spark, folder, "pages").select("page_id", "url"))
             .select("page_id", "host", "path", "rule", "verdict"))
+
+
+def filter_audit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of every step of all orders of five filters, per source."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    return filter_audit.audit_filters(docs, _table(spark, folder, "labels"))
