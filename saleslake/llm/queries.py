@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, filter_audit, html_text, licenses, packing, quality, simhash, token_counts, toxicity, url_filter,
-               vector_search)
+from . import (bpe, collocations, filter_audit, html_text, licenses, packing, quality, simhash, token_counts,
+               toxicity, url_filter, vector_search)
 
 # Longest text, in tokens, that a training sequence takes without a cut.
 TOKEN_LIMIT = 2048
@@ -118,3 +118,8 @@ def filter_audit_report(spark: SparkSession, folder: str) -> DataFrame:
     """Figures of every step of all orders of five filters, per source."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
     return filter_audit.audit_filters(docs, _table(spark, folder, "labels"))
+
+
+def collocation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations.collocations(_table(spark, folder, "documents").select("text", "lang"))
