@@ -1,25 +1,25 @@
 """Collocations: phrases whose words stand together more often than apart.
 
 Phrases of one to four words are counted per language. Every shard of texts is indexed and gives
-its own counts, which Spark sums. Phrases of n words are counted after those of n - 1, and only
-where both of their shorter parts are frequent, because no other phrase can be; so most of the
-rare phrases that fill a corpus are never shuffled.
+its own counts, which Spark sums. Words come first, then pairs of frequent words, then longer
+phrases of frequent pairs. No other phrase can be frequent, so most of the rare phrases that fill
+a corpus are never shuffled.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import run_dir
-from .phrase_index import DEPTH, PhraseIndex, phrase_texts
+from .phrase_index import TURN, PhraseIndex, phrase_texts
 from .textcells import text_slices
 
 MIN_COUNT = 30
@@ -29,14 +29,18 @@ TOP = 2000
 SCORE_SCALE = 2_000_000
 
 # Words that one index holds; more are indexed apart. Bounds a task's memory.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 
 # Bits of the filter that tells frequent phrases, at least and at most (32 MB). A filter too small
 # for its phrases lets more rare ones through to the exact counts, and changes no result.
 FILTER_BITS = (1 << 20, 1 << 28)
 
-_COUNTS = "lang string, phrase string, key long, n long"
+# Lengths of phrases that are counted in one pass over the texts.
+PASSES = ((1,), (2,), (3, 4))
+
+_COUNTS = "lang string, phrase string, words int, n long"
 _OUT_ROWS = 50_000
+_SEED = 42  # of Spark's xxhash64
 
 # Lower case for A-Z, one mark for all characters that end a piece, and a space for a tab.
 _MARK = b"."
@@ -58,40 +62,45 @@ class _Shard:
         self.runs.append(np.fromiter(ids, np.int32, len(tokens) + 1))
         self.size += len(tokens) + 1
 
-    def count_phrases(self, length: int, frequent) -> Iterator[pa.RecordBatch]:
+    def count_phrases(self, lengths: Sequence[int], frequent) -> Iterator[pa.RecordBatch]:
         """Counts of the shard's phrases; with those of one word, also each language's number of
         words as the count of the empty phrase."""
-        words, langs, keys = [b""], [""], [0]
+        words, langs, seeds, hashes = [b""], [""], [0], [0]
+        places = [np.zeros(1, np.int64)]  # ids were given in the order of first use over all languages
         for lang, ids in self.words.items():
             del ids[_MARK]
-            seed = xxhash.xxh64_intdigest(lang.encode())
             words.extend(ids)
             langs.extend(repeat(lang, len(ids)))
-            keys.extend(xxhash.xxh64_intdigest(word, seed) for word in ids)
-        # Ids were given in the order of first use over all languages.
-        order = np.argsort(np.fromiter(chain((0,), *(ids.values() for ids in self.words.values())), np.int64))
+            places.append(np.fromiter(ids.values(), np.int64, len(ids)))
+            if lengths[0] > 1:
+                seeds.extend(repeat(xxhash.xxh64_intdigest(lang.encode(), _SEED), len(ids)))
+                hashes.extend(xxhash.xxh64_intdigest(word, _SEED) for word in ids)
+        order = np.argsort(np.concatenate(places))
         vocabulary = pa.array(words, pa.binary()).take(order).cast(pa.string())
         lang_of = pa.array(langs).take(order)
-        found, phrase_keys, counts = PhraseIndex(np.concatenate(self.runs)).phrases(
-            length, np.array(keys, np.uint64)[order], frequent)
-        if length == 1:
-            totals = defaultdict(int)
-            for lang, n in zip(lang_of.take(pa.array(found[:, 0])).to_pylist(), counts.tolist()):
-                totals[lang] += n
-            yield _batch(pa.array(totals.keys(), pa.string()), pa.array([""] * len(totals), pa.string()),
-                         np.zeros(len(totals), np.uint64), np.fromiter(totals.values(), np.int64))
-        for i in range(0, len(found), _OUT_ROWS):
-            part = slice(i, i + _OUT_ROWS)
-            yield _batch(lang_of.take(pa.array(found[part, 0])), phrase_texts(found[part], vocabulary),
-                         phrase_keys[part], counts[part])
-
-
-def _batch(langs: pa.Array, phrases: pa.Array, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([langs, phrases, pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))],
-                                      names=["lang", "phrase", "key", "n"])
-
-
-def _shard_counts(texts: DataFrame, length: int, bits) -> DataFrame:
+        if lengths[0] > 1:
+            seeds, hashes = np.array(seeds, np.uint64)[order], np.array(hashes, np.uint64)[order]
+        index = PhraseIndex(np.concatenate(self.runs))
+        for found, counts in index.phrases(lengths, seeds, hashes, frequent):
+            if lengths[0] == 1:
+                totals = defaultdict(int)
+                for lang, n in zip(lang_of.take(pa.array(found[:, 0])).to_pylist(), counts.tolist()):
+                    totals[lang] += n
+                yield _batch(pa.array(totals.keys(), pa.string()), pa.array([""] * len(totals), pa.string()), 0,
+                             np.fromiter(totals.values(), np.int64))
+            for i in range(0, len(found), _OUT_ROWS):
+                part = found[i:i + _OUT_ROWS]
+                yield _batch(lang_of.take(pa.array(part[:, 0])), phrase_texts(part, vocabulary), part.shape[1],
+                             counts[i:i + _OUT_ROWS])
+
+
+def _batch(langs: pa.Array, phrases: pa.Array, words: int, counts: np.ndarray) -> pa.RecordBatch:
+    lengths = pa.array(np.full(len(counts), words, np.int32))
+    return pa.RecordBatch.from_arrays([langs, phrases, lengths, pa.array(counts.astype(np.int64))],
+                                      names=["lang", "phrase", "words", "n"])
+
+
+def _shard_counts(texts: DataFrame, lengths: Sequence[int], bits) -> DataFrame:
     """Phrase counts of every shard. `bits` is the broadcast filter of frequent phrases."""
     def frequent(keys: np.ndarray) -> np.ndarray:
         table = np.frombuffer(bits.value, np.uint8)
@@ -104,20 +113,28 @@ def _shard_counts(texts: DataFrame, length: int, bits) -> DataFrame:
             for lang, body in zip(part.column(part.schema.get_field_index("lang")).to_pylist(), bodies):
                 shard.add(lang, body)
                 if shard.size >= SHARD_WORDS:
-                    yield from shard.count_phrases(length, frequent)
+                    yield from shard.count_phrases(lengths, frequent)
                     shard = _Shard()
         if shard.size:
-            yield from shard.count_phrases(length, frequent)
+            yield from shard.count_phrases(lengths, frequent)
 
     return texts.mapInArrow(run, _COUNTS)
 
 
+def _key(lang: str, phrase: str) -> Column:
+    """The phrase's key as the index makes it."""
+    turned = lambda key: F.shiftleft(key, TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - TURN))
+    return F.aggregate(F.reverse(F.split(phrase, " ")), F.xxhash64(lang),
+                       lambda key, word: turned(key).bitwiseXOR(F.xxhash64(word)))
+
+
 def _phrase_filter(phrases: DataFrame):
     """Broadcast a bit table with the bits of all keys of `phrases` set, sized by their number."""
     spark, low, high = phrases.sparkSession, *FILTER_BITS
     bits = min(max(low, 1 << (16 * phrases.count()).bit_length()), high)
-    place = F.col("key").bitwiseAND(F.lit(bits - 1)) + 1
-    cells = (phrases.select(F.bitmap_bucket_number(place).alias("cell"), F.bitmap_bit_position(place).alias("bit"))
+    place = _key("lang", "phrase").bitwiseAND(F.lit(bits - 1)) + 1
+    cells = (phrases.select(place.alias("place"))
+             .select(F.bitmap_bucket_number("place").alias("cell"), F.bitmap_bit_position("place").alias("bit"))
              .groupBy("cell").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
     table = bytearray(bits // 8)
     for row in cells:
@@ -125,24 +142,20 @@ def _phrase_filter(phrases: DataFrame):
     return spark.sparkContext.broadcast(bytes(table))
 
 
-def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, depth: int = DEPTH) -> DataFrame:
-    """Exact counts (lang, phrase, words, n) of all phrases of up to `depth` words that occur
+def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """Exact counts (lang, phrase, words, n) of all phrases of up to four words that occur
     `min_count` times or more in a language, from a stored table. The empty phrase, with 0 words,
     counts all words of its language."""
     spark: SparkSession = docs.sparkSession
     base = run_dir(spark, "phrases")
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     bits = None
-    for words in range(1, depth + 1):
-        (_shard_counts(texts, words, bits).groupBy("lang", "phrase")
-         .agg(F.any_value("key").alias("key"), F.sum("n").alias("n"))
-         .filter((F.col("n") >= min_count) | (F.col("phrase") == ""))
-         .write.parquet(f"{base}/words={words}"))
-        counted = spark.read.parquet(f"{base}/words={words}")
-        if words < depth:
-            bits = _phrase_filter(counted.filter("phrase <> ''"))
-    counts = spark.read.parquet(base).select("lang", "phrase", "words", "n")
-    return counts.withColumn("words", F.when(F.col("phrase") == "", 0).otherwise(F.col("words")))
+    for i, lengths in enumerate(PASSES):
+        (_shard_counts(texts, lengths, bits).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+         .filter((F.col("n") >= min_count) | (F.col("words") == 0)).write.parquet(f"{base}/{i}"))
+        if i + 1 < len(PASSES):
+            bits = _phrase_filter(spark.read.parquet(f"{base}/{i}").filter("words > 0"))
+    return spark.read.parquet(*[f"{base}/{i}" for i in range(len(PASSES))])
 
 
 def score_phrases(counts: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ to the right. Both are done for all intervals of a length together.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +19,14 @@ import pyarrow.compute as pc
 # Words of the longest phrase.
 DEPTH = 4
 
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+# A phrase's key starts as its language's hash; from the last word to the first, its bits turn by
+# this many places and take in the word's hash.
+TURN = 23
+
+
+def _turned(keys: np.ndarray) -> np.ndarray:
+    """64-bit keys with their bits turned left by TURN places."""
+    return (keys << np.uint64(TURN)) | (keys >> np.uint64(64 - TURN))
 
 
 class PhraseIndex:
@@ -32,33 +41,37 @@ class PhraseIndex:
         self.left = np.argsort(self.before, kind="stable")
         self.first = self.before[self.left]
 
-    def phrases(self, length: int, word_keys: np.ndarray, frequent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct phrases of `length` words whose parts one word shorter are both frequent:
-        their word ids (one row each), keys and counts.
+    def phrases(self, lengths: Sequence[int], langs: np.ndarray, hashes: np.ndarray,
+                frequent: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of the consecutive `lengths`, the distinct phrases of so many words: their
+        word ids, one row each, and counts.
 
-        A phrase's key mixes the 64-bit keys of its words, so it is the same in every shard.
-        `frequent` takes keys and tells which belong to frequent phrases; phrases of one word
-        are not asked about.
+        Only phrases whose parts one word shorter than `lengths[0]` are all frequent are given.
+        `frequent` takes keys and tells which belong to frequent phrases; words need no such
+        parts. `langs` and `hashes` are the hashes of each word id's language and word.
         """
         starts = np.flatnonzero(np.diff(self.first, prepend=-1))
-        words = self.first[starts][:, None]
-        keys = word_keys[words[:, 0]]
-        whole = words[:, 0] > 0
-        for n in range(2, length + 1):
+        front = self.first[starts]
+        words, whole = front[:, None], front > 0
+        if lengths[0] > 1:
+            keys = _turned(langs[front]) ^ hashes[front]
+        else:
+            yield words[whole], np.diff(starts, append=len(self.first))[whole]
+        for n in range(2, lengths[-1] + 1):
             interval = np.zeros(len(self.first), np.int32)
             interval[starts[1:]] = 1
             interval = np.cumsum(interval, dtype=np.int32)  # of the phrase one shorter, by row
-            if n == length:
+            if n == lengths[0]:
                 whole &= frequent(keys)
             rest = interval[self.left]
             starts = np.flatnonzero(np.diff(self.first, prepend=-1) | np.diff(rest, prepend=-1))
-            rest, begun = rest[starts], interval[starts]
-            front = self.first[starts]
+            rest, begun, front = rest[starts], interval[starts], self.first[starts]
             words = np.column_stack([front, words[rest]])
-            keys = keys[rest] * _MIX + word_keys[front]
             whole = whole[rest] & whole[begun] & (front > 0)
-        counts = np.diff(starts, append=len(self.first))
-        return words[whole], keys[whole], counts[whole]
+            if n < lengths[0]:
+                keys = _turned(keys[rest]) ^ hashes[front]
+            else:
+                yield words[whole], np.diff(starts, append=len(self.first))[whole]
 
 
 def phrase_texts(words: np.ndarray, vocabulary: pa.Array) -> pa.Array:
