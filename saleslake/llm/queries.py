@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, collocations, filter_audit, html_text, licenses, packing, quality, simhash, token_counts,
-               toxicity, url_filter, vector_search)
+from . import (bpe, collocations, filter_audit, html_text, licenses, packing, personal_data, quality, simhash,
+               token_counts, toxicity, url_filter, vector_search)
 
 # Longest text, in tokens, that a training sequence takes without a cut.
 TOKEN_LIMIT = 2048
@@ -123,3 +123,14 @@ def filter_audit_report(spark: SparkSession, folder: str) -> DataFrame:
 def collocation_report(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest collocations of every language."""
     return collocations.collocations(_table(spark, folder, "documents").select("text", "lang"))
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of what the patterns find, and all spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.personal_data(docs, personal_data.learn(docs))
+    base = F.filter("spans", lambda s: s["base"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
