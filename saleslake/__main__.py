@@ -6,6 +6,8 @@
   python -m saleslake validate FILE.csv SUITE.json
   python -m saleslake train-category ETL_OUTPUT MODEL_DIR [--run DIR]
   python -m saleslake score REQUESTS_TABLE MODEL_DIR OUT_DIR
+  python -m saleslake refresh LANDING_TABLE REQUESTS_TABLE OUT_DIR
+  python -m saleslake work-cycle STATE_DIR
   python -m saleslake report NAME FOLDER [OUT_DIR]
 
 Sessions get the recommended settings of saleslake.config; on a cluster the
@@ -15,6 +17,7 @@ master and spark.checkpoint.dir come from spark-submit.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import logging
 import sys
 
@@ -36,6 +39,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("table"), p.add_argument("model"), p.add_argument("--run")
     p = sub.add_parser("score")
     p.add_argument("requests"), p.add_argument("model"), p.add_argument("out")
+    p = sub.add_parser("refresh")
+    p.add_argument("landing"), p.add_argument("requests"), p.add_argument("out")
+    p = sub.add_parser("work-cycle")
+    p.add_argument("state")
     p = sub.add_parser("report")
     p.add_argument("name"), p.add_argument("folder"), p.add_argument("out", nargs="?")
     args = parser.parse_args(argv)
@@ -66,6 +73,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "score":
         from .plans.models import score_requests
         score_requests(spark, spark.read.parquet(args.requests), args.model, args.out)
+    elif args.command == "refresh":
+        from .plans.refresh import refresh
+        refresh(spark, spark.read.parquet(args.landing), spark.read.parquet(args.requests), args.out).show()
+    elif args.command == "work-cycle":
+        from .plans.worklog import saved_work, saved_work_cycle
+        taken = saved_work_cycle(*saved_work(spark, args.state), dt.datetime.now())
+        print(f"{taken} item(s) completed")
     elif args.command == "report":
         from . import queries
         df = getattr(queries, args.name)(spark, args.folder)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash
@@ -95,15 +95,16 @@ def r2_score(scored: DataFrame, label: str, prediction: str = "prediction") -> D
     """One row: test_rows and r2 = 1 - SS_res / SS_tot. Fewer than two rows give
     NaN; constant labels give 1.0 when every prediction is exact, else 0.0. This is
     not squared correlation."""
+    return r2_scores(scored, [], label, prediction)
+
+
+def r2_scores(scored: DataFrame, by: Sequence[str], label: str, prediction: str = "prediction") -> DataFrame:
+    """test_rows and r2 (see r2_score) for each group of rows."""
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
-    stats = scored.agg(F.count(F.lit(1)).alias("n"),
-                       F.sum((y - p) * (y - p)).alias("ss_res"),
-                       (F.var_pop(y) * F.count(F.lit(1))).alias("ss_tot"))
+    stats = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
+                                    F.sum((y - p) * (y - p)).alias("ss_res"),
+                                    (F.var_pop(y) * F.count(F.lit(1))).alias("ss_tot"))
     r2 = (F.when(F.col("n") < 2, F.lit(float("nan")))
            .when(F.col("ss_tot") == 0, F.when(F.col("ss_res") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
            .otherwise(F.lit(1.0) - F.col("ss_res") / F.col("ss_tot")))
-    return stats.select(F.col("n").cast("bigint").alias("test_rows"), r2.alias("r2"))
-
-
-def line(slope: float, intercept: float, x: Column) -> Column:
-    return F.lit(slope) * x + F.lit(intercept)
+    return stats.select(*by, F.col("n").cast("bigint").alias("test_rows"), r2.alias("r2"))

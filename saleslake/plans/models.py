@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ml
@@ -39,10 +39,12 @@ def train(spark: SparkSession, table: DataFrame, key: str, feature: str, label:
     return summary
 
 
-def score_requests(spark: SparkSession, requests: DataFrame, model_path: str, out_path: str | None = None) -> DataFrame:
+def score_requests(spark: SparkSession, requests: DataFrame, model_path: str, out_path: str | None = None,
+                   counts: Observation | None = None) -> DataFrame:
     """Score every request body with the saved model. The model is loaded before
     the requests are read, and a missing model raises ModelNotAvailable. Bodies
-    without a usable revenue keep NULL revenue and prediction, status 'invalid'."""
+    without a usable revenue keep NULL revenue and prediction, status 'invalid'.
+    `counts` takes the requests (`rows_in`) and those scored (`rows_out`) while they are written."""
     model = ml.load_model(spark, model_path)
     parsed = parse_requests(requests).withColumn("revenue", F.col("revenue").cast("double"))
     scored = ml.predict(parsed, model)
@@ -50,6 +52,8 @@ def score_requests(spark: SparkSession, requests: DataFrame, model_path: str, ou
     result = scored.select("request_id", F.when(ok, F.col("revenue")).alias("revenue"),
                            F.when(ok, F.col("prediction")).alias("prediction"),
                            F.when(ok, F.lit("ok")).otherwise(F.lit("invalid")).alias("status"))
+    if counts:
+        result = result.observe(counts, F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("status") == "ok").alias("rows_out"))
     if out_path:
         write_parquet(result, out_path)
         return spark.read.parquet(out_path)

@@ -8,9 +8,15 @@ nothing visible and the next run writes the same step again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..sources.files import path_exists
+from ..sources.jsonarray import read_array, write_array
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -81,3 +87,33 @@ class AppendLog:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/part={n:010d}")
         _mark(self.spark, self.root, n)
         return n
+
+
+class SavedArray:
+    """A state file: one JSON array of records, replaced as a whole by each save.
+
+    A save writes the new array beside the old one and then makes it current with one small
+    marker file. A stop before that leaves the old array current, and a reader sees one or the
+    other. A state that was never saved is empty; a corrupt one raises CorruptArray."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/v={version:010d}"
+
+    def read(self) -> DataFrame:
+        """The saved records, with `_place` to sort them in the array's order."""
+        saved = _committed(self.spark, self.root)
+        if saved:
+            return read_array(self.spark, self._path(saved[-1]), self.schema)
+        place = "struct<file: string, block: bigint, line: bigint>"
+        return self.spark.createDataFrame([], self.schema).withColumn("_place", F.lit(None).cast(place))
+
+    def save(self, df: DataFrame, order_by: Sequence[Column | str]) -> None:
+        """Replace the array by `df` in the order `order_by` (see write_array)."""
+        version = (_committed(self.spark, self.root) or [0])[-1] + 1
+        while path_exists(self.spark, self._path(version)):  # left by a save that was stopped
+            version += 1
+        write_array(df, self._path(version), order_by)
+        _mark(self.spark, self.root, version)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from ..operators import worklog as W
 from ..operators.ordering import running_count_before
-from .state import AppendLog
+from .state import AppendLog, SavedArray
 
 LEDGER_SCHEMA = StructType([
     StructField("item_id", StringType()),
@@ -21,6 +21,15 @@ LEDGER_SCHEMA = StructType([
     StructField("branch", StringType()),
 ])
 
+BACKLOG_SCHEMA = StructType([
+    StructField("item_id", StringType()),
+    StructField("position", LongType()),
+    StructField("description", StringType()),
+    StructField("type", StringType()),
+    StructField("branch_name", StringType()),
+    StructField("created_at", TimestampNTZType()),
+])
+
 
 def ledger_state(spark: SparkSession, root: str) -> AppendLog:
     """The ledger as an append log of committed parts under `root`."""
@@ -42,6 +51,26 @@ def daily_task_cycle(spark: SparkSession, backlog: DataFrame, ledger: AppendLog,
     return rows.select("item_id", "position", "description", "type", "branch_name", "completed_at", "branch", "route")
 
 
+def saved_work(spark: SparkSession, root: str) -> tuple[SavedArray, SavedArray]:
+    """The state files of the work cycle under `root`: the backlog, in the order in which its
+    items are to be done, and the ledger."""
+    return SavedArray(spark, f"{root}/backlog", BACKLOG_SCHEMA), SavedArray(spark, f"{root}/ledger", LEDGER_SCHEMA)
+
+
+def saved_work_cycle(backlog: SavedArray, ledger: SavedArray, run_time: dt.datetime, batch_size: int = 3) -> int:
+    """One work cycle that knows only the saved state: the first `batch_size` pending items are
+    appended to the ledger, which is saved. Returns how many there were; with nothing pending the
+    ledger stays untouched. A corrupt state file fails the run before anything is saved."""
+    items, done = backlog.read(), ledger.read()
+    batch = W.next_batch(items, done, "_place", batch_size).checkpoint()
+    taken = batch.count()
+    if taken:
+        new = W.completion_rows(batch, run_time).withColumn("_new", F.lit(True))
+        columns = [*LEDGER_SCHEMA.fieldNames(), "_place", "_new"]
+        ledger.save(done.withColumn("_new", F.lit(False)).select(*columns).union(new.select(*columns)), ["_new", "_place"])
+    return taken
+
+
 DRAIN_SCHEMA = StructType([
     StructField("position", LongType()),
     StructField("item_id", StringType()),

@@ -28,7 +28,9 @@ from .plans import etl
 from .plans import incremental
 from .plans import models
 from .plans import worklog as work_jobs
+from .plans.backtest import monthly_backtest
 from .plans.dashboard import any_table_chart, revenue_chart
+from .plans.refresh import refresh
 from .plans.state import VersionedTable
 from .sources import landing as LD
 from .sources.filechecks import check_files, read_suite, write_suite
@@ -377,6 +379,17 @@ def daily_task_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return work_jobs.daily_task_cycle(spark, _backlog(spark, folder), ledger, RUN_TIME)
 
 
+def work_cycle_on_kept_state(spark: SparkSession, folder: str, runs: int = 7) -> DataFrame:
+    """The saved ledger after a week of daily work cycles, each of which goes on from the state
+    files that the last one left. The files are first made from the tables."""
+    backlog, ledger = work_jobs.saved_work(spark, run_dir(spark, "kept_work"))
+    backlog.save(_backlog(spark, folder), ["position"])
+    ledger.save(_ledger(spark, folder), ["completed_at", "item_id"])
+    for day in range(runs):
+        work_jobs.saved_work_cycle(backlog, ledger, RUN_TIME + dt.timedelta(days=day))
+    return ledger.read().select(*WL.LEDGER_COLUMNS)
+
+
 def drain_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Work cycles until the backlog is drained, with the cycle of each item."""
     log = work_jobs.drain_log(spark, f"{run_dir(spark, 'drain_backlog')}/taken")
@@ -407,6 +420,8 @@ def backlog_route_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- data checks
 
 DEFAULT_SUITE = "raw_sales_landed"
+# For files: only the seven sales columns, as a landed file has them.
+FILE_SUITE = "raw_sales_default"
 
 
 def _suites(spark: SparkSession, folder: str) -> DataFrame:
@@ -524,6 +539,15 @@ def product_revenue_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return global_row_number(scored, "_rank_key", [F.col("_rank_key"), F.col("product_id")], "shortfall_rank").drop("_rank_key")
 
 
+def monthly_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The units-to-revenue model of every landing month, trained on the earlier months and
+    measured on that month. An example is a product in a month."""
+    examples = (_priced(spark, folder).filter(F.col("product_id").isNotNull())
+                .groupBy(F.trunc(parse.calendar_day("ingested_at"), "month").alias("month"), "product_id")
+                .agg(F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue")))
+    return monthly_backtest(spark, examples, "month", "units", "revenue", run_dir(spark, "monthly_backtest"))
+
+
 def _category_model(spark: SparkSession, folder: str, base: str) -> DataFrame:
     revenue = etl.sales_etl(spark, f"{folder.rstrip('/')}/raw_sales.parquet", f"{base}/category_revenue",
                             fmt="parquet", preview_rows=0)
@@ -644,6 +668,11 @@ def landing_csv_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, out, format="csv")
 
 
+def landing_to_scoring_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole data flow from landed CSV files to scored requests, with a row per stage."""
+    return refresh(spark, _landing(spark, folder), _requests(spark, folder), run_dir(spark, "refresh"))
+
+
 # ---------------------------------------------------------------- dashboard and incremental loads
 
 def dashboard_revenue_chart(spark: SparkSession, folder: str) -> DataFrame:
@@ -674,7 +703,7 @@ def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return daily_anomalies(_priced(spark, folder))
 
 
-def validate_csv_files(spark: SparkSession, folder: str, suite_name: str = DEFAULT_SUITE) -> DataFrame:
+def validate_csv_files(spark: SparkSession, folder: str, suite_name: str = FILE_SUITE) -> DataFrame:
     """Every landed CSV file against a suite kept as a JSON file."""
     path = f"{run_dir(spark, 'validate_csv_files')}/suite"
     write_suite(spark, QC.suite_checks(_suites(spark, folder), suite_name), path)

@@ -439,6 +439,29 @@ SELECT src_file, src_line, sale_date, product_id, product_name, coalesce(categor
 FROM lines LEFT JOIN usual USING (product_id)"""
 
 
+MONTHLY_MODEL_BACKTEST = f"""WITH examples AS (
+  SELECT * FROM (SELECT CAST(date_trunc('month', ingested_at) AS DATE) AS month, product_id, sum(quantity) AS x,
+    sum(total_amount) AS y FROM {priced()} WHERE product_id IS NOT NULL GROUP BY 1, 2) WHERE y IS NOT NULL AND NOT isnan(y)),
+models AS (SELECT m.month, coalesce(regr_slope(y, x), 0) AS slope, coalesce(regr_intercept(y, x), avg(y)) AS intercept,
+    count(*) AS train_rows
+  FROM (SELECT DISTINCT month FROM examples) m JOIN examples e ON e.month < m.month GROUP BY 1),
+errors AS (SELECT month, slope, intercept, train_rows, count(*) AS test_rows, sum((y - slope * x - intercept) ** 2) AS res,
+    var_pop(y) * count(*) AS tot
+  FROM models JOIN examples USING (month) GROUP BY ALL)
+SELECT month, slope, intercept, CASE WHEN test_rows < 2 THEN 'NaN'::DOUBLE WHEN tot > 0 THEN 1 - res / tot
+  WHEN res = 0 THEN 1 ELSE 0 END AS r2, train_rows, test_rows FROM errors"""
+
+
+LANDING_TO_SCORING_REFRESH = f"""WITH revenue AS ({LANDING_CSV_ETL}),
+c AS (SELECT count(*) AS rows, count(category) AS charted, count(*) FILTER (NOT isnan(revenue)) AS usable,
+  count(category) FILTER (NOT isnan(revenue)) AS whole FROM revenue)
+SELECT 'etl' AS stage, (SELECT count(*) FROM landing_lines WHERE line_no > 0) AS rows_in, rows AS rows_out, true AS success FROM c
+UNION ALL SELECT 'validate', rows, whole, rows = whole FROM c
+UNION ALL SELECT 'train', usable, usable - CAST(ceil(0.2 * usable) AS BIGINT), true FROM c
+UNION ALL SELECT 'score', count(*), count(*) FILTER (status = 'ok'), true FROM ({REQUEST_PARSE})
+UNION ALL SELECT 'chart', rows, charted, true FROM c"""
+
+
 def by_query() -> dict[str, str]:
     """Result SQL keyed by report name."""
     return {name.lower(): text for name, text in globals().items()
