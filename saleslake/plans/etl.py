@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from ..operators.sales import (cast_numeric, priced_lines, quarantined_lines, require_columns, revenue_by,
                                with_discount, with_net_amount)
-from ..sources.files import read_csv, read_parquet, write_parquet
+from ..sources.files import read_parquet, write_parquet
 from ..sources.landing import broken_records, landing_records, marked_records
+from ..sources.splitcsv import read_large_csv
 
 log = logging.getLogger(__name__)
 
 
 def read_sales(spark: SparkSession, src: str, fmt: str = "csv") -> DataFrame:
     """Landed sales as headed text columns: CSV with a header, or Parquet whose
-    sales columns are text."""
+    sales columns are text. A large CSV file is read by many tasks."""
     if fmt == "csv":
-        return read_csv(spark, src, multiline=True)
+        return read_large_csv(spark, src)
     if fmt == "parquet":
         return read_parquet(spark, src)
     raise ValueError(f"unknown sales format: {fmt}")
