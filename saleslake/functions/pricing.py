@@ -26,10 +26,6 @@ def log_revenue(total: Column) -> Column:
     return F.when(total > -1, F.log1p(total))
 
 
-def gross_amount(quantity: Column, unit_price: Column) -> Column:
-    return quantity * unit_price
-
-
 def cents_half_up(x: Column) -> Column:
     """Round a double to cents, halves away from zero."""
     return F.round(x, 2)

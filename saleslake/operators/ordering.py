@@ -88,7 +88,10 @@ def global_row_number(df: DataFrame, lead_col: str, order_cols: list, alias: str
     each bucket is numbered on its own and shifted by the rows of earlier buckets."""
     lead = F.col(lead_col)
     if dict(df.dtypes)[lead_col].startswith("timestamp"):
-        lead = F.unix_micros(lead.cast("timestamp"))
+        # From the value's own fields: a local time must not pass through a time zone, in which
+        # clock changes would put it out of order.
+        seconds = F.hour(lead) * 3600 + F.minute(lead) * 60 + F.extract(F.lit("SECOND"), lead)
+        lead = F.datediff(F.to_date(lead), F.lit("1970-01-01").cast("date")) * F.lit(86400.0) + seconds
     keyed = df.withColumn("_lead", lead)
     b, buckets = _bucketed(keyed, "_lead", rows_per_bucket)
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))

@@ -12,10 +12,13 @@ from .etl import preview
 
 def revenue_chart(spark: SparkSession, table_path: str, key: str = "category", value: str = "revenue") -> DataFrame:
     """Load the written revenue table once (cached), log a five-row preview and
-    return the chart series: NULL keys dropped, NULL and NaN skipped, by key."""
+    return the chart series: NULL keys dropped, NULL and NaN skipped, by key. The
+    cache is released once the series is worked out."""
     table = load_table(spark, table_path, format="parquet", cache=True)
     preview(table, 5)
-    return chart_series(table, key, value)
+    series = chart_series(table, key, value).checkpoint()
+    table.unpersist()
+    return series
 
 
 def any_table_chart(spark: SparkSession, path: str, format: str = "parquet", key: str = "category",

@@ -89,6 +89,32 @@ class AppendLog:
         return n
 
 
+class BatchTable:
+    """A table that numbered batches add to. A batch that runs again replaces its own part, and
+    readers see the parts of finished batches only."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All parts, or those of batches with a smaller number than `before`."""
+        batches = [b for b in _committed(self.spark, self.root) if before is None or b < before]
+        if not batches:
+            return self.spark.createDataFrame([], self.schema)
+        return self._load(*batches)
+
+    def write(self, df: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make `df` the part of `batch` and return it as stored."""
+        part = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        (part.partitionBy(*partition_by) if partition_by else part).parquet(f"{self.root}/part={batch:010d}")
+        _mark(self.spark, self.root, batch)
+        return self._load(batch)
+
+    def _load(self, *batches: int) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+        return reader.parquet(*[f"{self.root}/part={b:010d}" for b in batches]).select(*self.schema.fieldNames())
+
+
 class SavedArray:
     """A state file: one JSON array of records, replaced as a whole by each save.
 

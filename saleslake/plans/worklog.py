@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, LongType
 
@@ -84,18 +87,27 @@ def drain_log(spark: SparkSession, root: str) -> AppendLog:
     return AppendLog(spark, root, DRAIN_SCHEMA)
 
 
+def _take(rows: Iterable[tuple[str, bool]], batch: tuple, size: int) -> Iterator[tuple[bool, tuple]]:
+    """Follow the cycles over rows (id, first row of its id) in order, starting with the ids already
+    in the current batch: whether each row is taken, and the ids in the batch behind it."""
+    for item, first in rows:
+        taken = first or item in batch
+        if taken:
+            batch = (*batch, item) if len(batch) + 1 < size else ()
+        yield taken, batch
+
+
 def drain_backlog(spark: SparkSession, backlog: DataFrame, ledger: DataFrame, taken_log: AppendLog,
-                  prefix: str = W.BRANCH_PREFIX) -> DataFrame:
-    """Run work cycles of three items until nothing is pending, in closed form.
-
-    Cycle by cycle, the next three pending rows by position are appended to the
-    ledger, and a later copy of an appended id stops being pending. So a row is
-    taken exactly when it is the first pending row of its id, or a copy that falls
-    into the same cycle as that first row. With s = number of taken rows before a
-    row, its cycle is s // 3 + 1. s is a running count computed in buckets of
-    position; a copy's fate depends only on earlier copies, so iterating the copy
-    decisions to a fixpoint gives the sequential answer exactly, usually in one or
-    two rounds.
+                  prefix: str = W.BRANCH_PREFIX, batch_size: int = 3, bucket_items: int = 1_000_000) -> DataFrame:
+    """Run work cycles until nothing is pending, in a fixed number of Spark jobs.
+
+    Cycle by cycle, the next `batch_size` pending rows by position are appended to the ledger,
+    and a later copy of an appended id stops being pending. So a row is taken when it is the
+    first pending row of its id, or a copy that falls into the same batch; only the first
+    `batch_size` rows of an id can be. What happens to a stretch of the backlog depends on what
+    came before only through the ids in the batch that is being filled. Buckets of `bucket_items`
+    items therefore first work out, side by side, how they end for every batch that they may
+    begin with. Chaining these small results gives each bucket its real beginning.
 
     The ledger's extension is `taken_log`: the taken rows are committed to it in one
     step with their cycle, and the ledger is read as `ledger` plus that log. A rerun
@@ -105,34 +117,48 @@ def drain_backlog(spark: SparkSession, backlog: DataFrame, ledger: DataFrame, ta
     earlier = taken_log.read()
     base_cycle = earlier.agg(F.max("cycle")).first()[0] or 0
     done_ids = ledger.select("item_id").unionByName(earlier.select("item_id"))
-    todo = W.pending(backlog, done_ids).select("position", "item_id").withColumn("_id", W.id_text(F.col("item_id")))
-    firsts = todo.groupBy("_id").agg(F.min("position").alias("_first_pos"))
-    rows = (todo.join(firsts, todo["_id"].eqNullSafe(firsts["_id"])).drop(firsts["_id"])
-                .withColumn("_first", F.col("position") == F.col("_first_pos")))
-    rows = running_count_before(rows, "position", "_first", "_firsts_before").checkpoint()
-    copies = rows.filter(~F.col("_first")).select("position", "_first_pos").checkpoint()
-
-    def with_kept(kept: DataFrame) -> DataFrame:
-        marked = (rows.join(kept.withColumn("_kept", F.lit(True)), "position", "left")
-                      .withColumn("_kept", F.coalesce("_kept", F.lit(False))))
-        return (running_count_before(marked, "position", "_kept", "_kept_before")
-                .withColumn("_s", F.col("_firsts_before") + F.col("_kept_before")))
-
-    kept = copies.limit(0).select("position")
-    while True:
-        s_at = with_kept(kept).select("position", "_s")
-        s_first = s_at.select(F.col("position").alias("_first_pos"), F.col("_s").alias("_s_first"))
-        decided = (copies.join(s_at, "position").join(s_first, "_first_pos")
-                         .filter(F.floor(F.col("_s") / 3) == F.floor(F.col("_s_first") / 3))
-                         .select("position")).checkpoint()
-        changed = decided.exceptAll(kept).count() + kept.exceptAll(decided).count()
-        kept = decided
-        if changed == 0:
-            break
-
-    taken = (with_kept(kept).filter(F.col("_first") | F.col("_kept"))
-             .select("position", "item_id",
-                     (F.floor(F.col("_s") / 3) + 1 + F.lit(base_cycle)).cast("bigint").alias("cycle"),
-                     F.concat(F.lit(prefix), F.col("item_id")).alias("branch")))
-    taken_log.append(taken)
+    of_id = F.row_number().over(Window.partitionBy("item_id").orderBy("position"))
+    todo = (W.pending(backlog, done_ids).select("position", W.id_text(F.col("item_id")).alias("item_id"))
+            .withColumn("_nth", of_id).filter(F.col("_nth") <= batch_size)
+            .select("position", "item_id", (F.col("_nth") == 1).alias("_first")).checkpoint())
+    # Any batch in progress began within the last `batch_size` items, so a bucket also sees those before it.
+    at = F.col("_firsts_before")
+    own = F.floor(at / bucket_items)
+    lead = F.when(at % bucket_items >= bucket_items - batch_size, F.array(own, own + 1)).otherwise(F.array(own))
+    rows = (running_count_before(todo, "position", "_first", "_firsts_before")
+            .select("position", "item_id", "_first", own.alias("_own"), F.explode(lead).alias("_bucket")).checkpoint())
+
+    def ends(bucket: pd.DataFrame) -> pd.DataFrame:
+        bucket = bucket.sort_values("position")
+        before, inside = (list(zip(part["item_id"], part["_first"])) for part in (
+            bucket[bucket["_own"] < bucket["_bucket"]], bucket[bucket["_own"] == bucket["_bucket"]]))
+        starts = {()}
+        for i in range(len(before)):
+            starts.add(list(_take(before[i:], (), batch_size))[-1][1])
+        out = []
+        for start in starts:
+            steps = list(_take(inside, start, batch_size))
+            if steps:  # nothing follows the last bucket
+                out.append((int(bucket["_bucket"].iloc[0]), list(start), list(steps[-1][1]), sum(taken for taken, _ in steps)))
+        return pd.DataFrame(out, columns=["_bucket", "start", "end", "taken"])
+
+    maps = rows.groupBy("_bucket").applyInPandas(ends, "_bucket long, start array<string>, end array<string>, taken long")
+    known = {(row["_bucket"], tuple(row["start"])): (tuple(row["end"]), row["taken"]) for row in maps.collect()}
+    begins, batch, count = [], (), 0
+    for bucket in sorted({bucket for bucket, _ in known}):  # a handful of results for each bucket
+        begins.append((bucket, list(batch), count))
+        batch, taken = known[bucket, batch]
+        count += taken
+
+    def cycles(bucket: pd.DataFrame) -> pd.DataFrame:
+        bucket = bucket.sort_values("position", ignore_index=True)
+        batch, count = tuple(bucket["_batch"].iloc[0]), int(bucket["_count"].iloc[0])
+        taken = np.array([t for t, _ in _take(zip(bucket["item_id"], bucket["_first"]), batch, batch_size)])
+        cycle = (count + np.cumsum(taken) - 1) // batch_size + 1 + base_cycle
+        return pd.DataFrame({"position": bucket["position"], "item_id": bucket["item_id"], "cycle": cycle})[taken]
+
+    starts = spark.createDataFrame(begins, "_bucket long, _batch array<string>, _count long")
+    taken = (rows.filter(F.col("_own") == F.col("_bucket")).join(F.broadcast(starts), "_bucket").groupBy("_bucket")
+             .applyInPandas(cycles, "position long, item_id string, cycle long"))
+    taken_log.append(taken.withColumn("branch", F.concat(F.lit(prefix), F.col("item_id"))))
     return taken_log.read()

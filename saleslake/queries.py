@@ -22,7 +22,8 @@ from .operators import quality as QC
 from .operators import requests as RQ
 from .operators import sales as S
 from .operators import worklog as WL
-from .operators.ordering import global_row_number
+from .operators.ordering import ROWS_PER_BUCKET, global_row_number
+from .operators.skew import join_per_key
 from .operators.trends import daily_anomalies
 from .plans import etl
 from .plans import incremental
@@ -243,19 +244,24 @@ def late_sales_lines(spark: SparkSession, folder: str, window_days: int = 30) ->
 
 def file_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: rows, distinct lines, dropped lines, revenue, first and
-    last landing time."""
+    last landing time. Distinct lines are marked in bitmaps, one for each range of a
+    file's lines, so single lines are never shuffled."""
     typed = _raw(spark, folder).transform(S.cast_numeric)
     kept = F.col("quantity") > 0
     net = S.pricing.net_amount(F.col("quantity"), F.col("unit_price"),
                                S.pricing.discount(F.col("quantity"), F.col("unit_price")))
-    return typed.groupBy("src_file").agg(
+    ranges = typed.groupBy("src_file", F.bitmap_bucket_number("src_line").alias("_range")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("src_line").alias("distinct_lines"),
+        F.bitmap_construct_agg(F.bitmap_bit_position("src_line")).alias("_lines"),
         F.count_if(~F.coalesce(kept, F.lit(False))).alias("dropped"),
         F.sum(F.when(kept, net)).alias("revenue"),
         F.min("ingested_at").alias("first_ingested"),
         F.max("ingested_at").alias("last_ingested"),
     )
+    return ranges.groupBy("src_file").agg(
+        F.sum("rows").alias("rows"), F.sum(F.bitmap_count("_lines")).alias("distinct_lines"),
+        F.sum("dropped").alias("dropped"), F.sum("revenue").alias("revenue"),
+        F.min("first_ingested").alias("first_ingested"), F.max("last_ingested").alias("last_ingested"))
 
 
 def quantity_value_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -515,12 +521,16 @@ def holdout_r2(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_products(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Every product with its prediction. The sales lines are priced once; training and scoring
+    read the stored product table, and the result is stored too."""
     base = _model_base(spark, name)
-    _train_units(spark, folder, base).collect()
+    write_parquet(_product_table(spark, folder), f"{base}/products")
+    products = read_parquet(spark, f"{base}/products")
+    models.train(spark, products, "product_id", "units", "revenue", f"{base}/model", f"{base}/run")
     model = ml.load_model(spark, f"{base}/model")
-    table = _product_table(spark, folder).select("product_id", "units", "revenue")
-    return ml.predict(table.withColumn("units", F.col("units").cast("double")), model) \
-        .select("product_id", F.col("units").cast("bigint").alias("units"), "revenue", "prediction")
+    scored = ml.predict(products.select("product_id", F.col("units").cast("double").alias("units"), "revenue"), model)
+    write_parquet(scored.withColumn("units", F.col("units").cast("bigint")), f"{base}/scored")
+    return read_parquet(spark, f"{base}/scored")
 
 
 def model_save_load_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -528,15 +538,17 @@ def model_save_load_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return _scored_products(spark, folder, "model_scoring")
 
 
-def product_revenue_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Products ranked by revenue shortfall against the model's prediction."""
+def product_revenue_predictions(spark: SparkSession, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Products ranked by revenue shortfall against the model's prediction. The ranks are taken
+    from stored values, range by range, so each is given once however many ranges there are."""
     scored = _scored_products(spark, folder, "shortfalls").withColumn("residual", F.col("revenue") - F.col("prediction"))
     scored = scored.filter(F.col("residual").isNotNull() & ~F.isnan("residual"))
     # Revenue is a double sum whose last bits depend on row order, so products with
     # equal revenue could swap places; ranking on the residual rounded to 6 places
     # makes such ties fall to product_id.
     scored = scored.withColumn("_rank_key", F.round("residual", 6))
-    return global_row_number(scored, "_rank_key", [F.col("_rank_key"), F.col("product_id")], "shortfall_rank").drop("_rank_key")
+    return global_row_number(scored, "_rank_key", [F.col("_rank_key"), F.col("product_id")], "shortfall_rank",
+                             rows_per_bucket).drop("_rank_key")
 
 
 def monthly_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -761,18 +773,19 @@ def price_outliers_by_product(spark: SparkSession, folder: str, fence: float = 1
     """Lines whose unit price lies outside their product's usual range: below
     q1 - fence x IQR or above q3 + fence x IQR of the product's parsed prices, with
     the quartiles from a per-product quantile sketch (aggregated map-side, so the
-    hot product costs one sketch per task). Every
-    product is judged, however few its prices."""
+    hot product costs one sketch per task). Every product is judged, however few its
+    prices, and a hot product's lines meet its range in many tasks."""
     raw = _raw(spark, folder).select("src_file", "src_line", "product_id", "unit_price",
                                      parse.parse_number(F.col("unit_price"), allow_special=False).alias("price"))
     priced = raw.filter(F.col("product_id").isNotNull() & F.col("price").isNotNull())
-    bands = (priced.groupBy("product_id")
-             .agg(F.percentile_approx("price", [0.25, 0.75], 1000).alias("_q"))
-             .select("product_id", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
+    out = f"{run_dir(spark, 'price_outliers')}/ranges"
+    write_parquet(priced.groupBy("product_id")
+                  .agg(F.percentile_approx("price", [0.25, 0.75], 1000).alias("_q"), F.count(F.lit(1)).alias("_lines"))
+                  .select("product_id", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"), "_lines"), out)
     iqr = F.col("q3") - F.col("q1")
-    return (priced.join(bands, "product_id")
-                  .filter((F.col("price") < F.col("q1") - fence * iqr) | (F.col("price") > F.col("q3") + fence * iqr))
-                  .select("src_file", "src_line", "product_id", "unit_price", "q1", "q3"))
+    return (join_per_key(priced, read_parquet(spark, out), "product_id", "_lines", ["src_file", "src_line"])
+            .filter((F.col("price") < F.col("q1") - fence * iqr) | (F.col("price") > F.col("q3") + fence * iqr))
+            .select("src_file", "src_line", "product_id", "unit_price", "q1", "q3"))
 
 
 # ---------------------------------------------------------------- streams over stored tables
@@ -796,7 +809,7 @@ def streaming_daily_revenue_dedup(spark: SparkSession, folder: str) -> DataFrame
     base = run_dir(spark, "stream_daily")
     streams.daily_revenue_dedup_stream(spark, _table_files(folder, "raw_sales"), _raw(spark, folder).schema,
                                        f"{base}/checkpoint", f"{base}/table")
-    return streams.read_published(spark, f"{base}/table")
+    return streams.daily_revenue(spark, f"{base}/table")
 
 
 def streaming_request_scoring(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
+from ..functions import parse
 from ..operators import ml
 from ..operators import sales as S
 from ..operators.requests import parse_requests
-from ..plans.state import VersionedTable
+from ..plans.state import BatchTable, VersionedTable
 from ..sources.landing import file_text_records, parse_records
 
 # Files read per micro-batch: a landed file holds a few thousand lines, so batches
@@ -55,28 +56,62 @@ def category_revenue_stream(spark: SparkSession, source: str, schema: StructType
     return _finish(query, wait)
 
 
+SEEN_SCHEMA = StructType([
+    StructField("src_file", StringType()),
+    StructField("src_line", LongType()),
+    StructField("sale_date", DateType()),
+    StructField("category", StringType()),
+    StructField("total_amount", DoubleType()),
+    StructField("landing_day", DateType()),
+])
+DAILY_SCHEMA = StructType([
+    StructField("sale_date", DateType()),
+    StructField("category", StringType()),
+    StructField("revenue", DoubleType()),
+    StructField("lines", LongType()),
+])
+
+
+def _count_new_lines(root: str, late_days: int):
+    """foreachBatch writer that adds the revenue of lines never seen before.
+
+    Lines counted so far are kept by landing day. All deliveries of a line have one landing day,
+    so a batch is compared only with lines of the days that it holds."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = BatchTable(batch.sparkSession, f"{root}/seen", SEEN_SCHEMA)
+        lines = batch.transform(S.sale_date).transform(S.landing_day)
+        accepted = F.col("sale_date").isNull() | (F.datediff("landing_day", "sale_date") <= late_days)
+        lines = S.priced_lines(lines.filter(accepted)).dropDuplicates(["src_file", "src_line"])
+        days = [row[0] for row in batch.select(parse.calendar_day("ingested_at")).distinct().collect()]
+        known = seen.read(before=batch_id).filter(F.col("landing_day").isin(days)).select("src_file", "src_line")
+        new = seen.write(lines.join(known, ["src_file", "src_line"], "left_anti"), batch_id, ["landing_day"])
+        daily = new.groupBy("sale_date", "category").agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+        BatchTable(batch.sparkSession, f"{root}/daily", DAILY_SCHEMA).write(daily, batch_id)
+    return write
+
+
 def daily_revenue_dedup_stream(spark: SparkSession, source: str, schema: StructType, checkpoint: str, table: str,
                                late_days: int = 240,
                                files_per_batch: int | None = FILES_PER_BATCH, wait: bool = True) -> StreamingQuery:
-    """Daily category revenue over arriving lines, each (src_file, src_line)
-    counted once however often and in whatever order it arrives. The keys of all lines
-    seen are kept in the state store, spread over its partitions; nothing is dropped
-    for landing behind newer lines. Lines whose sale day is more than `late_days` before
-    their landing day are not accepted; lines without a readable sale day are."""
+    """Daily category revenue over arriving lines, each (src_file, src_line) counted once however
+    often and in whatever order it arrives. The stream itself keeps no state: lines counted so far
+    stand in a table by landing day, and old days are read again only when such lines arrive.
+    Lines whose sale day is more than `late_days` before their landing day are not accepted;
+    lines without a readable sale day are. Read the result with daily_revenue."""
     reader, path = _file_stream(spark, "parquet", source, schema, files_per_batch)
-    lines = reader.load(path).dropDuplicates(["src_file", "src_line"])
-    lines = lines.transform(S.sale_date).transform(S.landing_day)
-    accepted = lines.filter(F.col("sale_date").isNull()
-                            | (F.datediff("landing_day", "sale_date") <= late_days))
-    daily = (S.priced_lines(accepted).groupBy("sale_date", "category")
-             .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("lines")))
-    query = (daily.writeStream.outputMode("complete")
+    query = (reader.load(path).writeStream
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(_publish_table(table))
+             .foreachBatch(_count_new_lines(table, late_days))
              .trigger(availableNow=True).start())
     return _finish(query, wait)
 
 
+def daily_revenue(spark: SparkSession, table: str) -> DataFrame:
+    """Revenue and distinct lines per sale day and category that daily_revenue_dedup_stream has counted."""
+    return (BatchTable(spark, f"{table}/daily", DAILY_SCHEMA).read().groupBy("sale_date", "category")
+            .agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")))
+
+
 def request_scoring_stream(spark: SparkSession, source: str, schema: StructType, model_path: str, checkpoint: str,
                            sink: str, files_per_batch: int | None = FILES_PER_BATCH, wait: bool = True) -> StreamingQuery:
     """Score arriving requests with the saved model, loaded once when the query

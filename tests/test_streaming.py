@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from saleslake import queries as Q
+from saleslake.plans.state import BatchTable
 from saleslake.sources.files import read_table
 from saleslake.streaming import jobs
 
@@ -62,5 +63,16 @@ def test_daily_revenue_counts_late_and_repeated_lines_once(spark, scratch):
         batch = spark.createDataFrame(rows, schema).withColumn("ingested_at", F.col("landed").cast("timestamp_ntz")).drop("landed")
         batch.write.mode("append").parquet(inbox)
         jobs.daily_revenue_dedup_stream(spark, inbox, batch.schema, f"{scratch}/ckpt", f"{scratch}/table", files_per_batch=1)
-    got = {str(r.sale_date): (r.revenue, r.lines) for r in jobs.read_published(spark, f"{scratch}/table").collect()}
+    got = {str(r.sale_date): (r.revenue, r.lines) for r in jobs.daily_revenue(spark, f"{scratch}/table").collect()}
     assert got == {"2026-03-20": (4.0, 2), "2026-03-01": (2.0, 1), "2026-01-05": (2.0, 1)}
+    # A batch that is delivered again after a stop replaces its own part.
+    count = jobs._count_new_lines(f"{scratch}/again", 240)
+    for number in (0, 1, 1, 2, 2):
+        rows = spark.createDataFrame(arrivals[number], schema).withColumn("ingested_at", F.col("landed").cast("timestamp_ntz"))
+        count(rows, number)
+    assert {str(r.sale_date): (r.revenue, r.lines) for r in jobs.daily_revenue(spark, f"{scratch}/again").collect()} == got
+    # Of the lines seen before, only those of the batch's landing days are read.
+    parts = BatchTable(spark, f"{scratch}/table/seen", jobs.SEEN_SCHEMA).read().filter(F.col("landing_day") == "2026-01-05")
+    assert len(parts.inputFiles()) > 1 and parts.count() == 1
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(landing_day" in plan

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,32 @@ def test_drain_matches_sequential_cycles(spark, scratch):
     assert sorted((r.position, r.item_id, r.cycle) for r in again.collect()) == got
 
 
+def test_drain_in_many_buckets_equals_sequential_cycles(spark, scratch):
+    # Made-up backlogs in which every item is listed twice or more: next to, across and far from each other.
+    draw = np.random.default_rng(9)
+    crossed = [f"c{i + d}" for i in range(0, 80) for d in (1, 0)]
+    shuffled = [f"s{i}" for i in np.argsort(np.repeat(np.arange(60), 2) + draw.normal(0, 2, 120)) // 2]
+    runs = [f"r{i}" for i in range(30) for _ in range(draw.integers(2, 9))]
+    for n, ids in enumerate((crossed, shuffled, runs, crossed + runs + [None] * 5 + shuffled + crossed)):
+        rows = list(enumerate(ids))
+        backlog = spark.createDataFrame(rows, "position long, item_id string")
+        ledger = spark.createDataFrame([("c7",), ("r3",)], "item_id string")
+        log = jobs.drain_log(spark, f"{scratch}/taken{n}")
+        got = jobs.drain_backlog(spark, backlog, ledger, log, bucket_items=7).collect()
+        assert sorted((r.position, r.item_id, r.cycle) for r in got) == sorted(_brute_drain_any(rows, {"c7", "r3"}))
+
+
+def _brute_drain_any(rows, done):
+    out, cycle = [], 0
+    while True:
+        batch = [r for r in rows if r[1] not in done][:3]
+        if not batch:
+            return out
+        cycle += 1
+        out += [(*r, cycle) for r in batch]
+        done = done | {i for _, i in batch}
+
+
 def test_latest_completion_ties(spark):
     t = dt.datetime(2026, 5, 1)
     rows = [("7", "b", "x", "n", t, "feature/7"), ("7", "a", "x", "n", t, "feature/7"),
