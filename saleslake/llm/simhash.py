@@ -11,9 +11,10 @@ Golay code (see golay.py), so linked fingerprints share a key made of one exact
 near index of another, or of near indices of all three. Keys of 34 bits and more keep chance
 meetings rare, and every meeting is verified.
 
-A key that many near copies share is never expanded into all of its pairs. Its smallest and
-largest fingerprints are compared with the rest first; only fingerprints that are still in
-another component than the key's main one are then compared with the others of the key.
+All fingerprints of a key meet in one task, sorted. There each one that was reached is compared
+with those not reached yet, so many near copies of a text cost about as many comparisons as they
+are, and only the links that first reach a fingerprint are kept. Keys with more than KEY_MEMBERS
+fingerprints are settled by joins instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ MAX_BITS = 4
 HASH_SEED = 42
 KEYS_AT_A_TIME = 4096
 
+# Fingerprints of one key that a task holds (8 bytes each).
+KEY_MEMBERS = 1_000_000
+
 
 def fingerprint(text: str, shingle_words: int) -> int:
     """SimHash of the lower-cased (A-Z) text's word shingles, repeats included. A text with
@@ -100,32 +104,91 @@ def _differing(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) between distinct fingerprints that join exactly those within `max_bits`
-    differing bits, directly or through others."""
-    if not 0 <= max_bits <= MAX_BITS:
-        raise ValueError(f"keys are made for up to {MAX_BITS} differing bits")
-    spark = distinct.sparkSession
+def _reach(members: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links (a, b) that join all of `members` that are within `max_bits` bits, directly or through
+    others: for each member reached, one link to a member reached before."""
+    left = members
+    while len(left) > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            member = reached.pop()
+            near = np.bitwise_count(left ^ member) <= max_bits
+            if near.any():
+                found, left = left[near], left[~near]
+                yield np.full(len(found), member), found
+                reached.extend(found)
+
+
+def _links_by_key(keyed: DataFrame, max_bits: int, most: int) -> DataFrame:
+    """Links (a, b) between the fingerprints of each key; for a key with more than `most`, one row
+    with `key` alone."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_key, waiting = None, []  # the last key so far may go on in the next batch
+
+        def settle(key: int, members: np.ndarray) -> None:
+            if len(members) > most:
+                large.append(key)
+            else:
+                for a, b in _reach(members, max_bits):
+                    links[0].append(a)
+                    links[1].append(b)
+
+        def links_batch() -> pa.RecordBatch:
+            a, b = (np.concatenate([np.empty(0, np.uint64), *side]).view(np.int64) for side in links)
+            empty = np.zeros(len(large), np.int64)
+            missing = np.arange(len(a) + len(large)) >= len(a)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([a, empty]), mask=missing), pa.array(np.concatenate([b, empty]), mask=missing),
+                 pa.array(np.concatenate([np.zeros(len(a), np.int64), np.array(large, np.int64)]), mask=~missing)],
+                ["a", "b", "key"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            links, large = ([], []), []
+            keys, values = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            values = values.view(np.uint64)
+            starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
+            ends = np.append(starts[1:], len(keys))
+            if open_key == keys[0]:
+                # A key beyond the limit needs no more members to be known as such.
+                if sum(map(len, waiting)) <= most:
+                    waiting.append(values[:ends[0]])
+                starts, ends = starts[1:], ends[1:]
+            if len(starts):
+                if waiting:
+                    settle(open_key, np.concatenate(waiting))
+                open_key, waiting = int(keys[-1]), [values[starts[-1]:]]
+                starts, ends = starts[:-1], ends[:-1]
+                two = starts[ends - starts == 2]
+                two = two[np.bitwise_count(values[two] ^ values[two + 1]) <= max_bits]
+                links[0].append(values[two])
+                links[1].append(values[two + 1])
+                for i in np.flatnonzero(ends - starts > 2).tolist():
+                    settle(int(keys[starts[i]]), values[starts[i]:ends[i]])
+            yield links_batch()
+        if waiting:
+            links, large = ([], []), []
+            settle(open_key, np.concatenate(waiting))
+            yield links_batch()
+
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long, key long")
+
+
+def _links_of_large_keys(keyed: DataFrame, max_bits: int) -> DataFrame:
+    """Links between the fingerprints of keys too large for one task. The smallest and largest
+    fingerprint of a key are compared with the rest first; only fingerprints that are then still in
+    another component than the key's main one are compared with the others."""
+    spark = keyed.sparkSession
     base = run_dir(spark, "simhash")
-    shared = (_keyed(distinct).groupBy("key")
-              .agg(F.min("simhash").alias("low"), F.max("simhash").alias("high"), F.count("*").alias("n"))
-              .filter("low < high"))
-    shared.write.parquet(f"{base}/shared")
-    shared = spark.read.parquet(f"{base}/shared")
-    pairs = shared.filter(_differing("low", "high") <= max_bits).select(F.col("low").alias("a"), F.col("high").alias("b"))
-
-    # Keys of two fingerprints are settled; of the others, compare the ends with all members.
-    (_keyed(distinct).join(shared.filter("n > 2"), "key").select("key", "simhash", "low", "high")
-     .write.parquet(f"{base}/members"))
+    ends_of = keyed.groupBy("key").agg(F.min("simhash").alias("low"), F.max("simhash").alias("high"))
+    keyed.join(ends_of, "key").write.parquet(f"{base}/members")
     members = spark.read.parquet(f"{base}/members")
     ends = [members.filter((F.col("simhash") != F.col(end)) & (_differing("simhash", end) <= max_bits))
             .select(F.col("simhash").alias("a"), F.col(end).alias("b")) for end in ("low", "high")]
-    links = pairs.unionByName(ends[0]).unionByName(ends[1]).distinct()
-    links.write.parquet(f"{base}/links")
+    ends[0].unionByName(ends[1]).distinct().write.parquet(f"{base}/links")
     links = spark.read.parquet(f"{base}/links")
 
-    # What is left lies between components that meet in a key. The key's smallest component
-    # counts as its main one; any such pair has a side outside of it.
     found = connected_components(links).withColumnRenamed("node", "simhash")
     placed = (members.select("key", "simhash").join(found, "simhash", "left")
               .withColumn("component", F.coalesce("component", "simhash")))
@@ -139,6 +202,20 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return links.unionByName(late)
 
 
+def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, key_members: int = KEY_MEMBERS) -> DataFrame:
+    """Links (a, b) between distinct fingerprints that join exactly those within `max_bits`
+    differing bits, directly or through others."""
+    if not 0 <= max_bits <= MAX_BITS:
+        raise ValueError(f"keys are made for up to {MAX_BITS} differing bits")
+    path = f"{run_dir(distinct.sparkSession, 'simhash')}/links"
+    _links_by_key(_keyed(distinct), max_bits, key_members).distinct().write.parquet(path)
+    found = distinct.sparkSession.read.parquet(path)
+    links, large = found.filter("key IS NULL").select("a", "b"), found.filter("key IS NOT NULL").select("key")
+    if large.isEmpty():
+        return links
+    return links.unionByName(_links_of_large_keys(_keyed(distinct).join(large, "key"), max_bits))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS,
                     text: str = "text") -> DataFrame:
     """One row per row of `docs`: doc_id, simhash and component_id, the smallest doc_id that
