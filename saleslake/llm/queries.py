@@ -84,8 +84,7 @@ def _held_out() -> Column:
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The model fitted on the labelled documents that aren't held out."""
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    texts = _table(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.train(texts.join(labels.filter(~_held_out()), "doc_id"))
+    return toxicity.train(_table(spark, folder, "documents").select("doc_id", "text"), labels.filter(~_held_out()))
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .textcells import PieceCache, text_slices
 
-# Training texts per class at most, chosen by a hash of their ids, and their length in all.
+# Training texts per class, about, at most.
 SAMPLE_DOCS = 2000
 ORDER = 5
 DISCOUNT = 0.75
@@ -47,18 +47,16 @@ class _LetterRatios(dict):
 
 
 class SpellingModel:
-    """Log-likelihood ratios of words under the toxic and the ordinary model."""
+    """Log-likelihood ratios of words under the toxic and the ordinary model.
 
-    def __init__(self, toxic: Counter, ordinary: Counter, order: int = ORDER, discount: float = DISCOUNT):
+    `followed` tells behind how many different contexts each letter stands in the whole corpus."""
+
+    def __init__(self, toxic: Counter, ordinary: Counter, followed: dict[str, int], order: int = ORDER,
+                 discount: float = DISCOUNT):
         self.order, self.discount = order, discount
         self.counts = [self._grams(toxic), self._grams(ordinary)]
-        shared: dict[str, set[str]] = defaultdict(set)
-        for counts in self.counts:
-            for gram in counts[1]:
-                shared[gram[-1]].add(gram[:-1])
-        contexts = sum(map(len, shared.values())) + len(shared) + 1
-        # Shared continuation counts: in how many contexts a letter follows, in either class.
-        self.shared = {letter: (len(c) + 1) / contexts for letter, c in shared.items()}
+        contexts = sum(followed.values()) + len(followed) + 1
+        self.shared = {letter: (n + 1) / contexts for letter, n in followed.items()}
         self.unseen = 1 / contexts
         self._start_caches()
 
@@ -144,8 +142,8 @@ def _logistic(features: np.ndarray, labels: np.ndarray, steps: int = 60) -> np.n
 class ToxicityModel:
     """Two spelling models and the curve from their ratio to a probability."""
 
-    def __init__(self, texts: list[str], toxic: list[bool]):
-        labels = np.array(toxic, bool)
+    def __init__(self, texts: list[str], toxic: list[bool], followed: dict[str, int]):
+        labels, self._followed = np.array(toxic, bool), followed
         folds = np.arange(len(texts)) % 2 == 0
         # The curve is fitted on texts that the models it sees were not trained on.
         features = np.zeros((len(texts), 2))
@@ -155,12 +153,11 @@ class ToxicityModel:
         self.weights = _logistic(features, labels) if len(texts) else np.zeros(3)
         self.spelling = self._spelling(texts, labels)
 
-    @staticmethod
-    def _spelling(texts: list[str], labels: np.ndarray) -> SpellingModel:
+    def _spelling(self, texts: list[str], labels: np.ndarray) -> SpellingModel:
         words = [Counter(), Counter()]
         for text, toxic in zip(texts, labels.tolist()):
             words[0 if toxic else 1].update(set(_WORDS(text.lower())))
-        return SpellingModel(*words)
+        return SpellingModel(*words, self._followed)
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Probability that each text is toxic."""
@@ -168,15 +165,34 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic",
+def letter_contexts(docs: DataFrame, text: str = "text") -> dict[str, int]:
+    """Behind how many different pairs of letters each letter stands, over all texts. Only the
+    triples that occur are shuffled, and one number for each letter reaches the driver."""
+    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: set[str] = set()
+        for _, texts in text_slices(batches, text):
+            words = {word for t in texts for word in _WORDS(t.lower())}
+            found.update(marked[i:i + 3] for marked in map("^{}$".format, words) for i in range(len(marked) - 2))
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["triple"])
+
+    counts = docs.select(text).mapInArrow(triples, "triple string").distinct().groupBy(F.right("triple", F.lit(1))).count()
+    return dict(map(tuple, counts.collect()))
+
+
+def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
           sample_docs: int = SAMPLE_DOCS, sample_chars: int = 40_000) -> ToxicityModel:
-    """Fit on at most `sample_docs` texts of each class, those with the smallest hashes of their
-    doc_id, that have at most `sample_chars` characters. Rows without a label are left out."""
-    rows = labelled.filter(F.col(label).isNotNull() & (F.char_length(text) <= sample_chars))
-    parts = [rows.filter((F.col(label) == 1) == toxic).orderBy(F.xxhash64("doc_id"), "doc_id", text)
-             .limit(sample_docs).select(text, F.lit(toxic).alias("is_toxic")) for toxic in (True, False)]
-    sample = parts[0].unionByName(parts[1]).toPandas().sample(frac=1, random_state=7)
-    return ToxicityModel(sample[text].tolist(), sample["is_toxic"].tolist())
+    """Fit on about `sample_docs` labelled texts of each class at most, chosen by a hash of their
+    doc_id, that have at most `sample_chars` characters. `labels` has doc_id and the label; rows
+    without either are left out. The counts that both classes share come from all of `docs`."""
+    known = labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select(
+        "doc_id", (F.col(label) == 1).alias("is_toxic"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)).alias("draw"))
+    shares = {row.is_toxic: sample_docs / row["count"] for row in known.groupBy("is_toxic").count().collect()}
+    share = F.when(F.col("is_toxic"), shares.get(True, 1.0)).otherwise(shares.get(False, 1.0))
+    chosen = known.filter(F.col("draw") < share * (1 << 32))
+    # Some thousand ids, so the texts stay where they are and only the chosen ones move.
+    sample = (docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id").filter(F.char_length(text) <= sample_chars)
+              .select("draw", text, "is_toxic").toPandas().sort_values(["draw", text]))
+    return ToxicityModel(sample[text].tolist(), sample["is_toxic"].tolist(), letter_contexts(docs, text))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:

@@ -105,7 +105,8 @@ def test_toxicity_learns_stems(spark):
     plain = lambda n: " ".join("".join(draw.choice(list("abcdeilnorst"), 5)) for _ in range(n))
     rude = lambda: "vexum" + "".join(draw.choice(list("aeiou"), 2))  # an invented insult with many endings
     rows = [(i, plain(40) + (f" {rude()} {rude()}" if i % 2 else ""), i % 2) for i in range(600)]
-    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.drop("toxic"), table.drop("text"))
     new = [(i, plain(60) + (f" {rude()}xx {rude()}" if i % 2 else "")) for i in range(100)] + [(100, None), (102, "")]
     scored = toxicity.toxicity_scores(spark.createDataFrame(new, "doc_id long, text string"), model).collect()
     assert sum((r.score >= 0.7) == (r.doc_id % 2 == 1) for r in scored) >= 98
