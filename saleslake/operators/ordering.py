@@ -103,3 +103,22 @@ def global_row_number(df: DataFrame, lead_col: str, order_cols: list, alias: str
     return (b.join(offsets, "_bucket")
              .withColumn(alias, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
              .drop("_bucket", "_offset", "_lead"))
+
+
+def cut_points(df: DataFrame, column: str, parts: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> list:
+    """The parts - 1 values that cut a numeric column into equal parts: the k-th is the smallest
+    value with at least k / parts of all values at or below it. Exact for any size. Equal values
+    are counted before they are ordered, so a very frequent one is a single row. NULLs don't
+    count; an empty column has no cuts."""
+    counted = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    b, _ = _bucketed(counted, column, rows_per_bucket)
+    # One row per bucket.
+    totals = b.groupBy("_bucket").agg(F.sum("_n").alias("_in_bucket")).select(
+        "_bucket", F.sum("_in_bucket").over(Window.partitionBy()).alias("_total"),
+        (F.sum("_in_bucket").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
+         - F.col("_in_bucket")).alias("_before"))
+    within = Window.partitionBy("_bucket").orderBy(column).rowsBetween(Window.unboundedPreceding, 0)
+    upto = b.join(totals, "_bucket").withColumn("_upto", F.col("_before") + F.sum("_n").over(within))
+    cut_here = F.filter(F.sequence(F.lit(1), F.lit(parts - 1)), lambda k: (k * F.col("_total") <= parts * F.col("_upto"))
+                        & (k * F.col("_total") > parts * (F.col("_upto") - F.col("_n"))))
+    return [row[column] for row in upto.select(column, F.explode(cut_here).alias("_k")).orderBy("_k").collect()]

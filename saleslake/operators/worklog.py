@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.routing import label_by_keywords
@@ -98,3 +98,34 @@ def route_counts(pending_items: DataFrame) -> DataFrame:
     return (pending_items.transform(with_route)
                          .groupBy("route")
                          .agg(F.count(F.lit(1)).alias("pending"), F.min("position").alias("oldest_position")))
+
+
+def burndown(items: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per day and route: items opened, items closed, and items still open at the day's end.
+
+    Each distinct id is one item. It opens on the day it was first filed, has the route of its
+    first place in the backlog, and closes on the day of its first completion, but never before it
+    opens. Every route with items has a row for each day from the first opening to the last
+    change of any item."""
+    first = items.groupBy(id_text(F.col("item_id")).alias("_id")).agg(
+        F.to_date(F.min("created_at")).alias("_opens"), F.min(F.struct("position", "type"))["type"].alias("type"))
+    done = (ledger.filter(F.col("item_id").isNotNull()).groupBy(id_text(F.col("item_id")).alias("_id"))
+            .agg(F.to_date(F.min("completed_at")).alias("_done")))
+    closes = F.when(F.col("_done").isNotNull(), F.greatest("_opens", "_done"))
+    events = F.explode(F.array(F.struct(F.col("_opens").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+                               F.struct(closes.alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))))
+    changes = (first.join(done, "_id", "left").transform(with_route).select("route", events.alias("_event"))
+               .select("route", "_event.*").filter("day IS NOT NULL")
+               .groupBy("route", "day").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")))
+    # At most one row per route and calendar day from here on. Each row stands for the days up to
+    # the route's next change, the first one also for the days before it.
+    route, every = Window.partitionBy("route").orderBy("day"), Window.partitionBy()
+    spans = changes.withColumns({
+        "_from": F.when(F.lag("day").over(route).isNull(), F.min("day").over(every)).otherwise(F.col("day")),
+        "_to": F.coalesce(F.date_sub(F.lead("day").over(route), 1), F.max("day").over(every)),
+        "_open": F.sum(F.col("opened") - F.col("closed")).over(route)})
+    days = spans.withColumn("_day", F.explode(F.sequence("_from", "_to")))
+    changed = F.col("_day") == F.col("day")
+    return days.select(F.col("_day").alias("day"), "route", F.when(changed, F.col("opened")).otherwise(0).alias("opened"),
+                       F.when(changed, F.col("closed")).otherwise(0).alias("closed"),
+                       F.when(F.col("_day") >= F.col("day"), F.col("_open")).otherwise(0).alias("still_open"))

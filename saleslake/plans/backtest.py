@@ -2,43 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.regression import intercept_of, line_sums, merge_sums, slope_of
 from ..operators import ml
 from ..sources.files import read_parquet, write_parquet
 
-# What a month contributes to a fit: examples, means, and sums of squared and mixed deviations
-# from the means. Contributions merge without loss, so no example is read again for later months.
-_SUMS = "struct<n: double, x: double, y: double, xx: double, xy: double>"
-
-
-def _sums(x: Column, y: Column) -> Column:
-    n = F.count(F.lit(1)).cast("double")
-    return F.struct(n.alias("n"), F.avg(x).alias("x"), F.avg(y).alias("y"), (F.var_pop(x) * n).alias("xx"),
-                    (F.covar_pop(x, y) * n).alias("xy")).cast(_SUMS)
-
-
-def _merged(a: Column, b: Column) -> Column:
-    """The sums of two sets of examples together."""
-    n = a["n"] + b["n"]
-    dx, dy = b["x"] - a["x"], b["y"] - a["y"]
-    moved = a["n"] * b["n"] / n
-    return F.struct(n.alias("n"), (a["x"] + dx * b["n"] / n).alias("x"), (a["y"] + dy * b["n"] / n).alias("y"),
-                    (a["xx"] + b["xx"] + dx * dx * moved).alias("xx"), (a["xy"] + b["xy"] + dx * dy * moved).alias("xy")).cast(_SUMS)
-
-
 def models_by_month(examples: DataFrame, month: str, feature: str, label: str) -> DataFrame:
     """For every month but the first, the line label = slope x feature + intercept fitted by least
     squares on the examples of all earlier months: month, slope, intercept, train_rows.
 
     The examples are aggregated once, map-side; what follows has one row per month."""
-    monthly = examples.groupBy(month).agg(_sums(F.col(feature).cast("double"), F.col(label).cast("double")).alias("_own"))
+    monthly = examples.groupBy(month).agg(line_sums(F.col(feature).cast("double"), F.col(label).cast("double")).alias("_own"))
     earlier = F.collect_list("_own").over(Window.orderBy(month).rowsBetween(Window.unboundedPreceding, -1))
     fitted = (monthly.withColumn("_earlier", earlier).filter(F.size("_earlier") > 0)
-              .withColumn("_all", F.reduce(F.slice("_earlier", 2, 1 << 30), F.get("_earlier", F.lit(0)), _merged))
-              .withColumn("slope", F.when(F.col("_all.xx") == 0, F.lit(0.0)).otherwise(F.try_divide("_all.xy", "_all.xx"))))
-    return fitted.select(month, "slope", (F.col("_all.y") - F.col("slope") * F.col("_all.x")).alias("intercept"),
+              .withColumn("_all", merge_sums(F.col("_earlier"))).withColumn("slope", slope_of(F.col("_all"))))
+    return fitted.select(month, "slope", intercept_of(F.col("_all"), F.col("slope")).alias("intercept"),
                          F.col("_all.n").cast("bigint").alias("train_rows"))
 
 

@@ -22,6 +22,8 @@ from .operators import quality as QC
 from .operators import requests as RQ
 from .operators import sales as S
 from .operators import worklog as WL
+from .operators.drift import drift_by_month
+from .operators.forecast import demand_forecast, expected_totals, landed_by_delay
 from .operators.ordering import ROWS_PER_BUCKET, global_row_number
 from .operators.skew import join_per_key
 from .operators.trends import daily_anomalies
@@ -30,7 +32,9 @@ from .plans import incremental
 from .plans import models
 from .plans import worklog as work_jobs
 from .plans.backtest import monthly_backtest
+from .plans.comparison import compare_models
 from .plans.dashboard import any_table_chart, revenue_chart
+from .plans.products import build_product_master
 from .plans.refresh import refresh
 from .plans.state import VersionedTable
 from .sources import landing as LD
@@ -81,6 +85,13 @@ def clean_sales_table(spark: SparkSession, folder: str) -> DataFrame:
         "quantity", "unit_price", "total_amount")
 
 
+def product_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per real product, however its id is written, with its prevailing name and category.
+    A table of all written ids with their product is stored beside it."""
+    master = build_product_master(spark, _raw(spark, folder), run_dir(spark, "product_master"))
+    return master.select("product_key", "product_name", "category", "written_ids", "lines", "first_sale", "last_sale")
+
+
 # ---------------------------------------------------------------- the ETL and its outputs
 
 def _etl_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -423,6 +434,11 @@ def backlog_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     return WL.route_counts(WL.pending(_backlog(spark, folder), _ledger(spark, folder)))
 
 
+def backlog_burndown(spark: SparkSession, folder: str) -> DataFrame:
+    """Work opened, closed and still open per day and route."""
+    return WL.burndown(_backlog(spark, folder), _ledger(spark, folder))
+
+
 # ---------------------------------------------------------------- data checks
 
 DEFAULT_SUITE = "raw_sales_landed"
@@ -560,6 +576,22 @@ def monthly_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_backtest(spark, examples, "month", "units", "revenue", run_dir(spark, "monthly_backtest"))
 
 
+def compare_revenue_models(spark: SparkSession, folder: str) -> DataFrame:
+    """One-feature models of product revenue, compared by cross-validation. A fold holds the
+    products whose id ends in the same character."""
+    # Summed per day first: distinct days are then counted without a list of days per product.
+    daily = (_priced(spark, folder).filter(F.col("product_id").isNotNull()).transform(S.sale_date)
+             .groupBy("product_id", "sale_date")
+             .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"), F.sum("unit_price").alias("_price"),
+                  F.count("unit_price").alias("_prices"), F.sum("total_amount").alias("revenue")))
+    products = daily.groupBy("product_id").agg(
+        F.sum("units").alias("units"), F.sum("lines").alias("lines"),
+        F.try_divide(F.sum("_price"), F.sum("_prices")).alias("mean_price"), F.count("sale_date").alias("sale_days"),
+        F.sum("revenue").alias("revenue"))
+    return compare_models(spark, products, ["units", "lines", "mean_price", "sale_days"], "revenue",
+                          F.substring("product_id", -1, 1), run_dir(spark, "model_comparison"))
+
+
 def _category_model(spark: SparkSession, folder: str, base: str) -> DataFrame:
     revenue = etl.sales_etl(spark, f"{folder.rstrip('/')}/raw_sales.parquet", f"{base}/category_revenue",
                             fmt="parquet", preview_rows=0)
@@ -595,6 +627,14 @@ def request_parse(spark: SparkSession, folder: str) -> DataFrame:
     return RQ.parse_requests(_requests(spark, folder)).select("request_id", "client_id", "revenue", "status")
 
 
+def scoring_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's requested revenues have drifted from those of the first month."""
+    out = f"{run_dir(spark, 'scoring_drift')}/values"
+    write_parquet(RQ.parse_requests(_requests(spark, folder)).select(
+        F.trunc(parse.calendar_day("received_at"), "month").alias("month"), "revenue"), out)
+    return drift_by_month(read_parquet(spark, out))
+
+
 def request_retries(spark: SparkSession, folder: str) -> DataFrame:
     return RQ.retries(_requests(spark, folder))
 
@@ -788,6 +828,29 @@ def price_outliers_by_product(spark: SparkSession, folder: str, fence: float = 1
             .select("src_file", "src_line", "product_id", "unit_price", "q1", "q3"))
 
 
+# ---------------------------------------------------------------- forecasts
+
+def _landing_days(spark: SparkSession, folder: str) -> tuple[dt.date | None, dt.date | None]:
+    """First and last calendar day on which lines landed."""
+    day = parse.calendar_day("ingested_at")
+    return tuple(_raw(spark, folder).agg(F.min(day), F.max(day)).first())
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's units in the coming week, forecast from its own weekly history."""
+    lines = S.clean_lines(_raw(spark, folder), keep=["ingested_at"]).transform(S.landing_day)
+    return demand_forecast(lines, _landing_days(spark, folder)[1])
+
+
+def expected_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """What recent sale months will bring per category once their late lines have landed."""
+    base = run_dir(spark, "expected_revenue")
+    write_parquet(S.clean_lines(_raw(spark, folder), keep=["ingested_at"]), f"{base}/lines")
+    lines = S.fill_category(read_parquet(spark, f"{base}/lines")).transform(S.landing_day)
+    write_parquet(landed_by_delay(lines, *_landing_days(spark, folder)), f"{base}/landed")
+    return expected_totals(read_parquet(spark, f"{base}/landed"))
+
+
 # ---------------------------------------------------------------- streams over stored tables
 
 def _table_files(folder: str, name: str) -> str:

@@ -462,6 +462,88 @@ UNION ALL SELECT 'score', count(*), count(*) FILTER (status = 'ok'), true FROM (
 UNION ALL SELECT 'chart', rows, charted, true FROM c"""
 
 
+PRODUCT_MASTER = f"""WITH lines AS (
+  SELECT DISTINCT ON (src_file, src_line) product_id, replace(upper({_clean('product_id')}), '-', '') AS k,
+    {_clean('product_name')} AS product_name, lower({_clean('category')}) AS category, {SALE_DATE} AS day FROM raw_sales),
+keyed AS (SELECT * EXCLUDE (k), CASE WHEN regexp_full_match(k, 'P[0-9]+')
+    THEN 'P' || lpad(ltrim(k[2:], '0'), CAST(greatest(5, length(ltrim(k[2:], '0'))) AS INTEGER), '0') ELSE k END AS product_key
+  FROM lines WHERE k <> ''),
+names AS (SELECT product_key, product_name FROM keyed WHERE product_name IS NOT NULL GROUP BY product_key, product_name
+  QUALIFY row_number() OVER (PARTITION BY product_key ORDER BY count(*) DESC, product_name) = 1),
+categories AS (SELECT product_key, category FROM keyed WHERE category IS NOT NULL GROUP BY product_key, category
+  QUALIFY row_number() OVER (PARTITION BY product_key ORDER BY count(*) DESC, category) = 1)
+SELECT product_key, any_value(n.product_name) AS product_name, any_value(c.category) AS category,
+  count(DISTINCT product_id) AS written_ids, count(*) AS lines, min(day) AS first_sale, max(day) AS last_sale
+FROM keyed LEFT JOIN names n USING (product_key) LEFT JOIN categories c USING (product_key) GROUP BY product_key"""
+
+
+_LANDED_LINES = f"""(SELECT * FROM ({CLEAN_SALES_TABLE})
+  JOIN (SELECT DISTINCT src_file, src_line, CAST(ingested_at AS DATE) AS landing_day FROM raw_sales) USING (src_file, src_line))"""
+
+EXPECTED_MONTHLY_REVENUE = f"""WITH span AS (SELECT date_trunc('month', min(ingested_at)) AS f, date_trunc('month', max(ingested_at)) AS l FROM raw_sales),
+lines AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS s, category, total_amount AS x, landing_day,
+    date_diff('month', sale_date, l) AS age
+  FROM {_LANDED_LINES}, span WHERE isfinite(total_amount) AND date_trunc('month', sale_date) BETWEEN f AND l),
+delays AS (SELECT unnest(range(0, date_diff('month', f, l))) AS d FROM span),
+growth AS (SELECT d, sum(x) FILTER (date_diff('month', s, landing_day) <= d + 1) AS after,
+    coalesce(sum(x) FILTER (date_diff('month', s, landing_day) <= d), 0) AS before
+  FROM delays JOIN lines ON d + 1 <= age GROUP BY d),
+totals AS (SELECT s, category, age, sum(x) AS landed FROM lines GROUP BY ALL)
+SELECT s AS sale_month, category, landed,
+  landed * coalesce((SELECT product(CASE WHEN before = 0 THEN 1 ELSE after / before END) FROM growth WHERE d >= age), 1) AS expected
+FROM totals"""
+
+PRODUCT_DEMAND_FORECAST = f"""WITH RECURSIVE last AS (SELECT max(CAST(ingested_at AS DATE)) AS day FROM raw_sales),
+weekly AS (SELECT product_id, (day - landing_day) // 7 AS age, sum(quantity) AS u
+  FROM {_LANDED_LINES}, last WHERE product_id IS NOT NULL GROUP BY ALL),
+products AS (SELECT product_id, max(age) + 1 AS weeks, sum(u) AS units FROM weekly GROUP BY 1),
+history AS (SELECT product_id, list(coalesce(u, 0)::DOUBLE ORDER BY age DESC) AS u
+  FROM (SELECT product_id, unnest(range(0, weeks)) AS age FROM products) LEFT JOIN weekly USING (product_id, age) GROUP BY 1),
+smoothed AS (
+  SELECT product_id, a / 10 AS a, 0 AS t, units / weeks AS level, 0.0::DOUBLE AS error FROM products, range(1, 10) r(a)
+  UNION ALL
+  SELECT product_id, a, t + 1, a * u[t + 1] + (1 - a) * level, error + (u[t + 1] - level) ** 2
+  FROM smoothed JOIN history USING (product_id) WHERE t < len(u))
+SELECT product_id, weeks, CAST(units AS BIGINT) AS units, level AS forecast FROM smoothed JOIN products USING (product_id)
+WHERE t = weeks QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY error, a) = 1"""
+
+COMPARE_REVENUE_MODELS = f"""WITH products AS (SELECT product_id, right(product_id, 1) AS fold, sum(quantity)::DOUBLE AS units,
+    count(*)::DOUBLE AS lines, avg(unit_price) AS mean_price, count(DISTINCT {SALE_DATE})::DOUBLE AS sale_days, sum(total_amount) AS y
+  FROM {priced()} WHERE product_id IS NOT NULL GROUP BY 1),
+examples AS (UNPIVOT (SELECT * FROM products WHERE y IS NOT NULL AND NOT isnan(y))
+  ON units, lines, mean_price, sale_days INTO NAME feature VALUE x),
+fits AS (SELECT f.feature, f.fold, coalesce(regr_slope(y, x), 0) AS slope, coalesce(regr_intercept(y, x), avg(y)) AS intercept
+  FROM (SELECT DISTINCT feature, fold FROM examples) f JOIN examples e ON e.feature = f.feature AND e.fold <> f.fold GROUP BY 1, 2),
+errors AS (SELECT feature, sum((y - slope * x - intercept) ** 2) AS error FROM examples JOIN fits USING (feature, fold) GROUP BY 1),
+whole AS (SELECT feature, coalesce(regr_slope(y, x), 0) AS slope, coalesce(regr_intercept(y, x), avg(y)) AS intercept,
+    var_pop(y) * count(*) AS total FROM examples GROUP BY 1),
+scored AS (SELECT feature, 1 - error / nullif(total, 0) AS r2, slope, intercept FROM whole LEFT JOIN errors USING (feature))
+SELECT feature, r2, r2 IS NOT NULL AND row_number() OVER (ORDER BY r2 DESC NULLS LAST, feature) = 1 AS best, slope, intercept FROM scored"""
+
+SCORING_DRIFT_BY_MONTH = f"""WITH requests AS (SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, p.revenue AS v
+  FROM ({REQUEST_PARSE}) p JOIN score_requests USING (request_id)),
+base AS (SELECT v FROM requests WHERE v IS NOT NULL AND month = (SELECT min(month) FROM requests WHERE v IS NOT NULL)),
+ranked AS (SELECT v, row_number() OVER (ORDER BY v) AS i, count(*) OVER () AS n FROM base),
+edges AS (SELECT k, min(v) AS edge FROM ranked, range(1, 10) r(k) WHERE 10 * i >= k * n GROUP BY k),
+binned AS (SELECT month, v, (SELECT count(*) FROM edges WHERE edge < v) AS bin FROM requests),
+months AS (SELECT month, count(*) AS requests, count(*) FILTER (v IS NULL) AS invalid, count(v) AS n FROM binned GROUP BY 1),
+shares AS (SELECT m.month, b.bin, (count(x.v) + 0.5) / (any_value(n) + 5) AS share
+  FROM months m CROSS JOIN range(0, 10) b(bin) LEFT JOIN binned x ON x.month = m.month AND x.bin = b.bin AND x.v IS NOT NULL
+  WHERE n > 0 GROUP BY 1, 2),
+drifts AS (SELECT s.month, sum((s.share - b.share) * ln(s.share / b.share)) AS drift
+  FROM shares s JOIN shares b ON s.bin = b.bin AND b.month = (SELECT min(month) FROM shares) GROUP BY 1)
+SELECT month, requests, invalid, drift FROM months LEFT JOIN drifts USING (month)"""
+
+BACKLOG_BURNDOWN = f"""WITH items AS (SELECT item_id, CAST(min(created_at) AS DATE) AS opens, {route("arg_min(coalesce(type, ''), position)")} AS route
+  FROM backlog GROUP BY 1),
+done AS (SELECT item_id, CAST(min(completed_at) AS DATE) AS day FROM ledger GROUP BY 1),
+lives AS (SELECT route, opens, CASE WHEN day IS NOT NULL THEN greatest(opens, day) END AS closes FROM items LEFT JOIN done USING (item_id)),
+days AS (SELECT CAST(unnest(generate_series(min(opens), greatest(max(opens), max(closes)), INTERVAL 1 DAY)) AS DATE) AS day FROM lives)
+SELECT day, route, count(*) FILTER (opens = day) AS opened, count(*) FILTER (closes = day) AS closed,
+  count(*) FILTER (opens <= day AND (closes IS NULL OR closes > day)) AS still_open
+FROM days CROSS JOIN lives GROUP BY day, route"""
+
+
 def by_query() -> dict[str, str]:
     """Result SQL keyed by report name."""
     return {name.lower(): text for name, text in globals().items()
