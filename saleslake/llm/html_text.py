@@ -24,8 +24,16 @@ DROPPED = RAW | frozenset(("nav", "footer", "aside", "button", "select", "head",
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr img".split())
 PROSE = frozenset(("p", "pre", "blockquote", "td", "li", "h1", "h2", "h3", "h4", "h5", "h6", "dd", "dt", "figcaption"))
-LISTED = frozenset(("li", "td", "dd", "dt"))
+HEADLINES = frozenset(("h1", "h2"))
 ARTICLES = frozenset(("article", "main"))
+PAGE = frozenset(("", "html", "body"))
+# Elements that often hold a part of an article beside its paragraphs.
+PARTS = frozenset("section ul ol dl table figure".split())
+# A part belongs to the article with at least this share of the best container's score, a
+# paragraph of its own with this many letters.
+CLOSE = 0.2
+PARAGRAPH = 80
+LEGAL = re.compile(r"\s*(?:©|\(c\)\s|copyright\b|all rights reserved)", re.I)
 # Starting one of these ends an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                            "main menu nav ol p pre section table ul".split())
@@ -217,50 +225,79 @@ def _text_of(top: Element) -> str:
     return _SPACE.sub(" ", html.unescape("".join(out))).strip()
 
 
-def _common(one: Element, other: Element) -> Element:
-    """The lowest element that holds both."""
-    above = set()
-    while one is not None:
-        above.add(id(one))
-        one = one.parent
-    while id(other) not in above:
-        other = other.parent
-    return other
+def _is_notice(part: Element | str) -> bool:
+    """Whether a short part is a legal notice, as footers hold it."""
+    text = part if isinstance(part, str) else _text_of(part) if part.chars < 300 else ""
+    return LEGAL.match(html.unescape(text)) is not None
 
 
-def _has_text(node: Element) -> bool:
-    """Whether a text stands directly in the element and is more than an entry of a link list."""
-    if not any(isinstance(p, str) and p.strip() for p in node.parts):
+def _few_links(part: Element, most: float) -> bool:
+    return part.linked <= most * part.chars
+
+
+def _stands_with(part: Element | str, best_score: float) -> bool:
+    """Whether a part beside the article, or directly in the body, belongs to the article by its own merit."""
+    if _is_notice(part):
         return False
-    linked = False
-    while node.tag in INLINE:
-        linked = linked or node.tag == "a"
-        node = node.parent
-    return not linked or (node.tag in PROSE and node.tag not in LISTED)
-
-
-def _whole(best: Element, nodes: list[Element]) -> Element:
-    """The element that holds the whole article around its best container: what holds all article
-    and main elements if it stands in one, else what holds all texts of the page."""
-    node = best
-    while node is not None and node.tag not in ARTICLES:
-        node = node.parent
-    if node is not None:
-        held = [n for n in nodes if n.tag in ARTICLES and n.chars > n.linked]
-    else:
-        held = [n for n in nodes if _has_text(n)]
-    # The first and the last in page order have the same lowest common element as all of them.
-    whole = node or best
-    for end in held[:1] + held[-1:]:
-        whole = _common(whole, end)
-    while whole.tag in INLINE or whole.tag in PROSE:
-        whole = whole.parent
-    return whole
+    if isinstance(part, str):
+        return len(part.strip()) >= PARAGRAPH
+    while part.tag not in PARTS:  # a wrapper stands for the one part in it
+        held = [p for p in part.parts if not isinstance(p, str) or p.strip()]
+        if len(held) != 1 or isinstance(held[0], str) or held[0].tag not in PARTS:
+            break
+        part = held[0]
+    if part.tag in ARTICLES or part.tag in PARTS:
+        return part.linked == 0 or (_few_links(part, 0.25) and part.score >= CLOSE * best_score)
+    return _few_links(part, 0.25) and (part.score >= CLOSE * best_score or (part.tag in PROSE and part.chars >= PARAGRAPH))
+
+
+def _cut_out(best: Element, nodes: list[Element]) -> Element:
+    """Leave only the article around its best container in the tree, and return its top.
+
+    The article reaches up to the article or main element around the container or, without one,
+    to the lowest element that holds a headline too. An article element is kept whole. Elsewhere
+    parts with many links and legal notices go. Beyond that edge, and directly in the body, each
+    part is judged by its own score and links."""
+    headed: set[int] = set()
+    for node in reversed(nodes):
+        if node.tag in HEADLINES or id(node) in headed:
+            headed.update((id(node), id(node.parent)))
+    line = [best]
+    while line[-1].parent is not None:
+        line.append(line[-1].parent)
+    edge = next((n for n in line if n.tag in ARTICLES), None) or next(
+        (n for n in line if id(n) in headed and n.tag not in PAGE), best)
+    whole = edge.tag == "article"
+    for node in nodes:  # teasers of other articles
+        if node.tag == "article" and node.linked and node.score < CLOSE * best.score and node not in line:
+            node.dropped = True
+    if best.tag in PAGE:
+        if best.score:
+            best.parts = [p for p in best.parts if _stands_with(p, best.score) or (
+                not _is_notice(p) and (isinstance(p, str) or id(p) in headed or (
+                    (p.tag in PROSE or p.tag in INLINE) and _few_links(p, 0.5))))]
+        return best
+    inside, has_headline = edge is not best, id(edge) in headed
+    for node, above in zip(line, line[1:]):
+        before, kept = True, []
+        for part in above.parts:
+            if part is node:
+                before, keep = False, True
+            elif inside:
+                keep = whole or (not _is_notice(part) and (isinstance(part, str) or _few_links(part, 0.5)))
+            else:
+                title = before and not has_headline and not whole and isinstance(part, Element) and id(part) in headed
+                keep = (title and part.chars < 300 and _few_links(part, 0.5)) or _stands_with(part, best.score)
+            if keep:
+                kept.append(part)
+        above.parts = kept
+        inside = inside and above is not edge
+    return line[-1]
 
 
 def main_text(page: str) -> str:
     """The article of a page as plain text; empty if the page has no text of its own."""
-    return _text_of(_whole(*_best(parse(page)))) if page else ""
+    return _text_of(_cut_out(*_best(parse(page)))) if page else ""
 
 
 def extract_text(pages: DataFrame, markup: str = "html", text: str = "text") -> DataFrame:
