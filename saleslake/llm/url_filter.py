@@ -4,9 +4,9 @@ Host names often run words together. A unigram model splits them: of all ways to
 into words, the Viterbi search takes the most probable one. Word counts come from paths and
 hyphenated hosts, whose words stand apart; a host written as one run of letters is no word. The
 counts stay in a table, joined with all pieces of each host. Multinomial naive Bayes then scores
-the words of host and path. It is trained on URLs of the table: those with a word of
-BLOCKED_TOPICS stand for unwanted pages, the others for wanted ones, and it carries what it
-learns over to the words that go along with them.
+the words of host and path. The words of GIVEN say from the start how much they speak for an
+unwanted page. All URLs of the table then teach the classifier which other words go along with
+those pages.
 """
 
 from __future__ import annotations
@@ -30,17 +30,27 @@ RULES = (
     ("com", "/de/", "block"),
 )
 
-# Words of topics that training data should not hold: gambling, drugs sold by mail, adult
-# content, advertising and spam.
-BLOCKED_TOPICS = frozenset("""casino poker bet bets betting gambling jackpot slots lottery roulette
-    pills viagra cialis pharmacy steroids adult porn xxx sex nude escort ads adserver track tracker
-    banner popup spam malware phishing warez torrent keygen crack""".split())
-COMMON_WORDS = frozenset("""free win cheap best online shop store news blog mail web site farm home the and
-    for with my your world live play game games money loan loans deal deals""".split())
+# What single words say about unwanted pages (gambling, drugs sold by mail, adult content,
+# advertising, piracy), as logarithms of how much likelier they are there. Clear words are enough
+# alone; doubtful ones also stand on ordinary pages and need another word beside them.
+CLEAR = frozenset("""casino poker gambling jackpot roulette viagra cialis porn xxx ads adserver malware phishing
+    warez torrent keygen""".split())
+DOUBTFUL = frozenset("bet bets betting slots lottery pills pharmacy steroids adult sex nude escort spam".split())
+FAINT = frozenset("""track tracker banner popup crack free win cheap best online shop deal deals money loan loans
+    game games play live""".split())
+GIVEN = {**dict.fromkeys(CLEAR, 6.0), **dict.fromkeys(DOUBTFUL, 2.5), **dict.fromkeys(FAINT, 1.0)}
+# How much likelier a page is wanted than not, as a logarithm, before its words are seen; more
+# where fewer of the table's pages are unwanted.
+PRIOR = 3.0
+# Words that may stand in host names although no path shows them.
+COMMON_WORDS = frozenset("""store news blog mail web site farm home the and for with my your world field""".split())
 
 TOKENS = r"[^a-z]+"
 MAX_WORD = 20
-SAMPLE_URLS = 20_000
+# Occurrences that a word needs, over all URLs, to count as much as its class does.
+SMOOTHING = 50.0
+# A word is hot above this share of all occurrences, so there are at most 1000 of them.
+HOT_SHARE = 0.001
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -88,7 +98,7 @@ def word_counts(urls: DataFrame) -> DataFrame:
 def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
     """Add to each distinct host its words, split where they run together."""
     usual, total = counts.agg(F.coalesce(F.max("n"), F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    given = BLOCKED_TOPICS | COMMON_WORDS
+    given = GIVEN.keys() | COMMON_WORDS
     total += usual * len(given)
 
     @F.pandas_udf("array<string>")
@@ -122,34 +132,48 @@ def url_words(urls: DataFrame) -> DataFrame:
     return urls.sparkSession.read.parquet(f"{base}/urls")
 
 
-def _topical(words: Column) -> Column:
-    return F.arrays_overlap(words, F.array(*map(F.lit, sorted(BLOCKED_TOPICS))))
+def _evidence(words: Column) -> Column:
+    """Sum of what the words of GIVEN say."""
+    given = F.create_map(*(F.lit(x) for pair in GIVEN.items() for x in pair))
+    return F.reduce(words, F.lit(0.0), lambda total, word: total + F.coalesce(F.try_element_at(given, word), F.lit(0.0)))
 
 
-def word_weights(urls: DataFrame, sample_urls: int = SAMPLE_URLS) -> dict[str, float]:
-    """Weight of each word for an unwanted page, from `sample_urls` URLs chosen by hash. Both
-    kinds of page count as equally likely beforehand."""
-    sample = (urls.orderBy(F.xxhash64("host", "path"), "host", "path").limit(sample_urls)
-                  .select("words", _topical(F.col("words")).alias("bad")))
-    known = [Counter(BLOCKED_TOPICS), Counter(COMMON_WORDS)]
-    for row in sample.collect():
-        known[0 if row["bad"] else 1].update(row["words"])
-    vocabulary = len(known[0] | known[1]) + 1
-    sizes = [sum(c.values()) + vocabulary for c in known]
-    return {w: math.log((known[0][w] + 1) / (known[1][w] + 1)) + math.log(sizes[1] / sizes[0])
-            for w in known[0].keys() | known[1].keys()}
+def _log_odds(share: float) -> float:
+    return math.log(share / (1 - share))
 
 
-def blocked_urls(urls: DataFrame) -> DataFrame:
-    """The (host, path) rows whose words speak for an unwanted page."""
-    words = url_words(urls)
-    shared = urls.sparkSession.sparkContext.broadcast(word_weights(words))
+def word_weights(occurrences: DataFrame, bad_share: float) -> DataFrame:
+    """For each word: its number `n` of occurrences, and as `weight` how much likelier it is on
+    unwanted pages, as a logarithm, from rows of `word` and `bad`. Both classes are smoothed in
+    proportion to their size, so an unseen word would weigh nothing."""
+    usual = SMOOTHING * bad_share
+    odds = (F.col("_bad") + usual) / (F.col("n") - F.col("_bad") + SMOOTHING - usual)
+    return (occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("_bad"))
+            .select("word", "n", (F.ln(odds) - _log_odds(bad_share)).alias("weight")))
 
-    @F.pandas_udf("boolean")
-    def blocks(found: pd.Series) -> pd.Series:
-        return pd.Series([sum(shared.value.get(w, 0.0) for w in ws) > 0 for ws in found], dtype=bool)
 
-    return words.filter(blocks("words")).select("host", "path")
+def blocked_urls(urls: DataFrame) -> DataFrame:
+    """The (host, path) rows whose words speak for an unwanted page.
+
+    URLs that the words of GIVEN speak against are blocked, and teach the classifier what the other
+    words of such pages are. All distinct URLs are counted. Of the words' weights only the hot
+    ones are broadcast, so that no task gets all URLs of a frequent word."""
+    spark, base = urls.sparkSession, run_dir(urls.sparkSession, "url_weights")
+    marked = url_words(urls).withColumn("_given", _evidence(F.col("words")))
+    marked = marked.withColumn("bad", F.col("_given") > PRIOR)
+    occurrences = (marked.select("host", "path", "bad", F.explode("words").alias("word"))
+                   .filter(~F.col("word").isin(sorted(GIVEN))))
+    total, bad = occurrences.agg(F.count(F.lit(1)), F.count_if("bad")).first()
+    share = (bad + 1) / (total + 2)
+    word_weights(occurrences, share).write.parquet(f"{base}/weights")
+    weights = spark.read.parquet(f"{base}/weights")
+    hot = weights.filter(F.col("n") > HOT_SHARE * total).select("word", F.col("weight").alias("_hot"))
+    spread = occurrences.join(F.broadcast(hot), "word", "left")
+    weighed = (spread.filter("_hot IS NOT NULL").select("host", "path", F.col("_hot").alias("weight"))
+               .union(spread.filter("_hot IS NULL").join(weights, "word").select("host", "path", "weight")))
+    learned = weighed.groupBy("host", "path").agg(F.sum("weight").alias("_learned"))
+    score = F.col("_given") + F.coalesce("_learned", F.lit(0.0)) + min(-PRIOR, _log_odds(share))
+    return (marked.join(learned, ["host", "path"], "left").filter(F.col("bad") | (score > 0)).select("host", "path"))
 
 
 def filter_urls(pages: DataFrame, url: str = "url", rules=RULES) -> DataFrame:
@@ -158,9 +182,11 @@ def filter_urls(pages: DataFrame, url: str = "url", rules=RULES) -> DataFrame:
     against."""
     host, path = url_parts(F.col(url))
     parts = pages.drop(*({"host", "path", "rule", "verdict"} - {url})).withColumns({"host": host, "path": path})
-    blocked = blocked_urls(parts.select("host", "path")).withColumn("_blocks", F.lit(True))
+    flag = "_blocks"
+    while flag in parts.columns:
+        flag = f"_{flag}"
+    blocked = blocked_urls(parts.select("host", "path")).withColumn(flag, F.lit(True))
     rule, verdict = rule_of(F.col("host"), F.col("path"), rules)
-    return (parts.join(blocked, ["host", "path"], "left").select(*parts.columns, "_blocks")
-                 .withColumns({"rule": rule, "_says": verdict})
-                 .withColumn("verdict", F.coalesce("_says", F.when(F.col("_blocks"), "block").otherwise("allow")))
-                 .drop("_says", "_blocks"))
+    return (parts.join(blocked, ["host", "path"], "left")
+                 .select(*(F.col(f"`{c}`") for c in parts.columns), rule.alias("rule"),
+                         F.coalesce(verdict, F.when(F.col(flag), "block").otherwise("allow")).alias("verdict")))

@@ -91,6 +91,21 @@ def test_url_rules_and_words(spark):
         ("alphabet.example.net", None, "allow")]
 
 
+def test_doubtful_words_need_company(spark):
+    allowed = ["sex-education-for-parents", "crack-repair-in-concrete", "banner-history"]
+    urls = [(f"http://a.example.net/{p}", "allow") for p in allowed] + [
+        ("http://trackandfield.example.net/", "allow"), ("http://a.example.net/cheap-pills", "block"),
+        ("http://a.example.net/jackpot", "block")]
+    # Made-up words: "zorvex" stands beside clear words in many URLs, "plimty" on ordinary pages too.
+    urls += [(f"http://h{chr(97 + i)}.example.net/zorvex-plimty-casino/{i}", "block") for i in range(25)] * 8
+    urls += [(f"http://a.example.net/plimty/{i}", "allow") for i in range(200)]
+    table = spark.createDataFrame([(u, v, 7) for u, v in urls], "url string, want string, _blocks int")
+    rows = filter_urls(table).collect()
+    assert len(rows) == len(urls) and all(r._blocks == 7 for r in rows)
+    assert [(r.url, r.verdict) for r in rows if r.verdict != r.want] == []
+    assert filter_urls(table.limit(0)).count() == 0
+
+
 def test_rare_words_split_hosts_of_large_tables(spark):
     # More distinct words than one machine would want to hold, each more frequent than the word of the host.
     letters = F.translate(F.lpad(F.col("id").cast("string"), 6, "0"), "0123456789", "bcdfghjklm")
