@@ -37,7 +37,7 @@ CLEAR = frozenset("""casino poker gambling jackpot roulette viagra cialis porn x
     warez torrent keygen""".split())
 DOUBTFUL = frozenset("bet bets betting slots lottery pills pharmacy steroids adult sex nude escort spam".split())
 FAINT = frozenset("""track tracker banner popup crack free win cheap best online shop deal deals money loan loans
-    game games play live""".split())
+    game games play live x rated""".split())
 GIVEN = {**dict.fromkeys(CLEAR, 6.0), **dict.fromkeys(DOUBTFUL, 2.5), **dict.fromkeys(FAINT, 1.0)}
 # How much likelier a page is wanted than not, as a logarithm, before its words are seen; more
 # where fewer of the table's pages are unwanted.
