@@ -16,6 +16,14 @@ def test_csv_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(ODD, key=str)
 
 
+def test_large_csv_table_is_cut_into_headed_files(spark, scratch):
+    df = spark.range(10).selectExpr("string(id) AS k", "concat('a\n', id) AS v").coalesce(1)
+    io.write_csv(df, f"{scratch}/csv", file_records=4)
+    files = [r.value for r in spark.read.text(f"{scratch}/csv", wholetext=True).collect()]
+    assert sorted(f.count('"a\n') for f in files) == [2, 4, 4] and all(f.startswith('"k","v"\n') for f in files)
+    assert sorted(io.read_csv(spark, f"{scratch}/csv", multiline=True).collect()) == sorted(df.collect())
+
+
 def test_csv_quotes_every_field(spark, scratch):
     io.write_csv(spark.createDataFrame([("x", None)], "a string, b string").coalesce(1), f"{scratch}/csv")
     text = "".join(r.value + "\n" for r in spark.read.text(f"{scratch}/csv").collect())
