@@ -25,6 +25,13 @@ def require_columns(df: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) ->
     return df
 
 
+def by_line(df: DataFrame) -> DataFrame:
+    """`df` with all deliveries of a landed line in one partition. Grouping by line sorts whole
+    rows; done on this, it sorts them only in the parts that the shuffle makes, and not also in
+    file splits, which take far more memory than their size on disk."""
+    return df.repartition("src_file", "src_line")
+
+
 def cast_numeric(df: DataFrame, strict: bool = False) -> DataFrame:
     """Type `quantity` as INT and `unit_price` as DOUBLE in place.
 

@@ -211,7 +211,7 @@ def top_products_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> Da
 def revenue_by_category_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Category revenue over distinct landed lines. Only the columns needed are
     carried through the de-duplicating shuffle."""
-    lines = (_raw(spark, folder).select("src_file", "src_line", "category", "quantity", "unit_price")
+    lines = (_raw(spark, folder).select("src_file", "src_line", "category", "quantity", "unit_price").transform(S.by_line)
              .dropDuplicates(["src_file", "src_line"]))
     return S.priced_lines(lines).groupBy("category").agg(
         F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
@@ -222,8 +222,8 @@ def dedup_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     keys = ["src_file", "src_line"]
     others = [c for c in raw.columns if c not in keys]
-    return raw.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others],
-                                  F.count(F.lit(1)).alias("copies")).select(*raw.columns, "copies")
+    return S.by_line(raw).groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others],
+                                             F.count(F.lit(1)).alias("copies")).select(*raw.columns, "copies")
 
 
 # ---------------------------------------------------------------- line checks

@@ -122,3 +122,19 @@ def test_clean_table_fills_the_usual_category(spark):
     assert got == {1: ("P1", "audio", False), 2: ("P1", "toys", False), 3: ("P1", "toys", False), 4: ("P1", "toys", True),
                    5: (None, None, False), 6: ("P2", None, False), 7: ("P3", "b", False), 8: ("P3", "a", False),
                    9: ("P3", "a", True)}
+
+
+def sorted_before_exchange(df) -> bool:
+    """Whether the plan sorts rows that have not been shuffled."""
+    return "Sort [" in df._jdf.queryExecution().executedPlan().toString().partition("Exchange")[2]
+
+
+def test_repeated_deliveries_are_counted_after_the_shuffle_alone(spark, scratch):
+    from saleslake import queries as Q
+    # Made-up landed lines, one of them delivered three times.
+    rows = [("f", 1, "toys", "1", "2.0"), ("f", 2, None, "2", "1.0"), ("f", 1, "toys", "1", "2.0"), ("f", 1, "toys", "1", "2.0")]
+    spark.createDataFrame(rows, "src_file string, src_line long, category string, quantity string, unit_price string"
+                          ).write.parquet(f"{scratch}/raw_sales.parquet")
+    got = Q.dedup_landed_lines(spark, scratch)
+    assert not sorted_before_exchange(got)
+    assert sorted((r.src_line, r.category, r.copies) for r in got.collect()) == [(1, "toys", 3), (2, None, 1)]
