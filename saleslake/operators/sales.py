@@ -142,7 +142,7 @@ def clean_lines(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Priced lines, each (src_file, src_line) once, with a typed sale_date and cleaned
     keys: product_id trimmed and upper-cased, category trimmed and lower-cased, text that
     is then empty NULL. Columns named in `keep` pass unchanged."""
-    return (priced_lines(df).dropDuplicates(["src_file", "src_line"]).transform(sale_date)
+    return (priced_lines(df).transform(by_line).dropDuplicates(["src_file", "src_line"]).transform(sale_date)
             .withColumns({"product_id": F.upper(parse.trimmed_text("product_id")),
                           "category": F.lower(parse.trimmed_text("category"))})
             .select("src_file", "src_line", "sale_date", "product_id", "product_name", "category",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import parse
+from ..operators.sales import by_line
 from ..sources.files import read_parquet, write_parquet
 
 ID_DIGITS = 5
@@ -24,7 +25,7 @@ def spellings(lines: DataFrame) -> DataFrame:
     """How often each product was written in each way: product_key, product_id as written, trimmed
     name, trimmed and lower-cased category, lines, first and last sale day. Every landed line
     counts once. Lines without a key are left out."""
-    once = (lines.select("src_file", "src_line", "product_id", "product_name", "category", "date")
+    once = (lines.select("src_file", "src_line", "product_id", "product_name", "category", "date").transform(by_line)
             .dropDuplicates(["src_file", "src_line"]))
     day = parse.parse_day("date")
     return (once.select(product_key(F.col("product_id")).alias("product_key"), "product_id",

@@ -81,7 +81,7 @@ def _count_new_lines(root: str, late_days: int):
         seen = BatchTable(batch.sparkSession, f"{root}/seen", SEEN_SCHEMA)
         lines = batch.transform(S.sale_date).transform(S.landing_day)
         accepted = F.col("sale_date").isNull() | (F.datediff("landing_day", "sale_date") <= late_days)
-        lines = S.priced_lines(lines.filter(accepted)).dropDuplicates(["src_file", "src_line"])
+        lines = S.priced_lines(lines.filter(accepted)).transform(S.by_line).dropDuplicates(["src_file", "src_line"])
         days = [row[0] for row in batch.select(parse.calendar_day("ingested_at")).distinct().collect()]
         known = seen.read(before=batch_id).filter(F.col("landing_day").isin(days)).select("src_file", "src_line")
         new = seen.write(lines.join(known, ["src_file", "src_line"], "left_anti"), batch_id, ["landing_day"])

@@ -138,3 +138,14 @@ def test_repeated_deliveries_are_counted_after_the_shuffle_alone(spark, scratch)
     got = Q.dedup_landed_lines(spark, scratch)
     assert not sorted_before_exchange(got)
     assert sorted((r.src_line, r.category, r.copies) for r in got.collect()) == [(1, "toys", 3), (2, None, 1)]
+
+
+def test_clean_lines_sorts_shuffled_rows_only(spark, scratch):
+    # A made-up line, delivered twice.
+    df = spark.createDataFrame([("f", 1, "2026-01-02", "p1", "n", "Toys", "1", "2.0")] * 2,
+                               "src_file string, src_line long, date string, product_id string, product_name string, "
+                               "category string, quantity string, unit_price string")
+    df.write.parquet(f"{scratch}/lines")
+    got = S.clean_lines(spark.read.parquet(f"{scratch}/lines"))
+    assert not sorted_before_exchange(got)
+    assert [(r.src_line, r.category) for r in got.collect()] == [(1, "toys")]
