@@ -33,7 +33,8 @@ def char_class(major: str) -> str:
 
 def text_slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut batches into runs of rows of about SLICE_CHARS characters, each with its texts
-    (NULL as empty), so that memory follows the longest text and not the batch size."""
+    (NULL as empty), so that memory follows the longest text and not the batch size. What Arrow
+    needed for a batch is given back after it; a worker process outlives the tasks it runs."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
         start, size = 0, 0
@@ -45,6 +46,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[tuple[
             size += n
         if len(lengths) > start:
             yield _with_texts(batch.slice(start), text)
+        del batch, column
+        pa.default_memory_pool().release_unused()
 
 
 def _with_texts(part: pa.RecordBatch, text: str) -> tuple[pa.RecordBatch, list[str]]:

@@ -3,9 +3,11 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from saleslake.llm import textcells
 from saleslake.llm.bpe import decode, encode
 from saleslake.llm.token_counts import count_tokens
 
@@ -60,3 +62,18 @@ def test_no_rows(spark):
     folder = os.environ["TOKENIZER_DIR"]
     assert encode(empty, f"{folder}/byte_bpe_50k.json").count() == 0
     assert count_tokens(empty, f"{folder}/word_bpe_49k.json").count() == 0
+
+
+def test_arrow_memory_is_given_back_after_each_batch(monkeypatch):
+    released = []
+
+    class Pool:
+        def release_unused(self):
+            released.append(len(seen))
+
+    seen = []
+    monkeypatch.setattr(textcells.pa, "default_memory_pool", Pool)
+    batches = [pa.RecordBatch.from_pydict({"text": texts}) for texts in (["a", None], ["b"])]
+    for _, texts in textcells.text_slices(batches, "text"):
+        seen.append(texts)
+    assert seen == [["a", ""], ["b"]] and released == [1, 2]
