@@ -7,8 +7,8 @@ the joined bytes of the two alone ends in just these two. Compatibility depends
 only, so the pairs of a whole batch are checked together against sorted tables of pairs
 already decided. Only pre-tokens with a failing pair are merged from their bytes.
 
-Cells split at single spaces are encoded once for each distinct cell, as splitting there
-never changes a pre-token.
+Equal pre-tokens of a batch are found by Arrow and encoded once; their ids are then gathered for
+all texts together.
 """
 
 from __future__ import annotations
@@ -17,20 +17,22 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .merging import ArrayMerger
-from .textcells import WHITE_SPACE, PieceCache, char_class, text_slices
-
-BYTES_PER_ID = 4
+from .pretokens import pretoken_starts
+from .textcells import text_slices
 
 # Decided token pairs that a process remembers.
 MAX_PAIRS = 4_000_000
 
+# Encoded pre-tokens that a process remembers.
+MAX_WORDS = 800_000
+
 
 def byte_letters() -> dict[str, int]:
     """The printable letter that byte-level vocabularies write for each byte: printable
@@ -40,12 +42,6 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
-def _as_bytes(ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    """The ids of each word as little-endian 32-bit integers."""
-    data, ends = ids.astype("<u4").tobytes(), (np.cumsum(sizes) * BYTES_PER_ID).tolist()
-    return [data[a:b] for a, b in zip([0, *ends], ends)]
-
-
 class ByteBPE:
     """A byte-level BPE vocabulary with its merge ranks and special strings. Without
     `speculate`, every new pre-token is merged from its bytes; the ids are the same."""
@@ -67,21 +63,14 @@ class ByteBPE:
         for token, i in chain(self.ids.items(), ((s.encode(), i) for s, i in self.special.items())):
             self.token_bytes[i] = token
         self._build_trie()
-        letter, number = char_class("L"), char_class("N")
-        self._pretoken = re.compile(
-            f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{WHITE_SPACE}{letter}{number}]+"
-            f"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+").findall
         self._specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        # A space at either end of a text or beside other white space.
-        self._loose_space = re.compile(f" (?:(?<![^{WHITE_SPACE}] )|(?![^{WHITE_SPACE}]))").search
         ids, sizes = self.merge(self.token_bytes)
         # Whether merging a token's own bytes gives the token.
         self._whole = np.zeros(len(sizes), bool)
         self._whole[sizes == 1] = ids[(np.cumsum(sizes) - 1)[sizes == 1]] == np.flatnonzero(sizes == 1)
         # Pairs of tokens decided so far, sorted, and whether they are compatible.
         self._pairs, self._fits = np.empty(0, np.int64), np.empty(0, bool)
-        self._words = PieceCache(self._encode_words)
-        self._cells = PieceCache(self._encode_cells)
+        self._forget()
 
     def _build_trie(self) -> None:
         """Prefixes of tokens as numbered nodes; the first 256 are the single bytes. `_steps`
@@ -154,56 +143,71 @@ class ByteBPE:
             self._pairs, self._fits = np.insert(self._pairs, at, new), np.insert(self._fits, at, fits)
         return self._fits[np.searchsorted(self._pairs, pairs)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each pre-token."""
-        if not words:
-            return []
-        raw = [w.encode() for w in words]
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pre-tokens, one after the other, and the number of ids of each."""
         if not self._speculate:
-            return _as_bytes(*self.merge(raw))
-        flat, sizes = self.propose(raw)
+            return self.merge(words)
+        flat, sizes = self.propose(words)
         word_of = np.repeat(np.arange(len(words)), sizes)
         inside = word_of[1:] == word_of[:-1]
         failing = np.zeros(len(words), bool)
         failing[word_of[~self._whole[flat]]] = True
         failing[word_of[1:][inside][~self._compatible(((flat[:-1] << 32) | flat[1:])[inside])]] = True
-        out = _as_bytes(flat, sizes)
-        wrong = np.flatnonzero(failing).tolist()
-        if wrong:
-            for i, ids in zip(wrong, _as_bytes(*self.merge([raw[i] for i in wrong]))):
-                out[i] = ids
-        return out
-
-    def _encode_cells(self, cells: list[str]) -> list[bytes]:
-        # Letters alone are one pre-token, which spares most cells the pattern.
-        return self._encode_split([[" " + c] if c.isalpha() else self._pretoken(" " + c) for c in cells])
-
-    def _encode_split(self, split: list[list[str]]) -> list[bytes]:
-        self._words.learn(chain.from_iterable(split))
-        word = self._words.__getitem__
-        return [word(words[0]) if len(words) == 1 else b"".join(map(word, words)) for words in split]
-
-    def _encode_plain(self, texts: list[str]) -> list[bytes]:
-        """Ids of texts in which special strings have no meaning."""
-        loose = [bool(self._loose_space(t)) for t in texts]
-        cells = [[] if odd else t.split(" ") for t, odd in zip(texts, loose)]
-        # What stands before the first single space, or all of a text with other spacing.
-        heads = self._encode_split([self._pretoken(t if odd else c[0]) for t, c, odd in zip(texts, cells, loose)])
-        for c in cells:
-            del c[:1]
-        self._cells.learn(chain.from_iterable(cells))
-        cell = self._cells.__getitem__
-        return [head + b"".join(map(cell, c)) for head, c in zip(heads, cells)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers. The vocabulary's special strings
-        become their special ids."""
+        wrong = np.flatnonzero(failing)
+        if len(wrong):
+            ids, merged = self.merge([words[i] for i in wrong.tolist()])
+            keep = ~failing[word_of]
+            order = np.argsort(np.r_[word_of[keep], np.repeat(wrong, merged)], kind="stable")
+            flat, sizes[wrong] = np.r_[flat[keep], ids][order], merged
+        return flat, sizes
+
+    def _places(self, words: list[bytes]) -> np.ndarray:
+        """Where each of these distinct pre-tokens stands among the known ones; new ones are learnt."""
+        places = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(places < 0)
+        if len(self._known) + len(new) > MAX_WORDS:  # forgotten pre-tokens are encoded again
+            self._forget()
+            new = np.arange(len(words))
+        if len(new):
+            places[new] = len(self._known) + np.arange(len(new))
+            fresh = [words[i] for i in new.tolist()]
+            ids, sizes = self._encode_words(fresh)
+            self._known.update(zip(fresh, places[new].tolist()))
+            self._begin = np.append(self._begin, len(self._ids) + np.cumsum(sizes) - sizes)
+            self._size, self._ids = np.append(self._size, sizes), np.append(self._ids, ids.astype("<u4"))
+        return places
+
+    def _forget(self) -> None:
+        """Start without known pre-tokens: their numbers, and where their ids stand in `_ids`."""
+        self._known: dict[bytes, int] = {}
+        self._begin, self._size, self._ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, "<u4")
+
+    def _encode_plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts in which special strings have no meaning, and where each text's ids end."""
+        raw = [t.encode() for t in texts]
+        data, ends = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([len(r) for r in raw], dtype=np.int64)
+        starts = pretoken_starts(data, ends)
+        offsets = np.append(starts, len(data)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        words = words.dictionary_encode()
+        places = self._places(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
+        sizes = self._size[places]
+        filled = np.append(0, np.cumsum(sizes))
+        ids = self._ids[np.repeat(self._begin[places] - filled[:-1], sizes) + np.arange(filled[-1])]
+        return ids, filled[np.searchsorted(starts, ends)]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other, and where each text's ids end. The
+        vocabulary's special strings become their special ids."""
         if not self.special:
             return self._encode_plain(texts)
         parts = [self._specials.split(t) for t in texts]
-        plain = iter(self._encode_plain([p for ps in parts for p in ps[::2]]))
-        mark = lambda special: self.special[special].to_bytes(BYTES_PER_ID, "little")
-        return [b"".join(mark(p) if i % 2 else next(plain) for i, p in enumerate(ps)) for ps in parts]
+        ids, ends = self._encode_plain([p for ps in parts for p in ps[::2]])
+        marks = [self.special[p] for ps in parts for p in ps[1::2]]
+        last = np.cumsum([len(ps) // 2 + 1 for ps in parts], dtype=np.int64) - 1
+        if marks:
+            ids = np.insert(ids, np.delete(ends, last), marks)
+        return ids, ends[last] + last - np.arange(len(texts))
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids; bytes that aren't UTF-8 become U+FFFD."""
@@ -229,12 +233,10 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "tok
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(vocabulary)
         for part, texts in text_slices(batches, text):
-            encoded = bpe.encode(texts)
-            ends = np.cumsum([0, *(len(e) // BYTES_PER_ID for e in encoded)]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
+            values, ends = bpe.encode(texts)
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(part.schema.get_field_index(n)) for n in names),
-                 pa.ListArray.from_arrays(pa.array(ends), values)], [*names, ids])
+                 pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), values.view("<i4"))], [*names, ids])
 
     return docs.select(*names, text).mapInArrow(run, f"{fields}`{ids}` array<int>")
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import run_dir
-from .bpe import BYTES_PER_ID, load_bpe
+from .bpe import load_bpe
 from .textcells import text_slices
 
 GROUP_DOCS = 8192
@@ -55,23 +56,28 @@ def sum_of_squares_packing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarr
     return sequence, offset
 
 
+def _checksums(ids: memoryview, capacity: int) -> list[int]:
+    """CRC-32 of each piece of a document's ids."""
+    cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
+    return [zlib.crc32(ids[a:b]) for a, b in pairwise(cuts)]
+
+
 def tokenized_lengths(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
                       text: str = "text") -> DataFrame:
     """doc_id, n_ids (token ids of the text and end_id) and checksums: the CRC-32 of each
     piece's ids as little-endian 32-bit integers. NULL texts count as empty."""
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    end = end_id.to_bytes(BYTES_PER_ID, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(vocabulary, speculate=False)
-        step = capacity * BYTES_PER_ID
         for part, texts in text_slices(batches, text):
-            ids = [e + end for e in bpe.encode(texts)]
-            cuts = [[0, *range(len(e) % step or step, len(e) + 1, step)] for e in ids]
-            sums = [[zlib.crc32(e[a:b]) for a, b in zip(c, c[1:])] for e, c in zip(ids, cuts)]
+            ids, ends = bpe.encode(texts)
+            closed = memoryview(np.insert(ids, ends, end_id))
+            cuts = np.append(0, ends + np.arange(1, len(ends) + 1))
+            sums = [_checksums(closed[a:b], capacity) for a, b in pairwise(cuts.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [part.column(part.schema.get_field_index("doc_id")),
-                 pa.array([len(e) // BYTES_PER_ID for e in ids], pa.int64()), pa.array(sums, pa.list_(pa.int64()))],
+                 pa.array(np.diff(cuts), pa.int64()), pa.array(sums, pa.list_(pa.int64()))],
                 ["doc_id", "n_ids", "checksums"])
 
     return docs.select("doc_id", text).mapInArrow(

@@ -2,13 +2,15 @@
 
 import os
 import random
+import sys
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from saleslake.llm import textcells
-from saleslake.llm.bpe import decode, encode
+from saleslake.llm.bpe import decode, encode, load_bpe
 from saleslake.llm.token_counts import count_tokens
 
 # Made-up text with letters, numbers, spaces and marks of many kinds.
@@ -42,6 +44,27 @@ def test_ids_and_decoded_text(docs):
     assert [back[i] for i in range(len(want))] == [t or "" for t in texts()]
 
 
+def test_encoding_takes_no_python_call_for_each_word():
+    bpe = load_bpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), speculate=False)
+    bpe.encode(["a"])
+    text, events = " ".join(f"w{i}," for i in range(20_000)), []
+    sys.setprofile(lambda frame, event, arg: events.append(event))
+    try:
+        bpe.encode([text])
+    finally:
+        sys.setprofile(None)
+    assert len(events) < 20_000
+
+
+def test_texts_beside_each_other_share_no_pretoken():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    beside = ["it'", "s so", "we'l", "l", "", "a ", "b", "c  ", " d", "e\u3000", "\u3000f", "'", "ve",
+              "<|endoftext|>'", "t"]
+    ids, ends = load_bpe(path).encode(beside)
+    assert [p.tolist() for p in np.split(ids, ends[:-1])] == [
+        e.ids for e in library("byte_bpe_50k.json").encode_batch(beside, add_special_tokens=False)]
+
+
 def test_decoding_ids_that_cut_characters(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ids = library("byte_bpe_50k.json").encode("\U0001f600", add_special_tokens=False).ids[:1]
