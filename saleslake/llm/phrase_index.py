@@ -10,7 +10,8 @@ to the right. Both are done for all intervals of a length together.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,37 @@ import pyarrow.compute as pc
 # Words of the longest phrase.
 DEPTH = 4
 
-# A phrase's key starts as its language's hash; from the last word to the first, its bits turn by
-# this many places and take in the word's hash.
+# A phrase's key is made from the last word to the first: its bits turn by this many places and
+# take in the word's hash.
 TURN = 23
 
 
-def _turned(keys: np.ndarray) -> np.ndarray:
-    """64-bit keys with their bits turned left by TURN places."""
-    return (keys << np.uint64(TURN)) | (keys >> np.uint64(64 - TURN))
+def _extended(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Keys of phrases with one more word in front, from the keys without it and the word's hash."""
+    return ((keys << np.uint64(TURN)) | (keys >> np.uint64(64 - TURN))) ^ hashes
+
+
+def phrase_keys(ids: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to DEPTH, the key of the phrase that starts at each place of `ids`, and
+    whether it lies within one piece. `hashes` are those of each word id."""
+    first = keys = hashes[ids]
+    word = whole = ids > 0
+    yield keys, whole
+    for _ in range(DEPTH - 1):
+        keys, whole = _extended(np.roll(keys, -1), first), word & np.roll(whole, -1)
+        yield keys, whole
+
+
+def frequent_runs(ids: np.ndarray, hashes: np.ndarray, frequent: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The runs of words in `ids` in which every two neighbours are a frequent pair, a 0 behind
+    each. They hold all occurrences of every frequent phrase of two or more words."""
+    _, (keys, joined) = islice(phrase_keys(ids, hashes), 2)
+    joined = joined & frequent(keys)
+    kept = joined | np.roll(joined, 1)
+    ids, size = ids[kept], 2 - joined[kept]
+    runs = np.zeros(size.sum() + 1, np.int32)
+    runs[np.cumsum(size) - size] = ids
+    return runs
 
 
 class PhraseIndex:
@@ -41,37 +65,27 @@ class PhraseIndex:
         self.left = np.argsort(self.before, kind="stable")
         self.first = self.before[self.left]
 
-    def phrases(self, lengths: Sequence[int], langs: np.ndarray, hashes: np.ndarray,
+    def phrases(self, hashes: np.ndarray,
                 frequent: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each of the consecutive `lengths`, the distinct phrases of so many words: their
-        word ids, one row each, and counts.
+        """For each length from two words to DEPTH, the distinct frequent phrases: their word ids,
+        one row each, and counts.
 
-        Only phrases whose parts one word shorter than `lengths[0]` are all frequent are given.
-        `frequent` takes keys and tells which belong to frequent phrases; words need no such
-        parts. `langs` and `hashes` are the hashes of each word id's language and word.
+        `frequent` takes keys and tells which belong to frequent phrases; a phrase with a rare
+        part is left out too. `hashes` are those of each word id.
         """
         starts = np.flatnonzero(np.diff(self.first, prepend=-1))
         front = self.first[starts]
-        words, whole = front[:, None], front > 0
-        if lengths[0] > 1:
-            keys = _turned(langs[front]) ^ hashes[front]
-        else:
-            yield words[whole], np.diff(starts, append=len(self.first))[whole]
-        for n in range(2, lengths[-1] + 1):
+        words, whole, keys = front[:, None], front > 0, hashes[front]
+        for _ in range(DEPTH - 1):
             interval = np.zeros(len(self.first), np.int32)
             interval[starts[1:]] = 1
             interval = np.cumsum(interval, dtype=np.int32)  # of the phrase one shorter, by row
-            if n == lengths[0]:
-                whole &= frequent(keys)
             rest = interval[self.left]
             starts = np.flatnonzero(np.diff(self.first, prepend=-1) | np.diff(rest, prepend=-1))
             rest, begun, front = rest[starts], interval[starts], self.first[starts]
-            words = np.column_stack([front, words[rest]])
-            whole = whole[rest] & whole[begun] & (front > 0)
-            if n < lengths[0]:
-                keys = _turned(keys[rest]) ^ hashes[front]
-            else:
-                yield words[whole], np.diff(starts, append=len(self.first))[whole]
+            words, keys = np.column_stack([front, words[rest]]), _extended(keys[rest], hashes[front])
+            whole = whole[rest] & whole[begun] & (front > 0) & frequent(keys)
+            yield words[whole], np.diff(starts, append=len(self.first))[whole]
 
 
 def phrase_texts(words: np.ndarray, vocabulary: pa.Array) -> pa.Array:

@@ -48,6 +48,26 @@ def test_equals_counting_word_by_word(spark, monkeypatch, shard_words):
     assert got == _by_hand(docs, 60, 12) and len({r[0] for r in got}) == 4
 
 
+def test_rare_phrases_of_frequent_words_are_not_shuffled_as_text(spark, monkeypatch):
+    words = [f"w{i}" for i in range(40)]
+    table = spark.createDataFrame([(" ".join((a, b)), "en") for a in words for b in words], "text string, lang string")
+    shuffled, shard_counts = [], C._shard_counts
+    monkeypatch.setattr(C, "_shard_counts", lambda *args: shuffled.append(shard_counts(*args)) or shuffled[-1])
+    counts = {r.phrase: r.n for r in C.phrase_counts(table, min_count=30).collect()}
+    assert counts == {"": 3200, **dict.fromkeys(words, 80)}
+    # A few of the 1600 pairs may share a place in the filter with a word.
+    assert sum(part.filter("words = 2").count() for part in shuffled) < 20
+
+
+@pytest.mark.parametrize("min_count", [3, 300])
+def test_few_best_phrases_of_many(spark, min_count):
+    draw = np.random.default_rng(5)
+    docs = [(" ".join(draw.choice(list("abcdefgh"), 400, p=[.3, .2, .1, .1, .1, .1, .05, .05])), "en") for _ in range(30)]
+    table = spark.createDataFrame(docs, "text string, lang string")
+    got = sorted(map(tuple, C.collocations(table, top=2, min_count=min_count).collect()))
+    assert got == _by_hand(docs, 2, min_count) and len(got) == 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert C.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
