Product master counts landed texts before cleaning them, and shuffles days as dates

Symptom: product_master shuffled 169 MB for 70 MB of sales lines, and took 1095 CPU seconds a GB.
Evidence: 132 of the 169 MB are the lines on their way to their repeated deliveries, dates as text among them. Nearly all CPU time went into the cleaning patterns, which ran for every line though there are 98 thousand distinct texts in 4 million lines.
Fix: Dates are parsed before the shuffle. Lines are counted by their texts as landed, and the stored counts are cleaned.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1590 -> 443 s, shuffle 1.64 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 73 -> 11 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 8031 -> 1535 s, shuffle 9.81 -> 8.90 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.39 GB, longest task 53 -> 17 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 1890 -> 591 s, shuffle 2.28 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 78 -> 20 s, peak JVM execution memory of a task 538 -> 504 MB.

@@ -21,18 +21,23 @@ def product_key(product_id: Column) -> Column:
         F.concat(F.lit("P"), F.lpad(number, F.greatest(F.length(number), F.lit(ID_DIGITS)), F.lit("0"))))
 
 
-def spellings(lines: DataFrame) -> DataFrame:
-    """How often each product was written in each way: product_key, product_id as written, trimmed
-    name, trimmed and lower-cased category, lines, first and last sale day. Every landed line
-    counts once. Lines without a key are left out."""
-    once = (lines.select("src_file", "src_line", "product_id", "product_name", "category", "date").transform(by_line)
-            .dropDuplicates(["src_file", "src_line"]))
-    day = parse.parse_day("date")
-    return (once.select(product_key(F.col("product_id")).alias("product_key"), "product_id",
-                        parse.trimmed_text("product_name").alias("product_name"),
-                        F.lower(parse.trimmed_text("category")).alias("category"), day.alias("_day"))
-            .filter("product_key IS NOT NULL").groupBy("product_key", "product_id", "product_name", "category")
-            .agg(F.count(F.lit(1)).alias("lines"), F.min("_day").alias("first_sale"), F.max("_day").alias("last_sale")))
+def landed_texts(lines: DataFrame) -> DataFrame:
+    """How often each product_id, product_name and category landed together, as written: these,
+    lines, first and last sale day. Every landed line counts once."""
+    once = (lines.select("src_file", "src_line", parse.parse_day("date").alias("_day"), "product_id", "product_name", "category")
+            .transform(by_line).dropDuplicates(["src_file", "src_line"]))
+    return once.groupBy("product_id", "product_name", "category").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("_day").alias("first_sale"), F.max("_day").alias("last_sale"))
+
+
+def spellings(texts: DataFrame) -> DataFrame:
+    """`texts` with their product_key, trimmed name, and trimmed and lower-cased category. Those
+    without a key are left out. Pass a stored table, so that each text is cleaned once and not
+    for every line."""
+    return (texts.withColumns({"product_key": product_key(F.col("product_id")),
+                               "product_name": parse.trimmed_text("product_name"),
+                               "category": F.lower(parse.trimmed_text("category"))})
+            .filter("product_key IS NOT NULL"))
 
 
 def prevailing(counted: DataFrame) -> DataFrame:
@@ -61,8 +66,8 @@ def prevailing(counted: DataFrame) -> DataFrame:
 def build_product_master(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Write the master (`root`/product_master) and the key of every written id
     (`root`/product_ids), each replacing the old table, and return the master."""
-    write_parquet(spellings(lines), f"{root}/spellings")
-    counted = read_parquet(spark, f"{root}/spellings")
+    write_parquet(landed_texts(lines), f"{root}/landed_texts")
+    counted = spellings(read_parquet(spark, f"{root}/landed_texts"))
     write_parquet(counted.select("product_id", "product_key").distinct(), f"{root}/product_ids")
     write_parquet(prevailing(counted), f"{root}/product_master")
     return read_parquet(spark, f"{root}/product_master")

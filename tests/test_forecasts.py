@@ -11,7 +11,7 @@ from saleslake.operators.forecast import demand_forecast, expected_totals, lande
 from saleslake.operators.ordering import cut_points
 from saleslake.operators.worklog import burndown
 from saleslake.plans.comparison import compare_models
-from saleslake.plans.products import build_product_master
+from saleslake.plans.products import build_product_master, landed_texts
 
 from .compare import diff_rows
 
@@ -109,3 +109,10 @@ def test_ids_written_differently_are_one_product(spark, scratch):
     assert diff_rows([tuple(r) for r in got], [("P00042", "Desk", "audio", 3, 3, day("2026-01-02")), ("P123456", None, None, 1, 1, None),
                                                ("P", "a", "audio", 1, 2, day("2026-01-02"))]) == []
     assert spark.read.parquet(f"{scratch}/product_ids").count() == 5
+
+
+def test_texts_are_cleaned_after_their_lines_are_counted(spark):
+    columns = "src_file string, src_line long, product_id string, product_name string, category string, date string"
+    plan = landed_texts(spark.createDataFrame([], columns))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan
+    assert "cast(date" in plan.split("RepartitionByExpression")[1]  # days are shuffled as dates, not as text
