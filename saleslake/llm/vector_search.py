@@ -4,7 +4,8 @@ All vectors are turned by an orthogonal rotation that gathers most of their leng
 first coordinates. Candidates are visited by descending length. The first coordinates give a
 partial product, and by the Cauchy-Schwarz inequality the rest can add at most the product
 of the two remaining lengths: a candidate whose bound stays below a query's k-th best score
-so far is passed over. Survivors are scored exactly in integers.
+so far is passed over. What is left of a chunk of candidates is scored exactly, as one matrix
+product.
 
 Queries and candidates meet in blocks of bounded size, each pair of blocks in a task, and
 only the k best of each query leave a pair.
@@ -13,6 +14,7 @@ only the k best of each query leave a pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,22 +74,26 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
     rows, ids = rows[order], ids[order]
     head = max(1, int(queries.shape[1] * HEAD_SHARE))
     q, c = queries @ turn, rows @ turn
-    q_rest, c_rest = np.linalg.norm(q[:, head:], axis=1), np.linalg.norm(c[:, head:], axis=1)
+    # The length of the rest stands beside the first coordinates, so that a bound is one product.
+    bound_q, bound_c = (np.column_stack([m[:, :head], np.linalg.norm(m[:, head:], axis=1)]) for m in (q, c))
     slack = 1e-9 * (np.linalg.norm(q, axis=1) * max(np.linalg.norm(c[0]), 1)) + 1e-6
     # Products are exact in floating point as long as they stay below 2^53.
     small = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * queries.shape[1] < 2.0 ** 53
     exact_q, exact_c = (queries.astype(float), rows.astype(float)) if small else (queries, rows)
     kept = [np.empty(0, np.int64)] * 3
     least = np.full(len(queries), -np.inf)
-    for start in range(0, len(rows), CHUNK):
-        part = slice(start, start + CHUNK)
-        bound = q[:, :head] @ c[part, :head].T + np.outer(q_rest, c_rest[part])
-        qi, ci = np.nonzero(bound >= (least - slack)[:, None])
-        ci = ci + start
-        fresh = ids[ci] != query_ids[qi]
-        qi, ci = qi[fresh], ci[fresh]
-        score = np.einsum("ij,ij->i", exact_q[qi], exact_c[ci]).astype(np.int64)
-        qi, vec, score = (np.concatenate(x) for x in zip(kept, (qi, ids[ci], score)))
+    # The first chunk is short: every pair in it is sorted, as no query has a k-th best score yet.
+    for start, end in pairwise([0, *range(CHUNK // 16, len(rows), CHUNK), len(rows)]):
+        limit = (least - slack)[:, None]
+        hopeful = bound_q @ bound_c[start:end].T >= limit
+        asking, wanted = hopeful.any(axis=1), hopeful.any(axis=0)
+        near = ids[start:end][wanted]
+        product = exact_q[asking] @ exact_c[start:end][wanted].T
+        better = hopeful[asking][:, wanted] & (product >= limit[asking]) & (near != query_ids[asking, None])
+        qi, ci = np.nonzero(better)
+        score = product[better].astype(np.int64)
+        qi, ci = np.flatnonzero(asking)[qi], near[ci]
+        qi, vec, score = (np.concatenate(x) for x in zip(kept, (qi, ci, score)))
         order = np.lexsort((vec, -score, qi))
         qi, vec, score = qi[order], vec[order], score[order]
         first = np.searchsorted(qi, qi)

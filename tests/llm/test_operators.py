@@ -1,16 +1,18 @@
 """Packing, page text, vector search, URL filter and toxicity on small made-up rows."""
 
 import os
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from saleslake.llm import toxicity
 from saleslake.llm.html_text import extract_text, main_text
 from saleslake.llm.packing import pack_documents, sum_of_squares_packing
 from saleslake.llm.url_filter import filter_urls
-from saleslake.llm.vector_search import exact_top_k
+from saleslake.llm.vector_search import best_of_block, exact_top_k
 
 
 def test_packing_places_every_token_once(spark):
@@ -79,6 +81,21 @@ def test_vector_search_equals_full_comparison(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+@pytest.mark.parametrize("unit", [1, 2**22])  # products within and beyond the exact range of floating point
+def test_vector_search_never_copies_vectors_for_each_pair(unit):
+    rows = np.random.default_rng(3).integers(-60, 60, (3000, 64)) * unit
+    rows[::7] = rows[0]  # many equal scores
+    ids = np.arange(3000) // 2
+    tracemalloc.start()
+    query, near, score = best_of_block(rows[:500], ids[:500], rows, ids, np.eye(64), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6  # a vector for each of 500 x 1024 pairs would take 262 MB
+    want = [(i, ids[j], products[j]) for i, products in enumerate(rows[:500] @ rows.T)
+            for j in [j for j in np.lexsort((ids, -products)) if ids[j] != ids[i]][:5]]
+    assert list(zip(query, near, score)) == want
+
+
 def test_url_rules_and_words(spark):
     urls = ["http://a.example.org/es/1", "http://example.org/en/12?x", "https://B.org/x#y", "http://x.com/de/", None,
             "no url", "https://casinowin.example.net/a", "https://gardening.example.net/en/1", "http://x.org",
