Total mismatch parses each text once in its filter

Symptom: total_amount_mismatch took 659 CPU seconds a GB to scan and filter one table.
Evidence: Spark copies the parsing of a text into the filter for every mention of its value, twice for each of quantity, price and total. The generated method had 8089 bytes, and Java never compiles methods above 8000 bytes, so it ran interpreted.
Fix: The filter is one comparison that mentions each value once; a total that does not parse counts as NaN there, which is greater than any number. The method has 5142 bytes.
Effect: at 1 GB of input CPU 743 -> 298 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 65 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4075 -> 1094 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 82 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 841 -> 297 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 80 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -236,11 +236,13 @@ def total_amount_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     p = parse.parse_price(F.col("unit_price"))
     t = parse.parse_number(F.col("total_amount"))
     expected = cents_half_up(q * p)
+    # Each mention in the filter is one more parsing of the text, so there is one of each. A total
+    # that does not parse is NaN there, which is greater than any number; without a quantity or
+    # price the difference is NULL.
+    off = F.abs(F.coalesce(F.col("_t"), F.lit(float("nan"))) - F.col("expected"))
     return (raw.select("src_file", "src_line", F.col("total_amount").alias("incoming_total"),
-                       expected.alias("expected"), t.alias("_t"), q.alias("_q"), p.alias("_p"))
-               .filter(F.col("_q").isNotNull() & F.col("_p").isNotNull()
-                       & (F.col("_t").isNull() | (F.abs(F.col("_t") - F.col("expected")) > 0.005)))
-               .drop("_t", "_q", "_p"))
+                       expected.alias("expected"), t.alias("_t"))
+               .filter(off > 0.005).drop("_t"))
 
 
 def late_sales_lines(spark: SparkSession, folder: str, window_days: int = 30) -> DataFrame:

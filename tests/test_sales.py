@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from saleslake import queries as Q
 from saleslake.operators import sales as S
 from saleslake.plans import etl
 from saleslake.sources.files import write_csv
@@ -45,6 +46,21 @@ def test_quarantine_and_priced_cover_all_rows(dirty):
     assert S.priced_lines(dirty).count() + len(q) == dirty.count()
 
 
+def test_total_amount_mismatch(spark, scratch):
+    # Made-up texts, each with whether its total counts as wrong.
+    lines = [("2", "5", "10", False), ("2", "5", "10.004", False), ("2", "5", "10.01", True), ("2", "5", "10.01", True),
+             ("2", "5", None, True), ("2", "5", "abc", True), ("2", "5", "", True), ("2", "5", "NaN", True), ("2", "NaN", "10", True),
+             ("2", "inf", "inf", True), ("x", "5", "10", False), ("x", "5", None, False), ("2", None, "10", False), (None, "", None, False)]
+    rows = [("f", i // 2, *texts) for i, (*texts, _) in enumerate(lines)]
+    spark.createDataFrame(rows, "src_file string, src_line long, quantity string, unit_price string, total_amount string"
+                          ).write.parquet(f"{scratch}/raw_sales.parquet")
+    found = Q.total_amount_mismatch(spark, scratch)
+    want = [(i // 2, t) for i, (_, _, t, wrong) in enumerate(lines) if wrong]
+    assert sorted(((r.src_line, r.incoming_total) for r in found.collect()), key=str) == sorted(want, key=str)
+    condition = next(x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x)
+    assert condition.count("nan") == 2  # price and total are each looked at for NaN once
+
+
 def test_revenue_by_category(dirty):
     got = {r.category: r.revenue for r in S.revenue_by(S.priced_lines(dirty)).collect()}
     assert got == {"A": 370.0, "B": None, "D": -1.5, None: 15.0}
